@@ -1,17 +1,17 @@
-"""Dense row numbers in a global order, without a single-partition window.
+"""Positions in a global order without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition key pulls a whole table into one
-task.  Instead the rows are range-partitioned on the order key (Spark samples
-the key to pick balanced bounds), sorted within each partition, and tagged
-with ``monotonically_increasing_id`` -- documented to hold the partition index
-in its upper 31 bits and the row's position inside the partition in the lower
-33.  A tiny aggregate gives the row count of each partition; a running sum
-over those counts (one row per partition, so bounded by the partition count)
-is broadcast back as the offset of each partition.  Both branches read the
-same range exchange, which Spark reuses, so positions agree.
-
-Use a unique order key (add a tie-breaker column) so that numbering is
-deterministic and equal keys can be split across partitions.
+task.  Here the order key is cut into cells of a linear grid between its
+minimum and maximum (one small aggregate finds them per group), rows are
+shuffled by cell, and a window *within each cell* gives the running total
+inside the cell.  The total weight of each cell -- a table of at most
+``cells`` rows per group, so its size is bounded by a parameter -- is
+turned into per-cell offsets by a running sum and broadcast back.
+
+Every step is a deterministic function of the data, so a re-run task after
+a lost executor computes the same positions.  A cell can only be large when
+the key is densely packed in one region; it is then sorted by one task with
+spilling, never dropped.  Pre-aggregate repeated keys (with a weight) first.
 """
 
 from __future__ import annotations
@@ -19,34 +19,112 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOW_BITS = (1 << 33) - 1
-
 
-def _partition_count(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _default_cells(df: DataFrame) -> int:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, 4 * parts)
 
 
-def dense_number(df: DataFrame, order_by: list[str | Column], id_col: str,
-                 partitions: int | None = None) -> DataFrame:
-    """Add ``id_col`` = 1, 2, 3, ... following ``order_by`` (ascending).
+def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None = None,
+                     weight_col: str | None = None, tiebreak: list[str] | None = None,
+                     out_col: str = "__before", cells: int | None = None) -> DataFrame:
+    """Add ``out_col``: the total weight of the rows that come before this row
+    in ``(order_col, *tiebreak)`` order within its group (0 for the first).
 
-    The number of range partitions defaults to ``spark.sql.shuffle.partitions``,
-    the setting already sized for the data volume.
+    ``order_col`` must be numeric.  Weight defaults to 1 per row, which makes
+    ``out_col + 1`` a dense row number.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    k = _partition_count(df, partitions)
-    tagged = (df.repartitionByRange(k, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("__pos", F.monotonically_increasing_id()))
-    tagged = tagged.withColumn("__part", F.shiftright("__pos", 33))
-    counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    groups = list(group_cols or [])
+    n_cells = cells or _default_cells(df)
+    key = F.col(order_col).cast("double")
+    bounds = df.groupBy(*groups).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
+    if groups:
+        # One row per group (a handful of groups), so broadcasting is bounded.
+        framed = df.join(F.broadcast(bounds), groups)
+        lo, hi = F.col("__lo"), F.col("__hi")
+    else:
+        row = bounds.first()
+        lo = F.lit(row["__lo"] if row else 0.0).cast("double")
+        hi = F.lit(row["__hi"] if row else 0.0).cast("double")
+        framed = df
+    cell = F.when(hi > lo, F.least(F.lit(n_cells - 1),
+                                   F.floor((key - lo) / (hi - lo) * n_cells))).otherwise(0)
+    celled = framed.withColumn("__cell", cell.cast("bigint"))
+    w = F.col(weight_col) if weight_col else F.lit(1)
+    counts = celled.groupBy(*groups, "__cell").agg(F.sum(w).alias("__cw"))
     offsets = counts.select(
-        "__part",
-        F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"))
-    numbered = tagged.join(F.broadcast(offsets), "__part")
-    ident = F.col("__offset") + F.col("__pos").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
-    return numbered.select(ident.alias(id_col), *[F.col("`" + c.replace("`", "``") + "`")
-                                                  for c in df.columns])
+        *groups, "__cell",
+        F.coalesce(F.sum("__cw").over(Window.partitionBy(*groups).orderBy("__cell")
+                                      .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("__coff"))
+    order = [F.col(order_col)] + [F.col(c) for c in (tiebreak or [])]
+    in_cell = Window.partitionBy(*groups, "__cell").orderBy(*order)
+    if weight_col:
+        inside = F.coalesce(F.sum(w).over(in_cell.rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0))
+    else:
+        inside = F.row_number().over(in_cell) - 1
+    ranked = celled.withColumn("__in", inside)
+    joined = ranked.join(F.broadcast(offsets), groups + ["__cell"])
+    keep = [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
+    return joined.select(*keep, (F.col("__coff") + F.col("__in")).cast("bigint").alias(out_col))
+
+
+def dense_number(df: DataFrame, order_by: str | list[str], id_col: str,
+                 cells: int | None = None) -> DataFrame:
+    """Put ``id_col`` = 1, 2, 3, ... first, following ascending ``order_by``
+    (a numeric column, unique for deterministic numbers; extra columns in a
+    list break ties)."""
+    cols = [order_by] if isinstance(order_by, str) else list(order_by)
+    pos = running_position(df, cols[0], tiebreak=cols[1:], out_col="__before", cells=cells)
+    return pos.select((F.col("__before") + 1).alias(id_col),
+                      *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
+
+
+def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str,
+                    probs: list[float]) -> DataFrame:
+    """Exact quantiles with linear interpolation at rank (n - 1) * p.
+
+    Values are first reduced to (value, count) per group, so a value repeated
+    across a third of the table is one row.  Distinct values then get their
+    cumulative rank through :func:`running_position`, and the few rows whose
+    rank range holds a wanted rank are picked by a broadcast join against a
+    table of targets (a handful of rows per group).  No group's values are
+    ever gathered in one task.
+
+    Returns ``group_cols`` plus ``n`` and one column ``q<i>`` per entry of
+    ``probs`` (NULL when a group has no value).
+    """
+    vals = long.where(F.col(value_col).isNotNull()).select(
+        *group_cols, F.col(value_col).cast("double").alias("__v"))
+    vc = vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    pos = running_position(vc, "__v", group_cols, weight_col="__c", out_col="__start")
+    sizes = vc.groupBy(*group_cols).agg(F.sum("__c").alias("n"))
+    targets = []
+    for i, p in enumerate(probs):
+        h = (F.col("n") - 1) * F.lit(p)
+        lo, hi = F.floor(h), F.ceil(h)
+        targets.append(F.struct(F.lit(i).alias("i"), lo.alias("r"), F.lit("lo").alias("side"),
+                                (h - lo).alias("frac")))
+        targets.append(F.struct(F.lit(i).alias("i"), hi.alias("r"), F.lit("hi").alias("side"),
+                                (h - lo).alias("frac")))
+    alias = {c: f"__g{i}" for i, c in enumerate(group_cols)}
+    wanted = sizes.select(*[F.col(c).alias(alias[c]) for c in group_cols], "n",
+                          F.explode(F.array(*targets)).alias("t")).select(
+        *alias.values(), "n", "t.*")
+    cond = [pos[c].eqNullSafe(wanted[alias[c]]) for c in group_cols] + [
+        pos["__start"] <= wanted["r"], wanted["r"] < pos["__start"] + pos["__c"]]
+    hits = pos.join(F.broadcast(wanted), cond).select(
+        *[wanted[alias[c]].alias(c) for c in group_cols], "i", "side", "frac", "__v")
+    per = hits.groupBy(*group_cols, "i").agg(
+        F.max(F.when(F.col("side") == "lo", F.col("__v"))).alias("lo"),
+        F.max(F.when(F.col("side") == "hi", F.col("__v"))).alias("hi"),
+        F.max("frac").alias("frac"))
+    val = F.col("lo") + F.col("frac") * (F.col("hi") - F.col("lo"))
+    wide = per.groupBy(*group_cols).agg(*[
+        F.max(F.when(F.col("i") == i, val)).alias(f"q{i}") for i in range(len(probs))])
+    wide = wide.select(*[F.col(c).alias(alias[c]) for c in group_cols],
+                       *[f"q{i}" for i in range(len(probs))])
+    cond = [sizes[c].eqNullSafe(wide[alias[c]]) for c in group_cols]
+    return sizes.join(wide, cond, "left").select(
+        *[sizes[c] for c in group_cols], "n", *[f"q{i}" for i in range(len(probs))])

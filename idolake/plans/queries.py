@@ -192,3 +192,142 @@ def view_trend_regression(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_model(spark: SparkSession, root: str) -> DataFrame:
     return reports.popularity_factors(video_dim(spark, root), group_dim(spark, root))
+
+
+# ---------------------------------------------------------------- profiling
+
+from ..functions.inference import infer_types, union_type  # noqa: E402
+from ..functions.nulls import map_null_tokens  # noqa: E402
+from ..operators import profiling  # noqa: E402
+from ..operators.cleaning import (copy_groups, duplicate_count as _dup_count,  # noqa: E402
+                                  null_token_cells, surplus_copies)
+from ..operators.graph import connected_components  # noqa: E402
+from ..sources import inventory  # noqa: E402
+from ..sources.tables import INVENTORY, LISTING_TABLES, read_table  # noqa: E402
+from functools import reduce  # noqa: E402
+
+
+def _union(frames):
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _typed_tables(spark, root):
+    out = []
+    for t in LISTING_TABLES:
+        df, types = profiling.typed(read_table(spark, root, t))
+        out.append((t, df, types))
+    return out
+
+
+def null_token_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Every text cell of the raw listings that reads as missing."""
+    return _union([null_token_cells(read_table(spark, root, t), t) for t in LISTING_TABLES])
+
+
+def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type each listing column takes once null tokens are mapped."""
+    frames = []
+    for t in LISTING_TABLES:
+        types = infer_types(map_null_tokens(read_table(spark, root, t)))
+        frames.append(profiling.schema_rows(spark, t, types))
+    return _union(frames)
+
+
+def union_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the two group listings: each side's type and the type of
+    their union by name."""
+    boy = dict(infer_types(map_null_tokens(read_table(spark, root, "boy_groups"))))
+    girl_list = infer_types(map_null_tokens(read_table(spark, root, "girl_groups")))
+    girl = dict(girl_list)
+    names = list(boy) + [c for c, _ in girl_list if c not in boy]
+    rows = [(c, boy.get(c), girl.get(c), union_type(boy.get(c), girl.get(c))) for c in names]
+    return spark.createDataFrame(
+        rows, "column_name string, boy_type string, girl_type string, union_type string")
+
+
+def profile_schema(spark: SparkSession, root: str) -> DataFrame:
+    return _union([profiling.profile_schema(df, t, types)
+                   for t, df, types in _typed_tables(spark, root)])
+
+
+def profile_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.describe_numeric(_typed_tables(spark, root))
+
+
+def profile_describe_text(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.describe_text(_typed_tables(spark, root))
+
+
+def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.approx_quartiles(_typed_tables(spark, root))
+
+
+def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    return profiling.approx_distinct_values(_typed_tables(spark, root))
+
+
+def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct links per normalised artist, from a theta sketch."""
+    v = video_dim(spark, root).where(F.col("artist").isNotNull())
+    return profiling.approx_distinct(v, ["artist"], "lien_video").select(
+        "artist", F.col("estimate").alias("links"))
+
+
+def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    return _union([_dup_count(map_null_tokens(read_table(spark, root, t)))
+                   .select(F.lit(t).alias("table_name"), "duplicates") for t in LISTING_TABLES])
+
+
+def duplicate_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The k surplus copies with the smallest line numbers per table, with the
+    line of the kept copy.  The limit is the feature (a preview)."""
+    frames = []
+    for t in LISTING_TABLES:
+        s = surplus_copies(map_null_tokens(read_table(spark, root, t)))
+        frames.append(s.orderBy(LINE).limit(k).select(
+            F.lit(t).alias("table_name"), LINE, F.col("kept_line_no")))
+    return _union(frames)
+
+
+def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    frames = []
+    for t in LISTING_TABLES:
+        s = silver(spark, root, t)
+        frames.append(s.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(t).alias("table_name"), "rows", F.lit(len(s.columns)).cast("bigint")
+            .alias("columns")))
+    return _union(frames)
+
+
+def preview_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The first k music video rows in file order (the limit is the feature)."""
+    from .layers import cleaned
+    return cleaned(spark, root, "music_videos").orderBy(LINE).limit(k)
+
+
+# ---------------------------------------------------------------- storage listing
+
+def csv_discover(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.discover_csv(read_table(spark, root, INVENTORY))
+
+
+def derive_table_names(spark: SparkSession, root: str) -> DataFrame:
+    return inventory.derive_table_names(csv_discover(spark, root))
+
+
+# ---------------------------------------------------------------- group families
+
+def group_family_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups linked by idols who belong to several groups."""
+    groups = group_dim(spark, root)
+    nodes = groups.select(F.col("nom_du_groupe").alias("node")).where(F.col("node").isNotNull())
+    idols = idol_dim(spark, root)
+    other = F.explode(F.split(F.col("other_group"), ",", -1))
+    edges = idols.where(F.col("group_name").isNotNull() & F.col("other_group").isNotNull()).select(
+        normalise_key(F.col("group_name")).alias("src"), other.alias("o")).select(
+        "src", normalise_key(F.col("o")).alias("dst"))
+    comp = connected_components(nodes, edges)
+    size = comp.groupBy("component").agg(F.count(F.lit(1)).alias("family_size"))
+    return comp.join(size, "component").select(
+        F.col("node").alias("nom_du_groupe"), F.col("component").alias("family"),
+        F.col("family_size").cast("bigint"))
