@@ -20,7 +20,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
                          "__s.usable", "__s.reason")
 
 
-def latest_metrics(parsed: DataFrame) -> DataFrame:
+def latest_metrics(parsed: DataFrame, keep_version: bool = False) -> DataFrame:
     """One row per video id with a usable response: the metrics of the usable
     response with the greatest fetched_at (then landed_at, then views), and
     ``responses``, the count of all stored rows for the id.
@@ -34,9 +34,11 @@ def latest_metrics(parsed: DataFrame) -> DataFrame:
         "fetched_at", "landed_at", "views", "likes", "comments")))
     agg = parsed.groupBy("video_id").agg(
         best.alias("__best"), F.count(F.lit(1)).alias("responses"))
-    return agg.where(F.col("__best").isNotNull()).select(
-        "video_id", "__best.fetched_at", "__best.views", "__best.likes",
-        "__best.comments", "responses")
+    cols = ["video_id", "__best.fetched_at", "__best.views", "__best.likes",
+            "__best.comments", "responses"]
+    if keep_version:
+        cols.append(F.col("__best.landed_at").alias("landed_at"))
+    return agg.where(F.col("__best").isNotNull()).select(*cols)
 
 
 def attach_metrics(videos: DataFrame, latest: DataFrame, url_col: str = "video_url",

@@ -66,7 +66,7 @@ def fetch_missing_metrics(spark: SparkSession, root: str) -> DataFrame:
     return per.join(usable, "video_id", "left_anti")
 
 
-def enrich_videos_view(spark: SparkSession, root: str) -> DataFrame:
+def enriched_view(spark: SparkSession, root: str) -> DataFrame:
     return enriched_videos(spark, root)
 
 
@@ -331,3 +331,82 @@ def group_family_components(spark: SparkSession, root: str) -> DataFrame:
     return comp.join(size, "component").select(
         F.col("node").alias("nom_du_groupe"), F.col("component").alias("family"),
         F.col("family_size").cast("bigint"))
+
+
+# ---------------------------------------------------------------- lake jobs
+
+from . import lake as lake_jobs  # noqa: E402
+from ..session import work_dir  # noqa: E402
+from ..sources.csv import COMMA, SEMICOLON, read_csv, write_csv  # noqa: E402
+from ..sources.tables import RESPONSES  # noqa: E402
+
+ENRICHED_COLUMNS = ("line_no", "published", "artist", "song_name", "native_song_name",
+                    "director", "video_url", "video_type", "release", "views", "likes",
+                    "comments")
+
+
+def _sources(spark, root):
+    return {t: (lambda t=t: read_table(spark, root, t)) for t in LISTING_TABLES}
+
+
+def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Clean, store and profile every raw listing table; one status row each."""
+    lake = lake_jobs.Lake(work_dir(spark, "lake"))
+    status = lake_jobs.bronze_to_silver(spark, _sources(spark, root), lake)
+    return spark.createDataFrame(status.collect(), status.schema)
+
+
+def _silver_lake(spark, root, tables=LISTING_TABLES):
+    lake = lake_jobs.Lake(work_dir(spark, "lake"))
+    srcs = {t: f for t, f in _sources(spark, root).items() if t in tables}
+    lake_jobs.bronze_to_silver(spark, srcs, lake, profile=False, raise_errors=True).collect()
+    return lake
+
+
+def enrich_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Silver videos with the latest usable metrics, stored in silver."""
+    lake = _silver_lake(spark, root, ("music_videos",))
+    return lake_jobs.enrich_videos(spark, read_table(spark, root, RESPONSES), lake)
+
+
+def build_star(spark: SparkSession, root: str) -> DataFrame:
+    """Silver to gold: dimensions and facts stored; returns the facts."""
+    lake = _silver_lake(spark, root)
+    lake_jobs.enrich_videos(spark, read_table(spark, root, RESPONSES), lake)
+    return lake_jobs.build_star(spark, lake)
+
+
+def publish_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Gold tables exported as ';' CSV with decimal commas; returns the facts
+    as written (text)."""
+    lake = _silver_lake(spark, root)
+    lake_jobs.enrich_videos(spark, read_table(spark, root, RESPONSES), lake)
+    lake_jobs.build_star(spark, lake)
+    return lake_jobs.publish_gold(spark, lake)
+
+
+def csv_write_comma(spark: SparkSession, root: str) -> DataFrame:
+    """Silver videos written as comma CSV and read back with the same dialect."""
+    s = silver(spark, root, "music_videos")
+    path = work_dir(spark, "csv") + "/music_videos.csv"
+    write_csv(s, path, COMMA)
+    return read_csv(spark, path, s.schema, COMMA)
+
+
+UPSERT_CUTOFF = "2026-12-15 00:00:00"
+
+
+def upsert_video_metrics(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Enrich with the responses landed before ``cutoff``, store, then merge
+    the responses landed from ``cutoff`` on into the stored table by id."""
+    responses = read_table(spark, root, RESPONSES)
+    at = F.to_timestamp(F.lit(cutoff))
+    before = responses.where(F.col("landed_at") < at)
+    after = responses.where(F.col("landed_at") >= at)
+    base_path = work_dir(spark, "enriched") + "/v0"
+    lake_jobs.write_table(lake_jobs.enriched_with_version(silver(spark, root, "music_videos"),
+                                                          before), base_path)
+    stored = spark.read.parquet(base_path)
+    merged_path = base_path[:-2] + "v1"
+    lake_jobs.write_table(lake_jobs.merge_metrics(spark, stored, after), merged_path)
+    return spark.read.parquet(merged_path).select(*ENRICHED_COLUMNS)

@@ -63,6 +63,12 @@ def read_csv_raw(spark: SparkSession, path: str, dialect: Dialect = COMMA) -> Da
     return spark.read.options(**dialect.read_options()).csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
+             dialect: Dialect = COMMA) -> DataFrame:
+    """Read with a known schema (no inference); header names are skipped."""
+    return spark.read.options(**dialect.read_options()).schema(schema).csv(path)
+
+
 def read_csv_typed(spark: SparkSession, path: str, dialect: Dialect = COMMA,
                    tokens=NULL_TOKENS, types: list[tuple[str, str]] | None = None) -> DataFrame:
     """Read text columns, map null tokens to NULL, then cast each column to
