@@ -66,7 +66,7 @@ def fetch_missing_metrics(spark: SparkSession, root: str) -> DataFrame:
     return per.join(usable, "video_id", "left_anti")
 
 
-def enriched_view(spark: SparkSession, root: str) -> DataFrame:
+def _enriched_plan(spark: SparkSession, root: str) -> DataFrame:
     return enriched_videos(spark, root)
 
 

@@ -86,25 +86,18 @@ def field_count(text, sep: str = ",", quote: str = '"'):
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, s, "")) + 1
 
 
+CORRUPT = "_corrupt_record"
+
+
 def read_csv_checked(spark: SparkSession, path: str, columns: list[str],
-                     dialect: Dialect = COMMA) -> tuple[DataFrame, DataFrame]:
-    """Split a CSV into well-formed rows and ragged records.
-
-    Returns ``(rows, ragged)``: ``rows`` holds records with exactly the
-    header's field count, as text columns; ``ragged`` holds every other
-    record as ``raw`` text with its ``field_count``.  Each record lands in
-    exactly one of the two.  The check runs in the CSV parser
-    (``columnNameOfCorruptRecord``), no Python per row.
-    """
-    corrupt = "_corrupt_record"
+                     dialect: Dialect = COMMA) -> DataFrame:
+    """Parse a CSV against its header's columns, keeping the raw text of every
+    record whose field count differs in ``_corrupt_record`` (the check runs
+    in the CSV parser, no Python per row).  Spark only allows a query that
+    looks at that column on stored parse results, so store this first (see
+    :func:`idolake.sources.quarantine.quarantine_ragged`)."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField(corrupt, T.StringType())])
-    parsed = (spark.read.options(**dialect.read_options())
-              .option("columnNameOfCorruptRecord", corrupt)
-              .option("enforceSchema", "true")
-              .schema(schema).csv(path))
-    rows = parsed.where(F.col(corrupt).isNull()).select(*[F.col(q(c)) for c in columns])
-    ragged = parsed.where(F.col(corrupt).isNotNull()).select(
-        F.col(corrupt).alias("raw"),
-        field_count(F.col(corrupt), dialect.sep, dialect.quote).cast("bigint").alias("field_count"))
-    return rows, ragged
+                          + [T.StructField(CORRUPT, T.StringType())])
+    return (spark.read.options(**dialect.read_options())
+            .option("columnNameOfCorruptRecord", CORRUPT)
+            .schema(schema).csv(path))
