@@ -85,7 +85,9 @@ def idol_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def video_group_matches(spark: SparkSession, root: str) -> DataFrame:
-    return star.match_videos_to_groups(video_dim(spark, root), group_dim(spark, root))
+    m = star.match_videos_to_groups(video_dim(spark, root), group_dim(spark, root))
+    return m.select("id_video", "genre", "id_group", "nom_du_groupe", "vues", "likes",
+                    "ratio_engagement")
 
 
 def star_facts(spark: SparkSession, root: str) -> DataFrame:
