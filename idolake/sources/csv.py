@@ -9,6 +9,10 @@ here fix the dialect once:
 * write with the same quote and escape, keep leading and trailing white
   space, write NULL as an empty unquoted field.
 
+An empty string reads back as NULL (as with every CSV reader that treats
+an empty field as missing); the empty text is a null token of the lake, so
+cleaned tables never hold one.
+
 A multi-line CSV file cannot be split between tasks, so large inputs should
 arrive as many part files (which is what :func:`write_csv` produces).
 """
