@@ -5,11 +5,11 @@ from .formatting import decimal_comma, integer_text
 from .inference import infer_types, union_type
 from .links import link_problem, video_id
 from .nulls import NULL_TOKENS, map_null_tokens, null_if_token, q
-from .stats import statistics
+from .stats import with_statistics
 from .text import normalise_key, strip_space
 
 __all__ = [
     "NULL_TOKENS", "decimal_comma", "infer_types", "integer_text", "link_problem",
     "map_null_tokens", "normalise_key", "null_if_token", "q", "release_date",
-    "statistics", "strip_space", "union_type", "video_id", "year_of",
+    "with_statistics", "strip_space", "union_type", "video_id", "year_of",
 ]

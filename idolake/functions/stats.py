@@ -7,52 +7,65 @@ when it is a JSON integer or a string of an optional sign and digits.  Any
 other present counter (such as "12.0" or "many") makes the whole response
 unusable, so zero and NULL never get confused.
 
-The body is parsed once into a VARIANT; structure checks and counter
-extraction are then cheap path lookups on the JVM.
+The body is parsed once into a VARIANT, and the statistics object is fetched
+once; both are staged as their own columns so the optimizer keeps them
+computed once per row instead of inlining them into every use.  Reasons
+for failures are only worked out on rows that fail.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COUNTERS = (("views", "viewCount"), ("likes", "likeCount"), ("comments", "commentCount"))
 _DIGITS = r"^[+-]?[0-9]+$"
+_OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def _counter(stats: Column, key: str) -> tuple[Column, Column]:
-    """(value, ok) for one counter of a statistics object."""
-    node = F.element_at(stats, F.lit(key))
-    present = F.map_contains_key(stats, key)
-    kind = F.schema_of_variant(node)
-    text = F.try_variant_get(node, "$", "string")
-    as_long = (F.when(kind == "BIGINT", text.try_cast("bigint"))
-               .when((kind == "STRING") & text.rlike(_DIGITS), text.try_cast("bigint")))
-    value = F.when(~present, F.lit(0).cast("bigint")).otherwise(as_long)
-    return value, value.isNotNull()
-
-
-def statistics(status: Column, body: Column) -> Column:
-    """Parse one stored response into a struct of
-    ``views, likes, comments`` (bigint) and ``usable`` (boolean), and
-    ``reason`` (why it is unusable, NULL when usable).
-
-    Reasons, first that applies: 'http_<status>', 'malformed_json',
-    'no_items', 'no_statistics', 'bad_counter'.
-    """
-    doc = F.try_parse_json(body)
-    top = F.try_variant_get(doc, "$", "map<string,variant>")
+def _stage_counters(df: DataFrame, stats: str) -> DataFrame:
+    """Add ``__<name>`` per counter: 0 when absent, the integer when valid,
+    else NULL.  Node, type and text are staged so each is computed once."""
+    st = F.col(stats)
+    df = df.select("*", *[F.element_at(st, F.lit(key)).alias(f"__node_{name}")
+                          for name, key in COUNTERS])
+    df = df.select("*", *[c for name, _ in COUNTERS for c in (
+        F.schema_of_variant(F.col(f"__node_{name}")).alias(f"__kind_{name}"),
+        F.try_variant_get(F.col(f"__node_{name}"), "$", "string").alias(f"__text_{name}"))])
+    out = []
+    for name, key in COUNTERS:
+        kind, text = F.col(f"__kind_{name}"), F.col(f"__text_{name}")
+        valid = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(_DIGITS))
+        value = F.when(~F.map_contains_key(st, key), F.lit(0).cast("bigint")).otherwise(
+            F.when(valid, text.try_cast("bigint")))
+        out.append(value.alias(f"__{name}"))
+    drop = [f"__{p}_{name}" for name, _ in COUNTERS for p in ("node", "kind", "text")]
+    return df.select("*", *out).drop(*drop)
+
+
+def with_statistics(df: DataFrame, status: str = "http_status", body: str = "body",
+                    out: str = "stats") -> DataFrame:
+    """Add ``out``: a struct of ``views, likes, comments`` (bigint, NULL unless
+    usable), ``usable`` and ``reason`` (NULL when usable, else the first of
+    'http_<status>', 'malformed_json', 'no_items', 'no_statistics',
+    'bad_counter')."""
+    staged = (df.withColumn("__doc", F.try_parse_json(F.col(body)))
+              .withColumn("__st", F.try_variant_get(F.col("__doc"), "$.items[0].statistics",
+                                                    "map<string,variant>")))
+    staged = _stage_counters(staged, "__st")
+    st, doc, code = F.col("__st"), F.col("__doc"), F.col(status)
     items = F.try_variant_get(doc, "$.items", "array<variant>")
-    first = F.get(items, 0)
-    stats = F.try_variant_get(first, "$.statistics", "map<string,variant>")
-    parsed = [_counter(stats, key) for _, key in COUNTERS]
-    counters_ok = parsed[0][1] & parsed[1][1] & parsed[2][1]
-    reason = (F.when(status.isNull() | (status != 200),
-                     F.concat(F.lit("http_"), F.coalesce(status.cast("string"), F.lit("null"))))
-              .when(top.isNull(), F.lit("malformed_json"))
-              .when(items.isNull() | (F.size(items) == 0), F.lit("no_items"))
-              .when(stats.isNull(), F.lit("no_statistics"))
+    counters_ok = F.col("__views").isNotNull() & F.col("__likes").isNotNull() & \
+        F.col("__comments").isNotNull()
+    reason = (F.when(code.isNull() | (code != 200),
+                     F.concat(F.lit("http_"), F.coalesce(code.cast("string"), F.lit("null"))))
+              .when(doc.isNull() | ~F.col(body).rlike(_OBJECT_START), F.lit("malformed_json"))
+              .when(st.isNull(), F.when(items.isNull() | (F.size(items) == 0), F.lit("no_items"))
+                    .otherwise(F.lit("no_statistics")))
               .when(~counters_ok, F.lit("bad_counter")))
-    usable = reason.isNull()
-    fields = [F.when(usable, value).alias(name) for (name, _), (value, _) in zip(COUNTERS, parsed)]
-    return F.struct(*fields, usable.alias("usable"), reason.alias("reason"))
+    staged = staged.withColumn("__reason", reason)
+    usable = F.col("__reason").isNull()
+    result = F.struct(*[F.when(usable, F.col(f"__{name}")).alias(name) for name, _ in COUNTERS],
+                      usable.alias("usable"), F.col("__reason").alias("reason"))
+    return staged.withColumn(out, result).drop(
+        "__doc", "__st", "__reason", *[f"__{name}" for name, _ in COUNTERS])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.links import LONG_MARKER, SHORT_MARKER, video_id
-from ..functions.stats import statistics
+from ..functions.stats import with_statistics
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     Repeated rows stay; one JSON parse per row, all on the JVM.
     """
-    parsed = responses.withColumn("__s", statistics(F.col("http_status"), F.col("body")))
+    parsed = with_statistics(responses, out="__s")
     return parsed.select(*responses.columns, "__s.views", "__s.likes", "__s.comments",
                          "__s.usable", "__s.reason")
 

@@ -27,12 +27,16 @@ def _default_cells(df: DataFrame) -> int:
 
 def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None = None,
                      weight_col: str | None = None, tiebreak: list[str] | None = None,
-                     out_col: str = "__before", cells: int | None = None) -> DataFrame:
+                     out_col: str = "__before", cells: int | None = None,
+                     bounds_from: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: the total weight of the rows that come before this row
     in ``(order_col, *tiebreak)`` order within its group (0 for the first).
 
     ``order_col`` must be numeric.  Weight defaults to 1 per row, which makes
-    ``out_col + 1`` a dense row number.
+    ``out_col + 1`` a dense row number.  ``bounds_from`` (ungrouped only) is a
+    cheaper DataFrame whose ``order_col`` spans at least the same range --
+    such as the raw table a cleaned one came from -- so the grid's bounds
+    come from a one-column scan instead of recomputing ``df``.
     """
     groups = list(group_cols or [])
     n_cells = cells or _default_cells(df)
@@ -43,6 +47,9 @@ def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None
         framed = df.join(F.broadcast(bounds), groups)
         lo, hi = F.col("__lo"), F.col("__hi")
     else:
+        if bounds_from is not None:
+            bounds = bounds_from.agg(F.min(F.col(order_col).cast("double")).alias("__lo"),
+                                     F.max(F.col(order_col).cast("double")).alias("__hi"))
         row = bounds.first()
         lo = F.lit(row["__lo"] if row else 0.0).cast("double")
         hi = F.lit(row["__hi"] if row else 0.0).cast("double")
@@ -71,12 +78,13 @@ def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None
 
 
 def dense_number(df: DataFrame, order_by: str | list[str], id_col: str,
-                 cells: int | None = None) -> DataFrame:
+                 cells: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Put ``id_col`` = 1, 2, 3, ... first, following ascending ``order_by``
     (a numeric column, unique for deterministic numbers; extra columns in a
     list break ties)."""
     cols = [order_by] if isinstance(order_by, str) else list(order_by)
-    pos = running_position(df, cols[0], tiebreak=cols[1:], out_col="__before", cells=cells)
+    pos = running_position(df, cols[0], tiebreak=cols[1:], out_col="__before", cells=cells,
+                           bounds_from=bounds_from)
     return pos.select((F.col("__before") + 1).alias(id_col),
                       *[F.col("`" + c.replace("`", "``") + "`") for c in df.columns])
 

@@ -28,26 +28,36 @@ def engagement_ratio(likes, views):
 
 
 def video_dimension(enriched: DataFrame, order_col: str = "line_no",
-                    artist_col: str = "artist", url_col: str = "video_url") -> DataFrame:
+                    artist_col: str = "artist", url_col: str = "video_url",
+                    bounds_from: DataFrame | None = None) -> DataFrame:
     """Number enriched videos (``id_video``), normalise the artist, rename
-    link and views (``lien_video``, ``vues``) and add ``ratio_engagement``."""
-    numbered = dense_number(enriched, [order_col], "id_video")
+    link and views (``lien_video``, ``vues``) and add ``ratio_engagement``.
+    ``bounds_from`` optionally names the raw table (see ``dense_number``)."""
+    numbered = dense_number(enriched, [order_col], "id_video", bounds_from=bounds_from)
+    return video_measures(numbered, artist_col, url_col, keep=["id_video"] + enriched.columns)
+
+
+def video_measures(enriched: DataFrame, artist_col: str = "artist", url_col: str = "video_url",
+                   keep: list[str] | None = None) -> DataFrame:
+    """The video dimension's columns without ``id_video``: normalised artist,
+    renamed link and views, and the engagement ratio.  Reports that never
+    show the id read this and skip the numbering shuffle."""
     renames = {url_col: "lien_video", "views": "vues"}
-    cols = [F.col("id_video")]
-    for c in enriched.columns:
+    cols = []
+    for c in (keep or enriched.columns):
         if c == artist_col:
             cols.append(normalise_key(F.col(q(c))).alias(c))
         else:
             cols.append(F.col(q(c)).alias(renames.get(c, c)))
     cols.append(engagement_ratio(F.col("likes"), F.col("views")).alias("ratio_engagement"))
-    return numbered.select(*cols)
+    return enriched.select(*cols)
 
 
 def idol_dimension(idols: DataFrame, order_col: str = "line_no",
-                   name_col: str = "stage_name") -> DataFrame:
+                   name_col: str = "stage_name", bounds_from: DataFrame | None = None) -> DataFrame:
     """Number silver idols in file order (``id_idol``) and rename the stage
     name to ``nom_idol``; nothing else changes."""
-    numbered = dense_number(idols, [order_col], "id_idol")
+    numbered = dense_number(idols, [order_col], "id_idol", bounds_from=bounds_from)
     return numbered.select("id_idol", *[F.col(q(c)).alias("nom_idol" if c == name_col else c)
                                         for c in idols.columns])
 
@@ -83,12 +93,13 @@ def union_by_name(tables: list[DataFrame]) -> DataFrame:
 
 
 def group_dimension(boy: DataFrame, girl: DataFrame, order_col: str = "line_no",
-                    name_col: str = "name") -> DataFrame:
+                    name_col: str = "name", bounds_from: tuple | None = None) -> DataFrame:
     """Tag each source with its ``genre``, number it from 1 (``id_group``),
     stack both by name and normalise the name into ``nom_du_groupe``."""
     parts = []
-    for genre, table in ((BOY, boy), (GIRL, girl)):
-        numbered = dense_number(table, [order_col], "id_group")
+    for i, (genre, table) in enumerate(((BOY, boy), (GIRL, girl))):
+        src = bounds_from[i] if bounds_from else None
+        numbered = dense_number(table, [order_col], "id_group", bounds_from=src)
         parts.append(numbered.select(
             F.lit(genre).alias("genre"), "id_group",
             *[(normalise_key(F.col(q(c))).alias("nom_du_groupe") if c == name_col

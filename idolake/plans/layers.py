@@ -45,13 +45,22 @@ def silver_video_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def video_dim(spark: SparkSession, root: str) -> DataFrame:
-    return star.video_dimension(enriched_videos(spark, root))
+    return star.video_dimension(enriched_videos(spark, root),
+                                bounds_from=read_table(spark, root, "music_videos"))
+
+
+def video_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The video dimension without ``id_video`` (no numbering shuffle)."""
+    return star.video_measures(enriched_videos(spark, root))
 
 
 def group_dim(spark: SparkSession, root: str) -> DataFrame:
     return star.group_dimension(silver(spark, root, "boy_groups"),
-                                silver(spark, root, "girl_groups"))
+                                silver(spark, root, "girl_groups"),
+                                bounds_from=(read_table(spark, root, "boy_groups"),
+                                             read_table(spark, root, "girl_groups")))
 
 
 def idol_dim(spark: SparkSession, root: str) -> DataFrame:
-    return star.idol_dimension(silver(spark, root, "idols"))
+    return star.idol_dimension(silver(spark, root, "idols"),
+                               bounds_from=read_table(spark, root, "idols"))

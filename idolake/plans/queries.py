@@ -12,7 +12,7 @@ from ..operators import star
 from ..operators.cleaning import LINE
 from . import reports
 from .layers import (enriched_videos, group_dim, idol_dim, latest, parsed_responses,
-                     silver, silver_video_ids, video_dim)
+                     silver, silver_video_ids, video_dim, video_facts)
 
 
 # ---------------------------------------------------------------- silver and metrics
@@ -97,31 +97,31 @@ def star_facts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def videos_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.videos_per_year(video_dim(spark, root))
+    return reports.videos_per_year(video_facts(spark, root))
 
 
 def yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_engagement(video_dim(spark, root))
+    return reports.yearly_engagement(video_facts(spark, root))
 
 
 def genre_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genre_performance(video_dim(spark, root), group_dim(spark, root))
+    return reports.genre_performance(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_groups(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_groups(video_dim(spark, root), group_dim(spark, root))
+    return reports.top_groups(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_groups_per_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_groups_per_year(video_dim(spark, root), group_dim(spark, root))
+    return reports.top_groups_per_year(video_facts(spark, root), group_dim(spark, root))
 
 
 def genre_yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return reports.genre_yearly_engagement(video_dim(spark, root), group_dim(spark, root))
+    return reports.genre_yearly_engagement(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_videos(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_videos(video_dim(spark, root))
+    return reports.top_videos(video_facts(spark, root))
 
 
 def idols_by_country(spark: SparkSession, root: str) -> DataFrame:
@@ -141,11 +141,11 @@ def survival_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unmatched_artists(spark: SparkSession, root: str) -> DataFrame:
-    return reports.unmatched_artists(video_dim(spark, root), group_dim(spark, root))
+    return reports.unmatched_artists(video_facts(spark, root), group_dim(spark, root))
 
 
 def groups_without_videos(spark: SparkSession, root: str) -> DataFrame:
-    return reports.groups_without_videos(group_dim(spark, root), video_dim(spark, root))
+    return reports.groups_without_videos(group_dim(spark, root), video_facts(spark, root))
 
 
 def idols_per_group(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +153,7 @@ def idols_per_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_performance(spark: SparkSession, root: str) -> DataFrame:
-    return reports.company_performance(video_dim(spark, root), group_dim(spark, root))
+    return reports.company_performance(video_facts(spark, root), group_dim(spark, root))
 
 
 def duplicate_video_links(spark: SparkSession, root: str) -> DataFrame:
@@ -161,39 +161,39 @@ def duplicate_video_links(spark: SparkSession, root: str) -> DataFrame:
 
 
 def group_view_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.group_view_share(video_dim(spark, root), group_dim(spark, root))
+    return reports.group_view_share(video_facts(spark, root), group_dim(spark, root))
 
 
 def group_rank_in_debut_cohort(spark: SparkSession, root: str) -> DataFrame:
-    return reports.group_rank_in_debut_cohort(video_dim(spark, root), group_dim(spark, root))
+    return reports.group_rank_in_debut_cohort(video_facts(spark, root), group_dim(spark, root))
 
 
 def cumulative_views_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.cumulative_views_by_year(video_dim(spark, root), group_dim(spark, root))
+    return reports.cumulative_views_by_year(video_facts(spark, root), group_dim(spark, root))
 
 
 def group_activity_span(spark: SparkSession, root: str) -> DataFrame:
-    return reports.group_activity_span(video_dim(spark, root), group_dim(spark, root))
+    return reports.group_activity_span(video_facts(spark, root), group_dim(spark, root))
 
 
 def video_release_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return reports.video_release_gaps(video_dim(spark, root), group_dim(spark, root))
+    return reports.video_release_gaps(video_facts(spark, root), group_dim(spark, root))
 
 
 def views_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return reports.views_distribution(video_dim(spark, root))
+    return reports.views_distribution(video_facts(spark, root))
 
 
 def approx_view_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
-    return reports.approx_view_quantiles_by_genre(video_dim(spark, root), group_dim(spark, root))
+    return reports.approx_view_quantiles_by_genre(video_facts(spark, root), group_dim(spark, root))
 
 
 def view_trend_regression(spark: SparkSession, root: str) -> DataFrame:
-    return reports.view_trend_regression(video_dim(spark, root), group_dim(spark, root))
+    return reports.view_trend_regression(video_facts(spark, root), group_dim(spark, root))
 
 
 def popularity_model(spark: SparkSession, root: str) -> DataFrame:
-    return reports.popularity_factors(video_dim(spark, root), group_dim(spark, root))
+    return reports.popularity_factors(video_facts(spark, root), group_dim(spark, root))
 
 
 # ---------------------------------------------------------------- profiling
@@ -214,11 +214,10 @@ def _union(frames):
 
 
 def _typed_tables(spark, root):
-    out = []
-    for t in LISTING_TABLES:
-        df, types = profiling.typed(read_table(spark, root, t))
-        out.append((t, df, types))
-    return out
+    """Each listing typed by inference; the four inference jobs run at once."""
+    from .lake import _run_all
+    typed = _run_all(LISTING_TABLES, lambda t: profiling.typed(read_table(spark, root, t)), 4)
+    return [(t, df, types) for t, (df, types) in zip(LISTING_TABLES, typed)]
 
 
 def null_token_mapping(spark: SparkSession, root: str) -> DataFrame:
@@ -228,11 +227,8 @@ def null_token_mapping(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, root: str) -> DataFrame:
     """The type each listing column takes once null tokens are mapped."""
-    frames = []
-    for t in LISTING_TABLES:
-        types = infer_types(map_null_tokens(read_table(spark, root, t)))
-        frames.append(profiling.schema_rows(spark, t, types))
-    return _union(frames)
+    return _union([profiling.schema_rows(spark, t, types)
+                   for t, _, types in _typed_tables(spark, root)])
 
 
 def union_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +266,7 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFrame:
     """Distinct links per normalised artist, from a theta sketch."""
-    v = video_dim(spark, root).where(F.col("artist").isNotNull())
+    v = video_facts(spark, root).where(F.col("artist").isNotNull())
     return profiling.approx_distinct(v, ["artist"], "lien_video").select(
         "artist", F.col("estimate").alias("links"))
 

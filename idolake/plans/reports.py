@@ -257,11 +257,19 @@ def popularity_factors(videos: DataFrame, groups: DataFrame,
 
 # ---------------------------------------------------------------- videos
 
-def top_videos(videos: DataFrame, k: int = 10) -> DataFrame:
-    top = videos.where(F.col("vues").isNotNull()).orderBy(F.desc("vues"), "id_video").limit(k)
-    rank = F.row_number().over(Window.orderBy(F.desc("vues"), "id_video"))
-    return top.select(rank.cast("bigint").alias("rank"), "id_video", "artist", "lien_video",
-                      "vues", "likes")
+def top_videos(videos: DataFrame, k: int = 10, order_col: str = "line_no") -> DataFrame:
+    """The k most viewed rows, ties by file order.  Only the winners get their
+    ``id_video``: the number of rows at or before their line, counted by a
+    join against the k-row winners table (broadcast, k is the feature)."""
+    top = videos.where(F.col("vues").isNotNull()).orderBy(F.desc("vues"), order_col).limit(k)
+    top = top.select(F.col(order_col).alias("__line"), "artist", "lien_video", "vues", "likes")
+    lines = videos.select(F.col(order_col).alias("__other"))
+    ids = (lines.join(F.broadcast(top.select("__line")), F.col("__other") <= F.col("__line"))
+           .groupBy("__line").agg(F.count(F.lit(1)).alias("id_video")))
+    ranked = top.join(ids, "__line")
+    rank = F.row_number().over(Window.orderBy(F.desc("vues"), "__line"))
+    return ranked.select(rank.cast("bigint").alias("rank"), F.col("id_video").cast("bigint"),
+                         "artist", "lien_video", "vues", "likes")
 
 
 def views_distribution(videos: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.links import video_id
 from ..functions.nulls import map_null_tokens, q
-from ..functions.stats import statistics
+from ..functions.stats import with_statistics
 from ..operators.cleaning import LINE, content_columns
 from ..session import work_dir
 from ..sources.tables import RESPONSES, table_path
@@ -59,7 +59,7 @@ def dedup_responses(stream: DataFrame, sink: str, checkpoint: str) -> None:
 def latest_metrics_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
     """Keep the latest usable metrics per video id: a streaming aggregation
     (update mode) whose changed ids are appended to a changelog."""
-    parsed = stream.withColumn("__s", statistics(F.col("http_status"), F.col("body")))
+    parsed = with_statistics(stream, out="__s")
     best = F.max(F.when(F.col("__s.usable"), F.struct(
         "fetched_at", "landed_at", F.col("__s.views").alias("views"),
         F.col("__s.likes").alias("likes"), F.col("__s.comments").alias("comments"))))
@@ -79,7 +79,7 @@ def hourly_outcomes(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Hourly counts by outcome.  The result has one row per hour of the
     fetch span (bounded by time, not by rows), so complete mode rewrites it
     each batch; late rows update their hour."""
-    parsed = stream.withColumn("__s", statistics(F.col("http_status"), F.col("body")))
+    parsed = with_statistics(stream, out="__s")
     agg = parsed.groupBy(F.window("fetched_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("__s.usable")).alias("usable"),

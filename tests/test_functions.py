@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from idolake.functions import (decimal_comma, link_problem, normalise_key, null_if_token,
-                               release_date, statistics, video_id, year_of)
+                               release_date, video_id, with_statistics, year_of)
 from idolake.functions.inference import infer_types, union_type
 from idolake.functions.nulls import NULL_TOKENS
 
@@ -116,7 +116,7 @@ BODIES = [
 
 def test_statistics_match_plain_python(spark):
     df = spark.createDataFrame(BODIES, "s int, b string")
-    rows = df.select(statistics(F.col("s"), F.col("b")).alias("r")).collect()
+    rows = with_statistics(df, "s", "b", "r").select("r").collect()
     for (status, body), row in zip(BODIES, rows):
         want = _py_stats(status, body)
         r = row.r
@@ -127,8 +127,7 @@ def test_statistics_match_plain_python(spark):
 
 def test_statistics_on_stored_responses_match_plain_python(spark, small_root):
     df = spark.read.parquet(f"{small_root}/video_responses.parquet")
-    rows = df.select("http_status", "body",
-                     statistics(F.col("http_status"), F.col("body")).alias("r")).collect()
+    rows = with_statistics(df, out="r").select("http_status", "body", "r").collect()
     for row in rows:
         want = _py_stats(row.http_status, row.body)
         got = (row.r.views, row.r.likes, row.r.comments) if row.r.usable else None
