@@ -29,17 +29,27 @@ def string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
+def sql_literal(text: str) -> str:
+    """A SQL string literal for ``text``."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def token_list_sql(tokens=NULL_TOKENS) -> str:
+    return "(" + ", ".join(sql_literal(t) for t in tokens) + ")"
+
+
 def map_null_tokens(df: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Turn every null token of every string column into NULL.
 
-    A narrow projection: no shuffle, stays inside whole-stage codegen.
+    A narrow projection: no shuffle, stays inside whole-stage codegen.  The
+    projection is written as SQL text so it costs one call into the JVM
+    however many columns the table has.
     """
     targets = set(string_columns(df))
-    return df.select(*[
-        null_if_token(F.col(q(f.name)), tokens).alias(f.name) if f.name in targets
-        else F.col(q(f.name))
-        for f in df.schema.fields
-    ])
+    in_list = token_list_sql(tokens)
+    exprs = [f"CASE WHEN {q(f.name)} IN {in_list} THEN NULL ELSE {q(f.name)} END AS {q(f.name)}"
+             if f.name in targets else q(f.name) for f in df.schema.fields]
+    return df.selectExpr(*exprs)
 
 
 def q(name: str) -> str:

@@ -15,57 +15,55 @@ for failures are only worked out on rows that fail.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from .nulls import q, sql_literal
 
 COUNTERS = (("views", "viewCount"), ("likes", "likeCount"), ("comments", "commentCount"))
 _DIGITS = r"^[+-]?[0-9]+$"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
-def _stage_counters(df: DataFrame, stats: str) -> DataFrame:
-    """Add ``__<name>`` per counter: 0 when absent, the integer when valid,
-    else NULL.  Node, type and text are staged so each is computed once."""
-    st = F.col(stats)
-    df = df.select("*", *[F.element_at(st, F.lit(key)).alias(f"__node_{name}")
-                          for name, key in COUNTERS])
-    df = df.select("*", *[c for name, _ in COUNTERS for c in (
-        F.schema_of_variant(F.col(f"__node_{name}")).alias(f"__kind_{name}"),
-        F.try_variant_get(F.col(f"__node_{name}"), "$", "string").alias(f"__text_{name}"))])
-    out = []
-    for name, key in COUNTERS:
-        kind, text = F.col(f"__kind_{name}"), F.col(f"__text_{name}")
-        valid = (kind == "BIGINT") | ((kind == "STRING") & text.rlike(_DIGITS))
-        value = F.when(~F.map_contains_key(st, key), F.lit(0).cast("bigint")).otherwise(
-            F.when(valid, text.try_cast("bigint")))
-        out.append(value.alias(f"__{name}"))
-    drop = [f"__{p}_{name}" for name, _ in COUNTERS for p in ("node", "kind", "text")]
-    return df.select("*", *out).drop(*drop)
-
-
 def with_statistics(df: DataFrame, status: str = "http_status", body: str = "body",
                     out: str = "stats") -> DataFrame:
     """Add ``out``: a struct of ``views, likes, comments`` (bigint, NULL unless
     usable), ``usable`` and ``reason`` (NULL when usable, else the first of
     'http_<status>', 'malformed_json', 'no_items', 'no_statistics',
-    'bad_counter')."""
-    staged = (df.withColumn("__doc", F.try_parse_json(F.col(body)))
-              .withColumn("__st", F.try_variant_get(F.col("__doc"), "$.items[0].statistics",
-                                                    "map<string,variant>")))
-    staged = _stage_counters(staged, "__st")
-    st, doc, code = F.col("__st"), F.col("__doc"), F.col(status)
-    items = F.try_variant_get(doc, "$.items", "array<variant>")
-    counters_ok = F.col("__views").isNotNull() & F.col("__likes").isNotNull() & \
-        F.col("__comments").isNotNull()
-    reason = (F.when(code.isNull() | (code != 200),
-                     F.concat(F.lit("http_"), F.coalesce(code.cast("string"), F.lit("null"))))
-              .when(doc.isNull() | ~F.col(body).rlike(_OBJECT_START), F.lit("malformed_json"))
-              .when(st.isNull(), F.when(items.isNull() | (F.size(items) == 0), F.lit("no_items"))
-                    .otherwise(F.lit("no_statistics")))
-              .when(~counters_ok, F.lit("bad_counter")))
-    staged = staged.withColumn("__reason", reason)
-    usable = F.col("__reason").isNull()
-    result = F.struct(*[F.when(usable, F.col(f"__{name}")).alias(name) for name, _ in COUNTERS],
-                      usable.alias("usable"), F.col("__reason").alias("reason"))
-    return staged.withColumn(out, result).drop(
-        "__doc", "__st", "__reason", *[f"__{name}" for name, _ in COUNTERS])
+    'bad_counter').
+
+    Each stage is one projection written as SQL text (one call into the JVM
+    per stage, whatever the number of expressions)."""
+    b, code = q(body), q(status)
+    digits, obj = sql_literal(_DIGITS), sql_literal(_OBJECT_START)
+    staged = df.selectExpr("*", f"try_parse_json({b}) AS __doc")
+    staged = staged.selectExpr(
+        "*", "try_variant_get(__doc, '$.items[0].statistics', 'map<string,variant>') AS __st")
+    staged = staged.selectExpr("*", *[f"element_at(__st, '{key}') AS __node_{name}"
+                                      for name, key in COUNTERS])
+    staged = staged.selectExpr("*", *[e for name, _ in COUNTERS for e in (
+        f"schema_of_variant(__node_{name}) AS __kind_{name}",
+        f"try_variant_get(__node_{name}, '$', 'string') AS __text_{name}")])
+    staged = staged.selectExpr("*", *[
+        f"CASE WHEN NOT map_contains_key(__st, '{key}') THEN CAST(0 AS BIGINT) "
+        f"WHEN __kind_{name} = 'BIGINT' OR (__kind_{name} = 'STRING' AND __text_{name} RLIKE {digits}) "
+        f"THEN try_cast(__text_{name} AS BIGINT) END AS __{name}" for name, key in COUNTERS])
+    staged = staged.selectExpr("*", f"""CASE
+        WHEN {code} IS NULL OR {code} != 200 THEN concat('http_', coalesce(CAST({code} AS STRING), 'null'))
+        WHEN __doc IS NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
+        WHEN __st IS NULL THEN CASE
+            WHEN try_variant_get(__doc, '$.items', 'array<variant>') IS NULL
+              OR size(try_variant_get(__doc, '$.items', 'array<variant>')) = 0 THEN 'no_items'
+            ELSE 'no_statistics' END
+        WHEN __views IS NULL OR __likes IS NULL OR __comments IS NULL THEN 'bad_counter'
+        END AS __reason""")
+    fields = ", ".join(f"CASE WHEN __reason IS NULL THEN __{n} END AS {n}" for n, _ in COUNTERS)
+    temp = {"__doc", "__st", "__reason"} | {f"__{p}_{n}" for n, _ in COUNTERS
+                                            for p in ("node", "kind", "text")} \
+        | {f"__{n}" for n, _ in COUNTERS}
+    keep = [q(c) for c in staged.columns if c not in temp]
+    # Emit the result through a one-element explode: filters on it (such as
+    # "usable") then stay above this point instead of being pushed down and
+    # inlining the whole parse into the filter condition.
+    return staged.selectExpr(
+        *keep, f"explode(array(struct({fields}, __reason IS NULL AS usable, "
+               f"__reason AS reason))) AS {q(out)}")

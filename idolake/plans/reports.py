@@ -184,7 +184,8 @@ def approx_view_quantiles_by_genre(videos: DataFrame, groups: DataFrame,
                                    accuracy: int = 10000) -> DataFrame:
     """Median and 90th percentile of views per genre over complete matched
     rows, from a mergeable quantile summary (rank error about 1/accuracy)."""
-    m = complete_matches(match_videos_to_groups(videos, groups))
+    m = complete_matches(match_videos_to_groups(
+        videos, groups, video_cols=("vues", "likes", "ratio_engagement")))
     q = F.percentile_approx("vues", [0.5, 0.9], accuracy)
     return m.groupBy("genre").agg(q.alias("__q")).select(
         "genre", F.col("__q")[0].cast("double").alias("p50"),

@@ -14,7 +14,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an input that scans into fewer partitions than the cluster has
+    cores (a small table written as one row group) round-robin over
+    ``min_partitions`` (default: the default parallelism), so per-row work
+    such as JSON parsing is not left to one task.  Large inputs split into
+    many scan tasks on their own and pass through unchanged."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread_small: bool = True) -> DataFrame:
     """A landing table as a lazy DataFrame (columns are pruned and filters
     pushed into the Parquet scan by the optimizer)."""
-    return spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(root, name))
+    return spread(df) if spread_small else df
