@@ -16,7 +16,7 @@ spilling, never dropped.  Pre-aggregate repeated keys (with a weight) first.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 

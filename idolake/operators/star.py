@@ -22,6 +22,18 @@ BOY, GIRL = "Boy Group", "Girl Group"
 FACT_COLUMNS = ("id_video", "nom_du_groupe", "vues", "likes", "ratio_engagement", "lien_video")
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by exact, case-sensitive name; names that are absent
+    are ignored and every other column passes through unchanged.  Renaming
+    is positional (``toDF``), so no name is resolved case-insensitively."""
+    return df.toDF(*[mapping.get(c, c) for c in df.columns])
+
+
+def tag_source(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Add a constant column naming the source of every row."""
+    return df.withColumn(column, F.lit(value))
+
+
 def engagement_ratio(likes, views):
     """likes / views when views > 0, else NULL (never NaN, not rounded)."""
     return F.when(views > 0, likes.cast("double") / views.cast("double"))
@@ -58,8 +70,7 @@ def idol_dimension(idols: DataFrame, order_col: str = "line_no",
     """Number silver idols in file order (``id_idol``) and rename the stage
     name to ``nom_idol``; nothing else changes."""
     numbered = dense_number(idols, [order_col], "id_idol", bounds_from=bounds_from)
-    return numbered.select("id_idol", *[F.col(q(c)).alias("nom_idol" if c == name_col else c)
-                                        for c in idols.columns])
+    return rename_columns(numbered, {name_col: "nom_idol"})
 
 
 def union_by_name(tables: list[DataFrame]) -> DataFrame:

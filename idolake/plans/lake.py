@@ -64,7 +64,7 @@ STATUS_SCHEMA = ("table_name string, status string, rows_in bigint, duplicates b
                  "rows_out bigint, error string")
 
 
-def _run_all(items, fn, parallelism: int):
+def run_concurrently(items, fn, parallelism: int):
     """Run independent Spark jobs from a few driver threads (Spark schedules
     concurrent jobs fairly); results keep the input order."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -111,7 +111,7 @@ def bronze_to_silver(spark: SparkSession, sources: dict[str, Callable[[], DataFr
             traceback.clear_frames(exc.__traceback__)
             return (name, "failed", None, None, None, message)
 
-    rows = _run_all(list(sources), one, parallelism)
+    rows = run_concurrently(list(sources), one, parallelism)
     return spark.createDataFrame(rows, STATUS_SCHEMA)
 
 
@@ -173,7 +173,7 @@ def publish_gold(spark: SparkSession, lake: Lake, parallelism: int = 4) -> DataF
         df = format_for_export(lake.read(spark, "gold", name), FORMATTED.get(name, {}))
         write_csv(df, lake.csv("gold", name), SEMICOLON)
 
-    _run_all(GOLD_TABLES, one, parallelism)
+    run_concurrently(GOLD_TABLES, one, parallelism)
     return read_csv_raw(spark, lake.csv("gold", "table_faits"), SEMICOLON)
 
 
@@ -208,7 +208,7 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
         stored = spark.read.format(lake.fmt).load(lake.converted(layer, table))
         return (layer, obj, table, len(stored.columns), stored.count(), "ok")
 
-    rows = _run_all(listed, one, parallelism)
+    rows = run_concurrently(listed, one, parallelism)
     return spark.createDataFrame(rows, CONVERT_SCHEMA)
 
 

@@ -3,13 +3,24 @@ reads the landing tables under ``root`` and returns a DataFrame."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.inference import infer_types, union_type
 from ..functions.links import link_problem
+from ..functions.nulls import map_null_tokens
 from ..functions.text import normalise_key
-from ..operators import star
-from ..operators.cleaning import LINE
+from ..operators import profiling, star
+from ..operators.cleaning import LINE, null_token_cells, surplus_copies
+from ..operators.cleaning import duplicate_count as count_duplicates
+from ..operators.graph import connected_components
+from ..session import work_dir
+from ..sources import inventory
+from ..sources.csv import COMMA, read_csv, write_csv
+from ..sources.tables import INVENTORY, LISTING_TABLES, RESPONSES, read_table
+from . import lake as lake_jobs
 from . import reports
 from .layers import (enriched_videos, group_dim, idol_dim, latest, parsed_responses,
                      silver, silver_video_ids, video_dim, video_facts)
@@ -198,16 +209,6 @@ def popularity_model(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- profiling
 
-from ..functions.inference import infer_types, union_type  # noqa: E402
-from ..functions.nulls import map_null_tokens  # noqa: E402
-from ..operators import profiling  # noqa: E402
-from ..operators.cleaning import (copy_groups, duplicate_count as _dup_count,  # noqa: E402
-                                  null_token_cells, surplus_copies)
-from ..operators.graph import connected_components  # noqa: E402
-from ..sources import inventory  # noqa: E402
-from ..sources.tables import INVENTORY, LISTING_TABLES, read_table  # noqa: E402
-from functools import reduce  # noqa: E402
-
 
 def _union(frames):
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -215,8 +216,7 @@ def _union(frames):
 
 def _typed_tables(spark, root):
     """Each listing typed by inference; the four inference jobs run at once."""
-    from .lake import _run_all
-    typed = _run_all(LISTING_TABLES, lambda t: profiling.typed(read_table(spark, root, t)), 4)
+    typed = lake_jobs.run_concurrently(LISTING_TABLES, lambda t: profiling.typed(read_table(spark, root, t)), 4)
     return [(t, df, types) for t, (df, types) in zip(LISTING_TABLES, typed)]
 
 
@@ -272,7 +272,7 @@ def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFra
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
-    return _union([_dup_count(map_null_tokens(read_table(spark, root, t)))
+    return _union([count_duplicates(map_null_tokens(read_table(spark, root, t)))
                    .select(F.lit(t).alias("table_name"), "duplicates") for t in LISTING_TABLES])
 
 
@@ -333,10 +333,6 @@ def group_family_components(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- lake jobs
 
-from . import lake as lake_jobs  # noqa: E402
-from ..session import work_dir  # noqa: E402
-from ..sources.csv import COMMA, SEMICOLON, read_csv, write_csv  # noqa: E402
-from ..sources.tables import RESPONSES  # noqa: E402
 
 ENRICHED_COLUMNS = ("line_no", "published", "artist", "song_name", "native_song_name",
                     "director", "video_url", "video_type", "release", "views", "likes",
@@ -391,14 +387,14 @@ def csv_write_comma(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, s.schema, COMMA)
 
 
-UPSERT_CUTOFF = "2026-12-15 00:00:00"
+UPSERT_CUTOFF = "2026-12-15T00:00:00Z"  # an instant in UTC, whatever the session zone
 
 
 def upsert_video_metrics(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
     """Enrich with the responses landed before ``cutoff``, store, then merge
     the responses landed from ``cutoff`` on into the stored table by id."""
     responses = read_table(spark, root, RESPONSES)
-    at = F.to_timestamp(F.lit(cutoff))
+    at = F.lit(cutoff).cast("timestamp")
     before = responses.where(F.col("landed_at") < at)
     after = responses.where(F.col("landed_at") >= at)
     base_path = work_dir(spark, "enriched") + "/v0"

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.inference import cast_to, infer_types
-from ..functions.nulls import NULL_TOKENS, map_null_tokens, q
+from ..functions.nulls import NULL_TOKENS, map_null_tokens
 
 
 @dataclass(frozen=True)

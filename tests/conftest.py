@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from idolake.session import build_session  # noqa: E402
-
 
 def data_root() -> Path:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
@@ -17,6 +15,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from idolake.session import build_session
+
     os.environ.setdefault("PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     session = build_session("local[4]", "idolake-tests", {
         "spark.sql.shuffle.partitions": "4",

@@ -121,3 +121,10 @@ def test_union_by_name_widens_conflicts(spark):
     u = union_by_name([a, b])
     assert u.dtypes == [("k", "string"), ("m", "bigint"), ("x", "double"), ("only_b", "string")]
     assert sorted(tuple(r) for r in u.collect()) == [("1", 2, 1.5, None), ("x", 3, None, "f")]
+
+
+def test_rename_is_case_sensitive_and_ignores_absent_names(spark):
+    from idolake.operators.star import rename_columns
+    df = spark.createDataFrame([(1, "a", "b")], "Name bigint, `Stage Name` string, name string")
+    out = rename_columns(df, {"Stage Name": "nom_idol", "name": "nom", "absent": "x"})
+    assert out.columns == ["Name", "nom_idol", "nom"]
