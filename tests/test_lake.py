@@ -72,3 +72,8 @@ def test_merge_metrics_is_idempotent_and_ignores_older_fetches(spark, small_root
     want = sorted(tuple(r) for r in full.select(*cols).collect())
     assert sorted(tuple(r) for r in once.select(*cols).collect()) == want
     assert sorted(tuple(r) for r in twice.select(*cols).collect()) == want
+
+
+def test_convert_layer_skips_missing_layers(spark):
+    lake = _lake()
+    assert L.convert_layer(spark, lake).count() == 0
