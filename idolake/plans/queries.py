@@ -265,10 +265,13 @@ def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct links per normalised artist, from a theta sketch."""
+    """Distinct links per normalised artist, from a theta sketch; an artist
+    whose rows carry no link has 0."""
     v = video_facts(spark, root).where(F.col("artist").isNotNull())
-    return profiling.approx_distinct(v, ["artist"], "lien_video").select(
-        "artist", F.col("estimate").alias("links"))
+    est = profiling.approx_distinct(v, ["artist"], "lien_video")
+    artists = v.select("artist").distinct()
+    return artists.join(est, "artist", "left").select(
+        "artist", F.coalesce(F.col("estimate"), F.lit(0.0)).alias("links"))
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:

@@ -193,3 +193,16 @@ def test_popularity_factors_agree_with_pandas(spark, small_root):
         r = got[("genre", genre)]
         assert r.videos == row["count"] and r.mean_log10_views == pytest.approx(row["mean"])
         assert r.effect == pytest.approx(row["mean"] - y.mean())
+
+
+def test_distinct_links_per_artist(spark, odd_root):
+    facts = Q.video_dimension(spark, odd_root).select("artist", "lien_video").toPandas()
+    facts = facts[facts.artist.notna()]
+    exact = facts.groupby("artist").lien_video.nunique()
+    got = {r.artist: r.links for r in Q.approx_distinct_videos_per_artist(spark, odd_root).collect()}
+    assert set(got) == set(exact.index)
+    for artist, n in exact.items():
+        if n < 100:
+            assert got[artist] == n
+        else:
+            assert abs(got[artist] - n) <= 0.05 * n
