@@ -259,18 +259,23 @@ def popularity_factors(videos: DataFrame, groups: DataFrame,
 # ---------------------------------------------------------------- videos
 
 def top_videos(videos: DataFrame, k: int = 10, order_col: str = "line_no") -> DataFrame:
-    """The k most viewed rows, ties by file order.  Only the winners get their
-    ``id_video``: the number of rows at or before their line, counted by a
-    join against the k-row winners table (broadcast, k is the feature)."""
-    top = videos.where(F.col("vues").isNotNull()).orderBy(F.desc("vues"), order_col).limit(k)
-    top = top.select(F.col(order_col).alias("__line"), "artist", "lien_video", "vues", "likes")
-    lines = videos.select(F.col(order_col).alias("__other"))
-    ids = (lines.join(F.broadcast(top.select("__line")), F.col("__other") <= F.col("__line"))
-           .groupBy("__line").agg(F.count(F.lit(1)).alias("id_video")))
-    ranked = top.join(ids, "__line")
-    rank = F.row_number().over(Window.orderBy(F.desc("vues"), "__line"))
-    return ranked.select(rank.cast("bigint").alias("rank"), F.col("id_video").cast("bigint"),
-                         "artist", "lien_video", "vues", "likes")
+    """The k most viewed rows, ties by file order.  Only the k winners get
+    their ``id_video``: the number of rows at or before their line, counted
+    by one aggregate of k conditional counts (partial per partition, nothing
+    emitted per row).  The k winners are collected first; k is the feature."""
+    top = (videos.where(F.col("vues").isNotNull()).orderBy(F.desc("vues"), order_col).limit(k)
+           .select(order_col, "artist", "lien_video", "vues", "likes").collect())
+    spark = videos.sparkSession
+    schema = ("rank bigint, id_video bigint, artist string, lien_video string, vues bigint, "
+              "likes bigint")
+    if not top:
+        return spark.createDataFrame([], schema)
+    line = F.col(order_col)
+    counts = videos.agg(*[F.count_if(line <= F.lit(r[order_col])).alias(f"c{i}")
+                          for i, r in enumerate(top)]).first()
+    rows = [(i + 1, counts[f"c{i}"], r["artist"], r["lien_video"], r["vues"], r["likes"])
+            for i, r in enumerate(top)]
+    return spark.createDataFrame(rows, schema)
 
 
 def views_distribution(videos: DataFrame) -> DataFrame:
