@@ -22,7 +22,7 @@ from ..sources.csv import COMMA, read_csv, write_csv
 from ..sources.tables import INVENTORY, LISTING_TABLES, RESPONSES, read_table
 from . import lake as lake_jobs
 from . import reports
-from .layers import (enriched_videos, group_dim, idol_dim, latest, parsed_responses,
+from .layers import (group_dim, idol_dim, latest, parsed_responses,
                      silver, silver_video_ids, video_dim, video_facts)
 
 
@@ -77,10 +77,6 @@ def fetch_missing_metrics(spark: SparkSession, root: str) -> DataFrame:
     return per.join(usable, "video_id", "left_anti")
 
 
-def _enriched_plan(spark: SparkSession, root: str) -> DataFrame:
-    return enriched_videos(spark, root)
-
-
 # ---------------------------------------------------------------- star schema
 
 def video_dimension(spark: SparkSession, root: str) -> DataFrame:
