@@ -316,7 +316,32 @@ def derive_table_names(spark: SparkSession, root: str) -> DataFrame:
 
 def group_family_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups linked by idols who belong to several groups."""
+    return _families(spark, root, group_dim(spark, root))
+
+
+def group_family_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views and complete matched video rows per group family, so groups
+    linked by shared idols can be compared as one act.  ``rows`` counts
+    complete (video, group) matches, so a video matching two groups of a
+    family counts once per group, as in the matches; ``groups`` counts group
+    rows.  Totals come from per-artist sums, joined to names, then summed
+    per family."""
     groups = group_dim(spark, root)
+    families = _families(spark, root, groups)
+    per_group = reports.group_totals(video_facts(spark, root), groups).groupBy(
+        "nom_du_groupe").agg(F.sum("n").alias("rows"), F.sum("views").alias("views"))
+    group_rows = groups.where(F.col("nom_du_groupe").isNotNull()).groupBy("nom_du_groupe").agg(
+        F.count(F.lit(1)).alias("group_rows"))
+    per_name = (families.join(group_rows, "nom_du_groupe")
+                .join(per_group, "nom_du_groupe", "left"))
+    return per_name.groupBy("family").agg(
+        F.max("family_size").alias("family_size"),
+        F.sum("group_rows").cast("bigint").alias("groups"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"))
+
+
+def _families(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
     nodes = groups.select(F.col("nom_du_groupe").alias("node")).where(F.col("node").isNotNull())
     idols = idol_dim(spark, root)
     other = F.explode(F.split(F.col("other_group"), ",", -1))

@@ -206,3 +206,20 @@ def test_distinct_links_per_artist(spark, odd_root):
             assert got[artist] == n
         else:
             assert abs(got[artist] - n) <= 0.05 * n
+
+
+def test_group_family_views_match_pandas(spark, odd_root):
+    matches = Q.video_group_matches(spark, odd_root).toPandas()
+    matches = matches.dropna(subset=["vues", "likes", "ratio_engagement"])
+    fam = Q.group_family_components(spark, odd_root).toPandas()
+    groups = Q.group_dimension(spark, odd_root).toPandas()
+    groups = groups[groups.nom_du_groupe.notna()].merge(fam, on="nom_du_groupe")
+    per = matches.merge(groups[["genre", "id_group", "family"]], on=["genre", "id_group"])
+    want_rows = per.groupby("family").size().to_dict()
+    want_views = per.groupby("family").vues.sum().to_dict()
+    want_groups = groups.groupby("family").size().to_dict()
+    got = {r.family: r for r in Q.group_family_views(spark, odd_root).collect()}
+    assert set(got) == set(want_groups)
+    for f, r in got.items():
+        assert r.groups == want_groups[f]
+        assert r.rows == want_rows.get(f, 0) and r.views == want_views.get(f, 0)
