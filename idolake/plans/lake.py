@@ -8,7 +8,7 @@ before the first dot.  Every write overwrites, so a rerun -- or a run
 restarted after a stop -- ends with identical outputs; no job writes over a
 path it reads.
 
-Only status rows (one per table or object) ever reach the driver.
+Only status rows (one per table or object) ever reach Spark's driver.
 """
 
 from __future__ import annotations
