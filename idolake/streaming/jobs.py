@@ -4,9 +4,10 @@ Each job reads a folder (or glob) of Parquet files as a stream, keeps its
 state in Spark's state store, spread over the shuffle partitions (sessions
 from ``idolake.session.build_session`` select the RocksDB provider, which
 keeps large state on local disk), and its progress in a checkpoint, so a
-stop and restart neither loses nor double-counts a row.  No watermark drops late rows: these jobs must count every row however late
-it lands, so state is kept per key
-(video id, content, or hour) and grows with distinct keys, not with rows.
+stop and restart neither loses nor double-counts a row.  No watermark
+drops late rows: these jobs must count every row however late it lands,
+so state is kept per key (video id, content, or hour) and grows with
+distinct keys, not with rows.
 
 The ``(spark, root)`` functions at the end run a job once over a landing
 table (``trigger(availableNow=True)``) and return the stored result.
