@@ -128,3 +128,21 @@ def test_rename_is_case_sensitive_and_ignores_absent_names(spark):
     df = spark.createDataFrame([(1, "a", "b")], "Name bigint, `Stage Name` string, name string")
     out = rename_columns(df, {"Stage Name": "nom_idol", "name": "nom", "absent": "x"})
     assert out.columns == ["Name", "nom_idol", "nom"]
+
+
+def test_text_profile_breaks_ties_by_smallest_value(spark):
+    from idolake.operators.profiling import describe_text
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), (None,)], "v string")
+    r = describe_text([("t", df, [("v", "string")])]).first()
+    assert (r["count"], r.unique, r.top, r.freq) == (4, 2, "a", 2)
+    empty = spark.createDataFrame([(None,)], "v string")
+    r = describe_text([("t", empty, [("v", "string")])]).first()
+    assert (r["count"], r.unique, r.top, r.freq) == (0, 0, None, None)
+
+
+def test_numeric_profile_quartiles(spark):
+    from idolake.operators.profiling import describe_numeric
+    df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
+    r = describe_numeric([("t", df, [("v", "double")])]).first()
+    assert (r.q25, r.q50, r.q75) == (1.75, 2.5, 4.75)
+    assert round(r.std, 6) == 4.082483

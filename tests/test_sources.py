@@ -47,3 +47,13 @@ def test_listing_rules_are_case_sensitive(spark):
     assert not names["Bronze/a.csv"].collides
     assert names["silver/d.csv/part-1.csv"].delta_name == "d_delta/part-1_delta"
     assert names["silver/d.csv/part-1.csv"].short_name == "d"
+
+
+def test_table_keeps_awkward_column_names(spark):
+    base = tempfile.mkdtemp(prefix="idolake-names-")
+    df = spark.createDataFrame([(1, "x", "y")], "`Stage Name` bigint, `Orig. Memb.` string, "
+                                                "`a;b,(c)` string")
+    write_table(df, base + "/t")
+    back = spark.read.parquet(base + "/t")
+    assert back.columns == ["Stage Name", "Orig. Memb.", "a;b,(c)"]
+    assert [tuple(r) for r in back.collect()] == [(1, "x", "y")]
