@@ -45,10 +45,12 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
         f"try_variant_get(__node_{name}, '$', 'string') AS __text_{name}")])
     staged = staged.selectExpr("*", *[
         f"CASE WHEN NOT map_contains_key(__st, '{key}') THEN CAST(0 AS BIGINT) "
-        f"WHEN __kind_{name} = 'BIGINT' OR (__kind_{name} = 'STRING' AND __text_{name} RLIKE {digits}) "
+        f"WHEN __kind_{name} = 'BIGINT' "
+        f"OR (__kind_{name} = 'STRING' AND __text_{name} RLIKE {digits}) "
         f"THEN try_cast(__text_{name} AS BIGINT) END AS __{name}" for name, key in COUNTERS])
     staged = staged.selectExpr("*", f"""CASE
-        WHEN {code} IS NULL OR {code} != 200 THEN concat('http_', coalesce(CAST({code} AS STRING), 'null'))
+        WHEN {code} IS NULL OR {code} != 200
+          THEN concat('http_', coalesce(CAST({code} AS STRING), 'null'))
         WHEN __doc IS NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
         WHEN __st IS NULL THEN CASE
             WHEN try_variant_get(__doc, '$.items', 'array<variant>') IS NULL

@@ -33,9 +33,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             F.col("dst").alias("node"), "label")
         step = labels.unionByName(via_edge).groupBy("node").agg(F.min("label").alias("label"))
         hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
+        via_label = F.coalesce(F.col("b.label"), F.col("a.label"))
         jumped = hop.select(F.col("a.node").alias("node"),
-                            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label")))
-                            .alias("label")).checkpoint()
+                            F.least(F.col("a.label"), via_label).alias("label")).checkpoint()
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped

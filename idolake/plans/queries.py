@@ -212,7 +212,8 @@ def _union(frames):
 
 def _typed_tables(spark, root):
     """Each listing typed by inference; the four inference jobs run at once."""
-    typed = lake_jobs.run_concurrently(LISTING_TABLES, lambda t: profiling.typed(read_table(spark, root, t)), 4)
+    typed = lake_jobs.run_concurrently(
+        LISTING_TABLES, lambda t: profiling.typed(read_table(spark, root, t)), 4)
     return [(t, df, types) for t, (df, types) in zip(LISTING_TABLES, typed)]
 
 

@@ -39,26 +39,31 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
+    """Start a query.  With ``available_now`` it processes what has arrived
+    and returns when done; otherwise it keeps running and the caller holds
+    the returned ``StreamingQuery``."""
     writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    running = writer.start()
+    if not available_now:
+        return writer.start()
+    running = writer.trigger(availableNow=True).start()
     running.awaitTermination()
     return running
 
 
 # ---------------------------------------------------------------- responses
 
-def dedup_responses(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def dedup_responses(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Append each distinct response row once.  The state key is the row
     with the body replaced by its SHA-256, keeping state small."""
     keyed = stream.withColumn("__body", F.sha2(F.col("body"), 256))
     out = keyed.dropDuplicates(["video_id", "fetched_at", "landed_at", "http_status",
                                 "error", "__body"]).select(*RESPONSE_COLUMNS)
-    _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
-         checkpoint)
+    return _run(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
+         checkpoint, available_now)
 
 
-def latest_metrics_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
+def latest_metrics_stream(stream: DataFrame, log: str, checkpoint: str,
+                          available_now: bool = True):
     """Keep the latest usable metrics per video id: a streaming aggregation
     (update mode) whose changed ids are appended to a changelog."""
     parsed = with_statistics(stream, out="__s")
@@ -67,8 +72,8 @@ def latest_metrics_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
         F.col("__s.likes").alias("likes"), F.col("__s.comments").alias("comments"))))
     agg = parsed.groupBy("video_id").agg(best.alias("best"),
                                          F.count(F.lit(1)).alias("responses"))
-    _run(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: changelog.append_batch(df, i, log)), checkpoint)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(
+        lambda df, i: changelog.append_batch(df, i, log)), checkpoint, available_now)
 
 
 def current_latest_metrics(spark: SparkSession, log: str) -> DataFrame:
@@ -77,7 +82,7 @@ def current_latest_metrics(spark: SparkSession, log: str) -> DataFrame:
         "video_id", "best.fetched_at", "best.views", "best.likes", "best.comments", "responses")
 
 
-def hourly_outcomes(stream: DataFrame, sink: str, checkpoint: str) -> None:
+def hourly_outcomes(stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
     """Hourly counts by outcome.  The result has one row per hour of the
     fetch span (bounded by time, not by rows), so complete mode rewrites it
     each batch; late rows update their hour."""
@@ -89,13 +94,13 @@ def hourly_outcomes(stream: DataFrame, sink: str, checkpoint: str) -> None:
         F.count_if(F.col("http_status") == 429).alias("rate_limited"))
     out = agg.select(F.col("w.start").alias("window_start"), "responses", "usable", "failed",
                      "rate_limited")
-    _run(out.writeStream.outputMode("complete").foreachBatch(
-        lambda df, i: df.write.mode("overwrite").parquet(sink)), checkpoint)
+    return _run(out.writeStream.outputMode("complete").foreachBatch(
+        lambda df, i: df.write.mode("overwrite").parquet(sink)), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------- listings
 
-def silver_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
+def silver_stream(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Keep, per distinct content, the smallest line number seen so far.
 
     A copy arriving after a later-numbered copy moves the kept line, so the
@@ -103,8 +108,8 @@ def silver_stream(stream: DataFrame, log: str, checkpoint: str) -> None:
     cleaned = map_null_tokens(stream)
     cols = content_columns(cleaned)
     agg = cleaned.groupBy(*[F.col(q(c)) for c in cols]).agg(F.min(LINE).alias(LINE))
-    _run(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: changelog.append_batch(df, i, log)), checkpoint)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(
+        lambda df, i: changelog.append_batch(df, i, log)), checkpoint, available_now)
 
 
 def current_silver(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:

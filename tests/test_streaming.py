@@ -72,3 +72,16 @@ def test_hourly_outcomes_count_every_row(spark, small_root):
     total = out.agg(F.sum("responses"), F.sum("usable") + F.sum("failed")).first()
     n = read_table(spark, small_root, "video_responses").count()
     assert total[0] == n and total[1] == n
+
+
+def test_continuous_mode_returns_running_query(spark, small_root):
+    base, schema = _arrivals(spark, small_root, "video_responses", pieces=2)
+    s = S.read_stream(spark, base + "/src/*", schema, files_per_trigger=1)
+    running = S.latest_metrics_stream(s, base + "/log", base + "/ckpt", available_now=False)
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    got = [tuple(r) for r in S.current_latest_metrics(spark, base + "/log").collect()]
+    want = [tuple(r) for r in _latest_batch(spark, small_root).collect()]
+    assert diff(want, got) == ([], [])
