@@ -3,13 +3,13 @@
 from .dates import release_date, year_of
 from .formatting import decimal_comma, integer_text
 from .inference import infer_types, union_type
-from .links import link_problem, video_id
+from .links import clean_video_id, link_problem, video_id
 from .nulls import NULL_TOKENS, map_null_tokens, null_if_token, q
 from .stats import with_statistics
 from .text import normalise_key, strip_space
 
 __all__ = [
-    "NULL_TOKENS", "decimal_comma", "infer_types", "integer_text", "link_problem",
+    "NULL_TOKENS", "clean_video_id", "decimal_comma", "infer_types", "integer_text", "link_problem",
     "map_null_tokens", "normalise_key", "null_if_token", "q", "release_date",
     "with_statistics", "strip_space", "union_type", "video_id", "year_of",
 ]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .text import strip_space
+
 # Host markers of the video platform: long links look like
 # https://vidstream.example/watch?v=ID, short links https://vids.example/ID.
 LONG_MARKER = "vidstream.example"
@@ -25,6 +27,24 @@ def video_id(url: Column, long_marker: str = LONG_MARKER,
     return F.when(raw != "", raw)
 
 
+def clean_video_id(url: Column, long_marker: str = LONG_MARKER,
+                   short_marker: str = SHORT_MARKER) -> Column:
+    """A stricter id for links that carry extra parameters: the ``v`` query
+    parameter of a long link, or the last path segment of a short link,
+    parsed as a URL after trimming outer white space.  'watch?v=abc&t=5'
+    gives 'abc' and '/x?si=1' gives 'x'; a link that does not parse, or has
+    no such part, gives NULL.  Use it to raise match rates; the default
+    :func:`video_id` keeps the raw rule."""
+    u = strip_space(url)
+    host = F.try_parse_url(u, F.lit("HOST"))
+    path = F.try_parse_url(u, F.lit("PATH"))
+    v = F.try_parse_url(u, F.lit("QUERY"), F.lit("v"))
+    last = F.regexp_extract(path, r"([^/]+)/?$", 1)
+    raw = (F.when(host.contains(long_marker), v)
+           .when(host.contains(short_marker), last))
+    return F.when(raw != "", raw)
+
+
 def link_problem(url: Column, long_marker: str = LONG_MARKER,
                  short_marker: str = SHORT_MARKER) -> Column:
     """Why a link gives no usable id, or NULL when it gives one.

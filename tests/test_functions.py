@@ -163,3 +163,12 @@ def test_type_inference(spark):
     assert union_type("bigint", "double") == "double"
     assert union_type("bigint", "string") == "string"
     assert union_type(None, "boolean") == "boolean"
+
+
+def test_clean_video_id(spark):
+    from idolake.functions import clean_video_id
+    urls = ["https://vidstream.example/watch?v=abc&t=5", "https://vids.example/x?si=1",
+            "https://vids.example/x/", " https://m.vidstream.example/watch?v=q\t",
+            "https://vidstream.example/embed/z", "https://clips.example/a", None, "not a url"]
+    got = [r[0] for r in one_col(spark, urls).select(clean_video_id(F.col("x"))).collect()]
+    assert got == ["abc", "x", "x", "q", None, None, None, None]
