@@ -80,126 +80,159 @@ def fetch_missing_metrics(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- star schema
 
 def video_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Gold video dimension: silver videos numbered by line, with metrics, normalised artist and
+    engagement ratio."""
     return video_dim(spark, root)
 
 
 def group_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Gold group dimension: boy and girl groups tagged, numbered per source, stacked, names
+    normalised."""
     return group_dim(spark, root)
 
 
 def idol_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Gold idol dimension: silver idols numbered by line, stage name renamed."""
     return idol_dim(spark, root)
 
 
 def video_group_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every (video, group) pair whose normalised names match, before incomplete rows are
+    dropped."""
     m = star.match_videos_to_groups(video_dim(spark, root), group_dim(spark, root))
     return m.select("id_video", "genre", "id_group", "nom_du_groupe", "vues", "likes",
                     "ratio_engagement")
 
 
 def star_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table: complete (video, group) matches with the six fact columns."""
     return star.facts(video_dim(spark, root), group_dim(spark, root))
 
 
 # ---------------------------------------------------------------- reports
 
 def videos_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Music videos published each year, with or without metrics."""
     return reports.videos_per_year(video_facts(spark, root))
 
 
 def yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Views per publication year with the mean per-video and the pooled engagement ratio."""
     return reports.yearly_engagement(video_facts(spark, root))
 
 
 def genre_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Boy groups against girl groups: matched video rows, views and likes."""
     return reports.genre_performance(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The ten groups with the most views over their matched videos."""
     return reports.top_groups(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_groups_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """The three groups with the most views in each publication year."""
     return reports.top_groups_per_year(video_facts(spark, root), group_dim(spark, root))
 
 
 def genre_yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    """Views, likes and mean engagement ratio per genre and publication year."""
     return reports.genre_yearly_engagement(video_facts(spark, root), group_dim(spark, root))
 
 
 def top_videos(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most viewed video rows with artist and link."""
     return reports.top_videos(video_facts(spark, root))
 
 
 def idols_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Idols per country as stored, with each country's share."""
     return reports.idols_by_country(idol_dim(spark, root))
 
 
 def idols_by_country_and_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Idols per country and gender as stored."""
     return reports.idols_by_country_and_gender(idol_dim(spark, root))
 
 
 def group_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each debut-year cohort of groups that is still active."""
     return reports.group_survival(group_dim(spark, root))
 
 
 def survival_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort survival split into boy and girl groups."""
     return reports.group_survival(group_dim(spark, root), by_genre=True)
 
 
 def unmatched_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Video artists that match no group name, with their rows and views."""
     return reports.unmatched_artists(video_facts(spark, root), group_dim(spark, root))
 
 
 def groups_without_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Groups whose normalised name matches no listed video."""
     return reports.groups_without_videos(group_dim(spark, root), video_facts(spark, root))
 
 
 def idols_per_group(spark: SparkSession, root: str) -> DataFrame:
+    """Listed idols per group, matching idol group names after normalisation."""
     return reports.idols_per_group(group_dim(spark, root), idol_dim(spark, root))
 
 
 def company_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Groups, matched video rows and views per management company."""
     return reports.company_performance(video_facts(spark, root), group_dim(spark, root))
 
 
 def duplicate_video_links(spark: SparkSession, root: str) -> DataFrame:
+    """Video ids listed on several silver rows, with the number of distinct artists."""
     return reports.duplicate_video_links(silver_video_ids(spark, root))
 
 
 def group_view_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's share of its genre's views."""
     return reports.group_view_share(video_facts(spark, root), group_dim(spark, root))
 
 
 def group_rank_in_debut_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Each group's rank by views among groups of its debut year."""
     return reports.group_rank_in_debut_cohort(video_facts(spark, root), group_dim(spark, root))
 
 
 def cumulative_views_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Running total of views by publication year per genre."""
     return reports.cumulative_views_by_year(video_facts(spark, root), group_dim(spark, root))
 
 
 def group_activity_span(spark: SparkSession, root: str) -> DataFrame:
+    """First and last publication year of each group's videos."""
     return reports.group_activity_span(video_facts(spark, root), group_dim(spark, root))
 
 
 def video_release_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Longest pause between consecutive release dates of each group."""
     return reports.video_release_gaps(video_facts(spark, root), group_dim(spark, root))
 
 
 def views_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Video rows and views by order of magnitude of the view count."""
     return reports.views_distribution(video_facts(spark, root))
 
 
 def approx_view_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of views per genre."""
     return reports.approx_view_quantiles_by_genre(video_facts(spark, root), group_dim(spark, root))
 
 
 def view_trend_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares trend of log10 views against publication year per genre."""
     return reports.view_trend_regression(video_facts(spark, root), group_dim(spark, root))
 
 
 def popularity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Factors of popularity: per-level mean log10 views, effects and explained variance."""
     return reports.popularity_factors(video_facts(spark, root), group_dim(spark, root))
 
 
@@ -241,23 +274,28 @@ def union_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Position, inferred type and non-null count of every listing column."""
     return _union([profiling.profile_schema(df, t, types)
                    for t, df, types in _typed_tables(spark, root)])
 
 
 def profile_describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, standard deviation, extremes and exact quartiles of numeric columns."""
     return profiling.describe_numeric(_typed_tables(spark, root))
 
 
 def profile_describe_text(spark: SparkSession, root: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its frequency of text columns."""
     return profiling.describe_text(_typed_tables(spark, root))
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of numeric columns from mergeable summaries."""
     return profiling.approx_quartiles(_typed_tables(spark, root))
 
 
 def approx_distinct_values(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct values of every column from theta sketches."""
     return profiling.approx_distinct_values(_typed_tables(spark, root))
 
 
@@ -272,6 +310,7 @@ def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFra
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each listing that repeat a row with a smaller line number."""
     return _union([count_duplicates(map_null_tokens(read_table(spark, root, t)))
                    .select(F.lit(t).alias("table_name"), "duplicates") for t in LISTING_TABLES])
 
@@ -288,6 +327,7 @@ def duplicate_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Row and column counts of each listing after cleaning."""
     frames = []
     for t in LISTING_TABLES:
         s = silver(spark, root, t)
@@ -306,10 +346,12 @@ def preview_rows(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- storage listing
 
 def csv_discover(spark: SparkSession, root: str) -> DataFrame:
+    """CSV objects of each storage layer that the layer converter picks up."""
     return inventory.discover_csv(read_table(spark, root, INVENTORY))
 
 
 def derive_table_names(spark: SparkSession, root: str) -> DataFrame:
+    """Table names of listed CSV objects by both naming rules, with collisions flagged."""
     return inventory.derive_table_names(csv_discover(spark, root))
 
 
