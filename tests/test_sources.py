@@ -57,3 +57,12 @@ def test_table_keeps_awkward_column_names(spark):
     back = spark.read.parquet(base + "/t")
     assert back.columns == ["Stage Name", "Orig. Memb.", "a;b,(c)"]
     assert [tuple(r) for r in back.collect()] == [(1, "x", "y")]
+
+
+def test_command_line_lists_and_runs(capsys, spark, small_root):
+    from idolake.__main__ import main, named_queries
+    found = named_queries()
+    assert "genre_performance" in found and "stream_latest_metrics" in found
+    assert main(["list"]) == 0
+    assert "genre_performance" in capsys.readouterr().out
+    assert main(["run", "no_such_query", small_root]) == 2
