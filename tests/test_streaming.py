@@ -85,3 +85,17 @@ def test_continuous_mode_returns_running_query(spark, small_root):
     got = [tuple(r) for r in S.current_latest_metrics(spark, base + "/log").collect()]
     want = [tuple(r) for r in _latest_batch(spark, small_root).collect()]
     assert diff(want, got) == ([], [])
+
+
+def test_silver_stream_restart_keeps_first_copies(spark, odd_root):
+    base, schema = _arrivals(spark, odd_root, "music_videos", pieces=4)
+    ckpt, log = base + "/ckpt", base + "/log"
+    S.silver_stream(S.read_stream(spark, base + "/src/0[1-2]", schema, files_per_trigger=1),
+                    log, ckpt)
+    rest = S.read_stream(spark, base + "/src/0[1-4]", schema, files_per_trigger=1)
+    S.silver_stream(rest, log, ckpt)
+    S.silver_stream(rest, log, ckpt)
+    got = [tuple(r) for r in S.current_silver(spark, log, schema.fieldNames()).collect()]
+    from idolake.plans.layers import silver
+    want = [tuple(r) for r in silver(spark, odd_root, "music_videos").collect()]
+    assert diff(want, got) == ([], [])
