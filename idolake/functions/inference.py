@@ -26,18 +26,22 @@ BOOLEAN_TEXTS = ("True", "False", "true", "false", "TRUE", "FALSE")
 
 
 def is_integer_text(c: Column) -> Column:
+    """An optional sign and digits that fit 64 bits."""
     return c.rlike(_INT) & c.try_cast("bigint").isNotNull()
 
 
 def is_decimal_text(c: Column) -> Column:
+    """A decimal number with an optional exponent."""
     return c.rlike(_DEC)
 
 
 def is_boolean_text(c: Column) -> Column:
+    """One of the accepted boolean spellings."""
     return c.isin(list(BOOLEAN_TEXTS))
 
 
 def spark_type_name(dt: T.DataType) -> str:
+    """The type name used in profiles: bigint, double, boolean or string."""
     if isinstance(dt, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         return "bigint"
     if isinstance(dt, (T.DoubleType, T.FloatType)):

@@ -20,6 +20,7 @@ LINE = "line_no"
 
 
 def content_columns(df: DataFrame, key: str = LINE) -> list[str]:
+    """Every column except the line number: the columns copies are compared on."""
     return [c for c in df.columns if c != key]
 
 

@@ -55,11 +55,14 @@ def group_totals(videos: DataFrame, groups: DataFrame, by_year: bool = False) ->
 # ---------------------------------------------------------------- by year
 
 def videos_per_year(videos: DataFrame) -> DataFrame:
+    """Video rows per publication year (NULL year its own row), with or without metrics."""
     return (videos.groupBy(year_of(F.col("published")).alias("year"))
             .agg(F.count(F.lit(1)).alias("videos")))
 
 
 def yearly_engagement(videos: DataFrame) -> DataFrame:
+    """Per publication year: rows, total views, mean per-video ratio and pooled
+    ratio (likes over views of rows with views > 0 and likes present)."""
     pooled_rows = (F.col("vues") > 0) & F.col("likes").isNotNull()
     return (videos.groupBy(year_of(F.col("published")).alias("year")).agg(
         F.count(F.lit(1)).alias("videos"),
@@ -75,6 +78,7 @@ def yearly_engagement(videos: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- by genre and group
 
 def genre_performance(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per genre: complete matched rows, views and likes (from per-artist totals)."""
     t = group_totals(videos, groups)
     return t.groupBy("genre").agg(F.sum("n").cast("bigint").alias("rows"),
                                   F.sum("views").cast("bigint").alias("views"),
@@ -98,6 +102,7 @@ def top_groups(videos: DataFrame, groups: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_groups_per_year(videos: DataFrame, groups: DataFrame, k: int = 3) -> DataFrame:
+    """The k groups with the most views in each year; ties by genre, id_group."""
     per = group_totals(videos, groups, by_year=True).where(F.col("year").isNotNull())
     w = Window.partitionBy("year").orderBy(F.desc("views"), "genre", "id_group")
     ranked = per.withColumn("rank", F.row_number().over(w))
@@ -107,6 +112,7 @@ def top_groups_per_year(videos: DataFrame, groups: DataFrame, k: int = 3) -> Dat
 
 
 def genre_yearly_engagement(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per genre and year: rows, views, likes and mean engagement ratio."""
     t = group_totals(videos, groups, by_year=True)
     return t.groupBy("genre", "year").agg(
         F.sum("n").cast("bigint").alias("rows"), F.sum("views").cast("bigint").alias("views"),
@@ -115,6 +121,7 @@ def genre_yearly_engagement(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def cumulative_views_by_year(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Views per genre and year with the running total over years."""
     t = group_totals(videos, groups, by_year=True).where(F.col("year").isNotNull())
     per = t.groupBy("genre", "year").agg(F.sum("views").cast("bigint").alias("views"))
     w = Window.partitionBy("genre").orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
@@ -123,6 +130,8 @@ def cumulative_views_by_year(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def group_view_share(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's views and share of its genre's views (two genre totals are
+    broadcast)."""
     per = _per_group_views(videos, groups)
     totals = per.groupBy("genre").agg(F.sum("views").alias("__genre_views"))
     return (per.join(F.broadcast(totals), "genre")
@@ -132,6 +141,8 @@ def group_view_share(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def group_rank_in_debut_cohort(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rank of each group's views among groups of its debut year (ties share
+    a rank; NULL years form one cohort)."""
     per = _per_group_views(videos, groups)
     debut = groups.select("genre", "id_group", year_of(F.col("debut")).alias("debut_year"))
     joined = per.join(debut, GROUP_KEY)
@@ -141,6 +152,7 @@ def group_rank_in_debut_cohort(videos: DataFrame, groups: DataFrame) -> DataFram
 
 
 def company_performance(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per company as stored: group rows, complete matched rows and views."""
     per = _per_group_views(videos, groups).select(*GROUP_KEY, "rows", "views")
     g = groups.select(*GROUP_KEY, "company").join(per, GROUP_KEY, "left")
     return g.groupBy("company").agg(
@@ -150,6 +162,7 @@ def company_performance(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def group_activity_span(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per matched group: video rows and first, last and span of publication years."""
     per_artist = videos.groupBy("artist").agg(
         F.count(F.lit(1)).alias("videos"),
         F.min(year_of(F.col("published"))).alias("first_year"),
@@ -279,6 +292,7 @@ def top_videos(videos: DataFrame, k: int = 10, order_col: str = "line_no") -> Da
 
 
 def views_distribution(videos: DataFrame) -> DataFrame:
+    """Rows and views per order of magnitude of the view count (-1 for zero)."""
     v = videos.where(F.col("vues").isNotNull())
     bucket = F.when(F.col("vues") == 0, F.lit(-1)).otherwise(
         F.length(F.abs(F.col("vues")).cast("string")) - 1).cast("bigint")
@@ -287,6 +301,7 @@ def views_distribution(videos: DataFrame) -> DataFrame:
 
 
 def unmatched_artists(videos: DataFrame, groups: DataFrame) -> DataFrame:
+    """Artists equal to no group name, with their rows and views."""
     per = videos.where(F.col("artist").isNotNull()).groupBy("artist").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("vues").cast("bigint").alias("views"))
     names = groups.select(F.col("nom_du_groupe").alias("artist")).where(
@@ -295,6 +310,7 @@ def unmatched_artists(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def groups_without_videos(groups: DataFrame, videos: DataFrame) -> DataFrame:
+    """Named groups whose name is no video's artist."""
     artists = videos.select(F.col("artist").alias("nom_du_groupe")).where(
         F.col("nom_du_groupe").isNotNull()).distinct()
     return (groups.where(F.col("nom_du_groupe").isNotNull())
@@ -319,6 +335,7 @@ def _active(col: Column) -> Column:
 
 
 def group_survival(groups: DataFrame, by_genre: bool = False) -> DataFrame:
+    """Per debut year (and genre): groups, active groups and their share."""
     keys = (["genre"] if by_genre else []) + [year_of(F.col("debut")).alias("debut_year")]
     return groups.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("groups"),
@@ -327,16 +344,19 @@ def group_survival(groups: DataFrame, by_genre: bool = False) -> DataFrame:
 
 
 def idols_by_country(idols: DataFrame) -> DataFrame:
+    """Idols per country as stored and each country's share of all idols."""
     per = idols.groupBy("country").agg(F.count(F.lit(1)).alias("idols"))
     total = F.sum("idols").over(Window.partitionBy())
     return per.select("country", "idols", (F.col("idols") / total).alias("share"))
 
 
 def idols_by_country_and_gender(idols: DataFrame) -> DataFrame:
+    """Idols per (country, gender) as stored."""
     return idols.groupBy("country", "gender").agg(F.count(F.lit(1)).alias("idols"))
 
 
 def idols_per_group(groups: DataFrame, idols: DataFrame) -> DataFrame:
+    """Per group row: idols whose normalised group name equals the group's name."""
     per = (idols.select(normalise_key(F.col("group_name")).alias("__k"))
            .where(F.col("__k").isNotNull()).groupBy("__k").agg(F.count(F.lit(1)).alias("__n")))
     j = groups.join(per, groups["nom_du_groupe"] == per["__k"], "left")
