@@ -1,44 +1,65 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts with its own
-label; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label (which halves chains quickly).  The
-loop runs on the driver but only counts changed nodes; all data stays in
-Spark.  Each round's labels are checkpointed to the shared checkpoint folder
-so the lineage stays short and a lost executor re-reads a stored round.
+Alternating large-star and small-star steps: each step points a node's
+neighbours at the smallest node among them, so paths and hubs alike collapse
+into stars within a number of rounds that grows with the logarithm of the
+graph's size.  The loop ends only when a round changes nothing.  Spark's
+driver sees one count and one checksum per round; each round's links are
+written to the shared checkpoint folder, so the lineage stays short and a lost
+executor re-reads a stored round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import stored
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _large_star(links: DataFrame) -> DataFrame:
+    """Point every larger neighbour of a node at the node's smallest neighbour."""
+    both = links.unionByName(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    least = both.groupBy("hi").agg(F.min("lo").alias("least"))
+    return (both.where(F.col("lo") > F.col("hi")).join(least, "hi")
+            .select(F.col("lo").alias("hi"), F.least("least", "hi").alias("lo")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Point a node and its smaller neighbours at the smallest of them."""
+    least = links.groupBy("hi").agg(F.min("lo").alias("least"))
+    moved = links.join(least, "hi").where(F.col("lo") != F.col("least"))
+    return (least.select("hi", F.col("least").alias("lo"))
+            .unionByName(moved.select(F.col("lo").alias("hi"), F.col("least").alias("lo")))
+            .distinct())
+
+
+def component_links(edges: DataFrame) -> DataFrame:
+    """``edges(src, dst)`` -> ``(node, component)`` for every node that an edge
+    joins to a smaller one; the smallest node of a component has no row."""
+    spark = edges.sparkSession
+    e = edges.where(F.col("src") != F.col("dst"))
+    links = stored(e.select(F.greatest("src", "dst").alias("hi"),
+                            F.least("src", "dst").alias("lo")).distinct(), "links")
+    before = None
+    while True:
+        seen = Observation()
+        step = _small_star(_large_star(links)).observe(
+            seen, F.count(F.lit(1)).alias("n"),
+            F.sum(F.xxhash64("hi", "lo").cast("decimal(20,0)")).alias("sum"))
+        links = stored(step, "links")
+        now = (seen.get["n"], seen.get["sum"])
+        if now == before or not now[0]:
+            return links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+        before = now
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(node)`` and ``edges(src, dst)`` -> ``(node, component)`` where
     component is the smallest node reachable from it (string order is code
     point order).  Edges whose ends are not nodes are ignored."""
-    checkpoint_root(nodes.sparkSession)
     n = nodes.select("node").distinct()
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = (both.join(n.withColumnRenamed("node", "src"), "src", "left_semi")
-            .join(n.withColumnRenamed("node", "dst"), "dst", "left_semi").distinct())
-    both = both.checkpoint()
-    labels = n.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_edge = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        step = labels.unionByName(via_edge).groupBy("node").agg(F.min("label").alias("label"))
-        hop = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-        via_label = F.coalesce(F.col("b.label"), F.col("a.label"))
-        jumped = hop.select(F.col("a.node").alias("node"),
-                            F.least(F.col("a.label"), via_label).alias("label")).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+    e = (edges.join(n.withColumnRenamed("node", "src"), "src", "left_semi")
+         .join(n.withColumnRenamed("node", "dst"), "dst", "left_semi"))
+    return (n.join(component_links(e), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
