@@ -11,14 +11,16 @@ fetches them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import gcd
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import stored
-from .words import WORD
+from .words import WORD, carried, renamed, slices, words
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
@@ -158,3 +160,45 @@ def mix(documents: DataFrame, key: str = "doc_id", text: str = "text", source: s
               .select("key", "id", "shard", "slot", "block", (begin - F.col("at")).alias("start"),
                       (end - begin).alias("length")).where("length > 0"))
     return (pieces.withColumnRenamed("key", key), sizes.withColumnRenamed("key", key), targets)
+
+
+def _taken_ranges(spans: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Word ranges that together hold every word as often as ``spans``
+    (``start``, ``length``) take it, as long as possible."""
+    edge = np.zeros(size + 1, np.int64)
+    np.add.at(edge, spans[:, 0], 1)
+    np.add.at(edge, spans[:, 0] + spans[:, 1], -1)
+    times, out = np.cumsum(edge)[:size], []
+    for n in range(1, int(times.max(initial=0)) + 1):
+        turn = np.flatnonzero(np.diff(np.concatenate([[0], times >= n, [0]])))
+        out += zip(turn[::2].tolist(), turn[1::2].tolist())
+    return out
+
+
+def mixed_documents(documents: DataFrame, pieces: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The mix as documents: a row for each stretch of text that ``pieces`` of
+    :func:`mix` take, with all columns of its document.  A document taken
+    whole, once or several times, comes as its whole text each time."""
+    rest = [c for c in documents.columns if c not in (key, text)]
+    more, schema = carried(documents, rest)
+    taken = pieces.groupBy(F.col(key).alias("key")).agg(
+        F.flatten(F.collect_list(F.array("start", F.col("length").cast("long")))).alias("spans"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found, spans = words(batch.column("text")), batch.column("spans")
+            row, out = [], []
+            for i, (a, b) in enumerate(zip(found.first, found.first[1:])):
+                for x, y in _taken_ranges(spans[i].values.to_numpy().reshape(-1, 2), int(b - a)):
+                    row.append(i)
+                    out.append(batch.column("text")[i].as_py() if y - x == b - a else
+                               found.data[found.start[a + x]:found.end[a + y - 1]].tobytes().decode())
+            part = batch.take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(out, pa.string()), *part.columns[3:]],
+                                             ["key", "text", *part.schema.names[3:]])
+
+    return (documents.select(documents[key].alias("key"), documents[text].alias("text"), *more)
+            .join(taken, "key").select("key", "text", "spans", *(f"_{i}" for i in range(len(rest))))
+            .mapInArrow(cut, f"key long, text string{schema}")
+            .select(F.col("key").alias(key), F.col("text").alias(text), *renamed(rest))
+            .select(*documents.columns))

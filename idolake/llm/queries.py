@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .language import identify_language, train_language
 from .mixing import mix
 from .neardup import near_duplicates
 from .packing import pack_documents
 from .passages import drop_repeats
+from .private import KINDS, find_private, labelled_examples, train_field
 from .ring import shard_rows
 from .topk import top_k
+from .toxicity import judge_toxicity, train_toxicity
 from .vectors import near_vectors
 
 
@@ -76,3 +79,37 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and near-duplicate component of every embedding."""
     return near_vectors(_table(spark, root, "embeddings"))
+
+
+def _fold(parts: int) -> F.Column:
+    """Which of ``parts`` equal parts a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by a model that has not seen a fifth of the labels."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    labels = (_table(spark, root, "labels").where("toxic is not null").where(_fold(5) != 0)
+              .select("doc_id", "toxic"))
+    model = train_toxicity(documents.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
+    return judge_toxicity(documents, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document by a model that has not seen a third of them."""
+    documents = _table(spark, root, "documents")
+    network = train_language(documents.where(_fold(3) != 1).select(F.col("doc_id").alias("key"), "text", "lang"))
+    return identify_language(documents, network).select(
+        "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where personal data stands in every document."""
+    found = find_private(_table(spark, root, "documents"), train_field(labelled_examples()))
+    line = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS),
+                        F.sha2(line(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
+                        line(F.col("spans")).alias("spans"))

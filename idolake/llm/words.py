@@ -7,12 +7,14 @@ of bounded size; a slice holds at least one whole text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2_000_000
@@ -64,6 +66,19 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
                 yield batch.slice(a, b - a)
 
 
+def carried(documents: DataFrame, names: Sequence[str]) -> tuple[list[Column], str]:
+    """Columns that a per-text function returns unchanged: how to select them
+    under names that clash with nothing, and their part of its schema."""
+    fields = {f.name: f.dataType.simpleString() for f in documents.schema}
+    return ([documents[n].alias(f"_{i}") for i, n in enumerate(names)],
+            "".join(f", _{i} {fields[n]}" for i, n in enumerate(names)))
+
+
+def renamed(names: Sequence[str]) -> list[Column]:
+    """Carried columns under their own names again."""
+    return [F.col(f"_{i}").alias(n) for i, n in enumerate(names)]
+
+
 @dataclass
 class Words:
     """Words of several texts: byte spans, and the first word of each text."""
