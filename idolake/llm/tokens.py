@@ -12,7 +12,24 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 1_500_000
+
+
+class _Places(dict):
+    """Numbers words in the order they are first met, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
+
+
+def _grown(array: np.ndarray, size: int) -> np.ndarray:
+    return array if size <= len(array) else np.concatenate([array, np.zeros(max(size, len(array)), array.dtype)])
 
 
 class WordTokenizer:
@@ -26,20 +43,18 @@ class WordTokenizer:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[bytes, int] = {}
-        self.plain: dict[str, list[int]] = {}
+        self.place = _Places()
+        self.stems: dict[str, tuple[int, int]] = {}
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
-        self.start, self.length = [], []
-        self._add(b"", [self.end])
-
-    def _add(self, word: bytes, ids: list[int]) -> None:
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.place[word] = len(self.start)
-        self.start.append(self.used)
-        self.length.append(len(ids))
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.used += len(ids)
+        self.start, self.length = np.zeros(1 << 12, np.int64), np.zeros(1 << 12, np.int64)
+        self.start[self.place[b""]], self.length[0] = self._keep([self.end])
+        self.place.new.clear()
+
+    def _keep(self, ids) -> tuple[int, int]:
+        start, self.used = self.used, self.used + len(ids)
+        self.ids = _grown(self.ids, self.used)
+        self.ids[start:self.used] = ids
+        return start, len(ids)
 
     def _learn(self, new: list[bytes]) -> None:
         """Encode new words.  Words of plain Latin letters differ from known ones
@@ -48,15 +63,20 @@ class WordTokenizer:
         for word in new:
             text = word.decode("utf-8")
             stem = text.lower().rstrip(".,")
-            if max(text) < "İ" and stem.isalpha():
-                parts.append((stem, text[len(stem):]))
-            else:
-                parts.append((text, ""))
-        unknown = list({p for pair in parts for p in pair if p and p not in self.plain})
-        for text, found in zip(unknown, self.tokenizer.encode_batch(unknown, add_special_tokens=False)):
-            self.plain[text] = found.ids
-        for word, (stem, mark) in zip(new, parts):
-            self._add(word, self.plain[stem] + (self.plain[mark] if mark else []))
+            plain = max(text) < "İ" and stem.isalpha()
+            parts.append((stem, text[len(stem):]) if plain else (text, ""))
+        unknown = list({p for pair in parts for p in pair if p and p not in self.stems})
+        for a in range(0, len(unknown), 5000):
+            part = unknown[a:a + 5000]
+            for text, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.stems[text] = self._keep(found.ids)
+        self.start, self.length = (_grown(x, len(self.place)) for x in (self.start, self.length))
+        for at, (stem, mark) in enumerate(parts, len(self.place) - len(new)):
+            start, length = self.stems[stem]
+            if mark:
+                own = [self.ids[a:a + n] for a, n in (self.stems[stem], self.stems[mark])]
+                start, length = self._keep(np.concatenate(own))
+            self.start[at], self.length[at] = start, length
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, each text closed by ``end``, and each text's length."""
@@ -64,19 +84,17 @@ class WordTokenizer:
             self.clear()
         words, counts = [], []
         for text in texts:
-            own = text.split()
-            own.append(b"")
-            words += own
-            counts.append(len(own))
-        new = [w for w in dict.fromkeys(words) if w not in self.place]
-        if new:
-            self._learn(new)
+            words += text.split()
+            words.append(b"")
+            counts.append(len(words))
         at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        length, start = np.array(self.length)[at], np.array(self.start)[at]
+        if self.place.new:
+            self._learn(self.place.new)
+            self.place.new = []
+        length, start = self.length[at], self.start[at]
         ends = np.cumsum(length)
         ids = self.ids[np.repeat(start - (ends - length), length) + np.arange(ends[-1])]
-        last = np.cumsum(counts) - 1
-        return ids, np.diff(ends[last], prepend=0)
+        return ids, np.diff(ends[np.array(counts) - 1], prepend=0)
 
 
 @lru_cache(maxsize=1)
