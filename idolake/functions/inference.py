@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from .nulls import q
 
-_INT = r"^[+-]?[0-9]+$"
-_DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DEC = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The spellings a boolean column may use.
 BOOLEAN_TEXTS = ("True", "False", "true", "false", "TRUE", "FALSE")
 

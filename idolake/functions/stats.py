@@ -7,7 +7,8 @@ when it is a JSON integer or a string of an optional sign and digits.  Any
 other present counter (such as "12.0" or "many") makes the whole response
 unusable, so zero and NULL never get confused.
 
-The body is parsed once into a VARIANT, and the statistics object is fetched
+The body is parsed once, as the first of two array elements so that text after
+it shows, into a VARIANT, and the statistics object is fetched
 once; both are staged as their own columns so the optimizer keeps them
 computed once per row instead of inlining them into every use.  Reasons
 for failures are only worked out on rows that fail.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from .nulls import q, sql_literal
 
 COUNTERS = (("views", "viewCount"), ("likes", "likeCount"), ("comments", "commentCount"))
-_DIGITS = r"^[+-]?[0-9]+$"
+_DIGITS = r"^[+-]?[0-9]+\z"
 _OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -35,9 +36,9 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
     per stage, whatever the number of expressions)."""
     b, code = q(body), q(status)
     digits, obj = sql_literal(_DIGITS), sql_literal(_OBJECT_START)
-    staged = df.selectExpr("*", f"try_parse_json({b}) AS __doc")
+    staged = df.selectExpr("*", f"try_parse_json(concat('[', {b}, ',0]')) AS __doc")
     staged = staged.selectExpr(
-        "*", "try_variant_get(__doc, '$.items[0].statistics', 'map<string,variant>') AS __st")
+        "*", "try_variant_get(__doc, '$[0].items[0].statistics', 'map<string,variant>') AS __st")
     staged = staged.selectExpr("*", *[f"element_at(__st, '{key}') AS __node_{name}"
                                       for name, key in COUNTERS])
     staged = staged.selectExpr("*", *[e for name, _ in COUNTERS for e in (
@@ -51,10 +52,10 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
     staged = staged.selectExpr("*", f"""CASE
         WHEN {code} IS NULL OR {code} != 200
           THEN concat('http_', coalesce(CAST({code} AS STRING), 'null'))
-        WHEN __doc IS NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
+        WHEN __doc IS NULL OR try_variant_get(__doc, '$[2]', 'variant') IS NOT NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
         WHEN __st IS NULL THEN CASE
-            WHEN try_variant_get(__doc, '$.items', 'array<variant>') IS NULL
-              OR size(try_variant_get(__doc, '$.items', 'array<variant>')) = 0 THEN 'no_items'
+            WHEN try_variant_get(__doc, '$[0].items', 'array<variant>') IS NULL
+              OR size(try_variant_get(__doc, '$[0].items', 'array<variant>')) = 0 THEN 'no_items'
             ELSE 'no_statistics' END
         WHEN __views IS NULL OR __likes IS NULL OR __comments IS NULL THEN 'bad_counter'
         END AS __reason""")

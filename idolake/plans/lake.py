@@ -107,7 +107,7 @@ def bronze_to_silver(spark: SparkSession, sources: dict[str, Callable[[], DataFr
         except Exception as exc:
             if raise_errors:
                 raise
-            message = f"{type(exc).__name__}: {exc}".splitlines()[0][:1000]
+            message = f"{type(exc).__name__}: {exc}"
             traceback.clear_frames(exc.__traceback__)
             return (name, "failed", None, None, None, message)
 

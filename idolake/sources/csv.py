@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from ..functions.inference import cast_to, infer_types
 from ..functions.nulls import NULL_TOKENS, map_null_tokens
+from .sinks import check_not_overlapping
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,9 @@ SEMICOLON = Dialect(";")
 def write_csv(df: DataFrame, path: str, dialect: Dialect = COMMA,
               mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV part files with one header line each and
-    no index column.  Overwrites the destination by default."""
+    no index column.  Overwrites the destination by default, but refuses to
+    overwrite an input of ``df``."""
+    check_not_overlapping(df, path)
     (df.write.mode(mode).options(**dialect.write_options()).csv(path))
 
 
@@ -86,7 +89,9 @@ def field_count(text, sep: str = ",", quote: str = '"'):
     """Number of fields in one raw CSV record (separators outside quotes + 1)."""
     qq = "\\" + quote if quote in ".^$|?*+()[]{}\\" else quote
     s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    unquoted = F.regexp_replace(text, f"{qq}([^{qq}]|{qq}{qq})*{qq}", "")
+    # A doubled quote ends one quoted part and begins the next; the possessive
+    # match neither backtracks nor recurses, however long the field.
+    unquoted = F.regexp_replace(text, f"{qq}[^{qq}]*+{qq}", "")
     return F.length(unquoted) - F.length(F.regexp_replace(unquoted, s, "")) + 1
 
 

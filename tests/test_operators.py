@@ -146,3 +146,12 @@ def test_numeric_profile_quartiles(spark):
     r = describe_numeric([("t", df, [("v", "double")])]).first()
     assert (r.q25, r.q50, r.q75) == (1.75, 2.5, 4.75)
     assert round(r.std, 6) == 4.082483
+
+
+def test_components_of_a_long_shuffled_path(spark):
+    nodes = list(range(600))
+    random.Random(1).shuffle(nodes)
+    edges = spark.createDataFrame(list(zip(nodes, nodes[1:])), "src long, dst long")
+    found = connected_components(spark.range(601).toDF("node"), edges)
+    assert {(r.component, r["count"]) for r in found.groupBy("component").count().collect()} == {
+        (0, 600), (600, 1)}

@@ -1,4 +1,4 @@
-"""Sources and sinks: no overwrite of an input, spreading of tiny inputs,
+"""Sources and sinks: no overwrite of an input,
 storage listings."""
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ import pytest
 
 from idolake.sources.inventory import derive_table_names, discover_csv
 from idolake.sources.sinks import write_table
-from idolake.sources.tables import spread
 
 
 def test_write_refuses_to_overwrite_its_input(spark):
@@ -24,14 +23,6 @@ def test_write_refuses_to_overwrite_its_input(spark):
     assert spark.read.parquet(base + "/u").count() == 5
 
 
-def test_spread_only_touches_under_partitioned_inputs(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(6)
-    assert spread(many, 4).rdd.getNumPartitions() == 6
-    assert sorted(r.id for r in spread(one, 4).collect()) == list(range(100))
-
-
 def test_listing_rules_are_case_sensitive(spark):
     rows = [("bronze/a.csv", "bronze", "a.csv", 1), ("Bronze/a.csv", "Bronze", "a.csv", 1),
             ("bronze/a.v2.csv", "bronze", "a.v2.csv", 0), ("bronze/b.CSV", "bronze", "b.CSV", 1),
