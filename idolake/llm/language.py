@@ -21,7 +21,7 @@ from .words import carried, renamed
 
 HIDDEN = 16
 LONGEST = 24
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000
 UNKNOWN = "und"
 LETTER = r"\p{L}"
 
@@ -122,8 +122,8 @@ class ByteNetwork:
         owner = np.repeat(np.arange(len(words)), [-(-len(w) // LONGEST) for w in words])
         out = np.zeros((len(words), len(self.languages) + 1))
         order = np.argsort(np.fromiter(map(len, cut), np.int64, len(cut)), kind="stable")
-        for a in range(0, len(cut), 4096):
-            at = order[a:a + 4096]
+        for a in range(0, len(cut), 1024):
+            at = order[a:a + 1024]
             table, length = _pieces([cut[i] for i in at])
             chance = self.label(table, length)[0]
             chance[np.arange(table.shape[1]) >= length[:, None]] = 0

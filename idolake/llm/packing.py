@@ -26,7 +26,7 @@ from .tokens import word_tokenizer
 from .words import slices
 
 WINDOW = 2048
-GROUP_TOKENS = 8_000_000
+GROUP_TOKENS = 4_000_000
 
 
 def combinations(steps: int, deepest: int = 3) -> np.ndarray:

@@ -96,7 +96,7 @@ def _numbers(words: list[str]) -> list[np.ndarray]:
     """Feature numbers of each word: its own and its two neighbours'."""
     def of(word: str) -> list[np.ndarray]:
         if word not in _known:
-            if len(_known) > 200_000:
+            if len(_known) > 50_000:
                 _known.clear()
             own = word_features(word)
             _known[word] = [np.array([crc32(f"{i}{x}".encode()) % FEATURES for x in own]) for i in (-1, 0, 1)]

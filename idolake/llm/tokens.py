@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 
 
 class _Places(dict):

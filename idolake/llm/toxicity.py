@@ -24,7 +24,7 @@ PRIOR = 100.0
 FEWEST = 4
 NEUTRAL = -0.1
 VOCABULARY = 50_000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 400_000
 STEMS = (4, 5, 6)
 MARKS = ".,;:!?\"'()[]{}*#%&$-_~<>|/\\"
 
