@@ -90,8 +90,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document by a model that has not seen a fifth of the labels."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     labels = (_table(spark, root, "labels").where("toxic is not null").where(_fold(5) != 0)
-              .select("doc_id", "toxic"))
-    model = train_toxicity(documents.join(labels, "doc_id").withColumnRenamed("doc_id", "key"))
+              .select(F.col("doc_id").alias("key"), "toxic"))
+    model = train_toxicity(documents.withColumnRenamed("doc_id", "key"), labels)
     return judge_toxicity(documents, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -122,14 +122,18 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(max(w[1], 0.0))
 
 
-def train_toxicity(labelled: DataFrame, sample: int = 20_000) -> ToxicityModel:
-    """Fit on ``(key, text, toxic)``.  At most ``sample`` labelled rows, chosen by
-    a hash of the key, take part; rows without text or label do not.  Without
-    toxic or without clean rows every text is judged clean."""
-    rows = labelled.where("text is not null and toxic is not null")
-    share = sample / max(1, rows.count())
+def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000) -> ToxicityModel:
+    """Fit on the texts of ``documents(key, text)`` by ``labels(key, toxic)``.
+
+    About ``sample`` labels at most, chosen by a hash of the key, take part, so
+    they are small enough to broadcast and texts stay where they are; rows
+    without text or label do not.  Without toxic or without clean rows every
+    text is judged clean."""
+    labels = labels.where("toxic is not null").select("key", "toxic")
+    share = sample / max(1, labels.count())
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labels = labels.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = documents.where("text is not null").join(F.broadcast(labels), "key")
     rows = rows.select("text", F.col("toxic").cast("int").alias("toxic"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

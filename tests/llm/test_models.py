@@ -69,8 +69,8 @@ def test_models_on_held_out_rows(spark, labelled):
     train, test = labelled.where("key % 4 != 0"), labelled.where("key % 4 = 0")
     languages = identify_language(test, train_language(train), key="key", carry=["lang"])
     assert languages.where("lang = lang_pred").count() >= 0.98 * test.count()
-    judged = judge_toxicity(test, train_toxicity(train), key="key").join(test, "key")
+    judged = judge_toxicity(test, train_toxicity(train.select("key", "text"), train.select("key", "toxic")), key="key").join(test, "key")
     assert judged.where("(score >= 0.5) = (toxic = 1)").count() >= 0.98 * test.count()
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... 7")], "doc_id long, text string")
     assert {r.lang_pred for r in identify_language(odd, train_language(train)).collect()} == {"und"}
-    assert judge_toxicity(odd, train_toxicity(train)).where("score < 0.5").count() == 3
+    assert judge_toxicity(odd, train_toxicity(train.select("key", "text"), train.select("key", "toxic"))).where("score < 0.5").count() == 3
