@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import carried, renamed
+from .words import carried, renamed, slices
 
 HIDDEN = 16
 LONGEST = 24
@@ -173,32 +173,30 @@ def identify_language(documents: DataFrame, network: ByteNetwork, key: str = "do
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place: dict[bytes, int] = {}
         table, used = np.zeros((1024, len(network.languages) + 1)), 0
-        for batch in batches:
-            for a in range(0, batch.num_rows, 500):
-                part = batch.slice(a, 500)
-                texts = pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()
-                if len(place) > KNOWN_WORDS:
-                    place, used = {}, 0
-                words, ends = [], []
-                for own in texts:
-                    words += own.split() or [b"?"]
-                    ends.append(len(words))
-                new = [w for w in dict.fromkeys(words) if w not in place]
-                while used + len(new) > len(table):
-                    table = np.concatenate([table, np.zeros_like(table)])
-                if new:
-                    table[used:used + len(new)] = network.sums(new)
-                    place.update(zip(new, range(used, used + len(new))))
-                    used += len(new)
-                at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
-                total = np.add.reduceat(table[at], [0, *ends[:-1]], axis=0)
-                chance = total[:, :-1] / total[:, -1:]
-                best = chance.argmax(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), part.column("letters"),
-                     pa.array([network.languages[i] for i in best]), pa.array(chance.max(axis=1)),
-                     *part.columns[3:]],
-                    ["key", "letters", "lang_pred", "score", *part.schema.names[3:]])
+        for part in slices(batches):
+            texts = pc.fill_null(part.column("text"), "").cast(pa.binary()).to_pylist()
+            if len(place) > KNOWN_WORDS:
+                place, used = {}, 0
+            words, ends = [], []
+            for own in texts:
+                words += own.split() or [b"?"]
+                ends.append(len(words))
+            new = [w for w in dict.fromkeys(words) if w not in place]
+            while used + len(new) > len(table):
+                table = np.concatenate([table, np.zeros_like(table)])
+            if new:
+                table[used:used + len(new)] = network.sums(new)
+                place.update(zip(new, range(used, used + len(new))))
+                used += len(new)
+            at = np.fromiter(map(place.__getitem__, words), np.int64, len(words))
+            total = np.add.reduceat(table[at], [0, *ends[:-1]], axis=0)
+            chance = total[:, :-1] / total[:, -1:]
+            best = chance.argmax(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("key"), part.column("letters"),
+                 pa.array([network.languages[i] for i in best]), pa.array(chance.max(axis=1)),
+                 *part.columns[3:]],
+                ["key", "letters", "lang_pred", "score", *part.schema.names[3:]])
 
     more, schema = carried(documents, carry)
     rows = documents.select(

@@ -193,6 +193,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
                 yield packer.batch()
         packer.pack(last=True)
         yield packer.batch()
+        encoder.clear()
 
     rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"))
     return rows.mapInArrow(pack, "key long, start long, length long, ids binary, doc_tokens long, "

@@ -1,7 +1,7 @@
-"""Token ids of whole texts, encoding each distinct word once per worker.
+"""Token ids of whole texts, encoding each distinct word once per task.
 
 For tokenizers that drop white space between words, the ids of a text are the
-ids of its words end to end.  A worker keeps the ids of the words it has met,
+ids of its words end to end.  A task keeps the ids of the words it has met,
 up to a fixed number, so the tokenizer itself sees mostly new words.
 """
 
@@ -12,7 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 
 
 class _Places(dict):
@@ -99,5 +99,6 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(content: str, end: int = 1) -> WordTokenizer:
-    """One tokenizer, with its known words, for all tasks of a worker."""
+    """One tokenizer for all tasks of a worker; tasks clear its words when they end,
+    so that their memory serves the worker's next task."""
     return WordTokenizer(content, end)
