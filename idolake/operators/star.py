@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.inference import spark_type_name, union_type
 from ..functions.nulls import q
@@ -104,15 +103,17 @@ def union_by_name(tables: list[DataFrame]) -> DataFrame:
 
 
 def group_dimension(boy: DataFrame, girl: DataFrame, order_col: str = "line_no",
-                    name_col: str = "name", bounds_from: tuple | None = None) -> DataFrame:
-    """Tag each source with its ``genre``, number it from 1 (``id_group``),
-    stack both by name and normalise the name into ``nom_du_groupe``."""
+                    name_col: str = "name", bounds_from: tuple | None = None,
+                    number: bool = True) -> DataFrame:
+    """Tag each source with its ``genre``, number it from 1 (``id_group``,
+    unless ``number`` is False), stack both by name and normalise the name
+    into ``nom_du_groupe``."""
     parts = []
     for i, (genre, table) in enumerate(((BOY, boy), (GIRL, girl))):
         src = bounds_from[i] if bounds_from else None
-        numbered = dense_number(table, [order_col], "id_group", bounds_from=src)
-        parts.append(numbered.select(
-            F.lit(genre).alias("genre"), "id_group",
+        rows = dense_number(table, [order_col], "id_group", bounds_from=src) if number else table
+        parts.append(rows.select(
+            F.lit(genre).alias("genre"), *(["id_group"] if number else []),
             *[(normalise_key(F.col(q(c))).alias("nom_du_groupe") if c == name_col
                else F.col(q(c))) for c in table.columns]))
     return union_by_name(parts)
@@ -149,7 +150,3 @@ def facts(videos: DataFrame, groups: DataFrame, match_nulls: bool = True) -> Dat
                                video_cols=("id_video", "vues", "likes", "ratio_engagement",
                                            "lien_video"))
     return complete_matches(m).select(*FACT_COLUMNS)
-
-
-def is_text(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, T.StringType)

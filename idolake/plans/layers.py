@@ -64,3 +64,14 @@ def group_dim(spark: SparkSession, root: str) -> DataFrame:
 def idol_dim(spark: SparkSession, root: str) -> DataFrame:
     return star.idol_dimension(silver(spark, root, "idols"),
                                bounds_from=read_table(spark, root, "idols"))
+
+
+def group_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The group dimension without ``id_group`` (no numbering shuffle)."""
+    return star.group_dimension(silver(spark, root, "boy_groups"),
+                                silver(spark, root, "girl_groups"), number=False)
+
+
+def idol_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The idol dimension without ``id_idol`` (no numbering shuffle)."""
+    return star.rename_columns(silver(spark, root, "idols"), {"stage_name": "nom_idol"})

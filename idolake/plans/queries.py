@@ -22,7 +22,7 @@ from ..sources.csv import COMMA, read_csv, write_csv
 from ..sources.tables import INVENTORY, LISTING_TABLES, RESPONSES, read_table
 from . import lake as lake_jobs
 from . import reports
-from .layers import (group_dim, idol_dim, latest, parsed_responses,
+from .layers import (group_dim, group_rows, idol_dim, idol_rows, latest, parsed_responses,
                      silver, silver_video_ids, video_dim, video_facts)
 
 
@@ -148,27 +148,27 @@ def top_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def idols_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Idols per country as stored, with each country's share."""
-    return reports.idols_by_country(idol_dim(spark, root))
+    return reports.idols_by_country(idol_rows(spark, root))
 
 
 def idols_by_country_and_gender(spark: SparkSession, root: str) -> DataFrame:
     """Idols per country and gender as stored."""
-    return reports.idols_by_country_and_gender(idol_dim(spark, root))
+    return reports.idols_by_country_and_gender(idol_rows(spark, root))
 
 
 def group_survival(spark: SparkSession, root: str) -> DataFrame:
     """Share of each debut-year cohort of groups that is still active."""
-    return reports.group_survival(group_dim(spark, root))
+    return reports.group_survival(group_rows(spark, root))
 
 
 def survival_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Cohort survival split into boy and girl groups."""
-    return reports.group_survival(group_dim(spark, root), by_genre=True)
+    return reports.group_survival(group_rows(spark, root), by_genre=True)
 
 
 def unmatched_artists(spark: SparkSession, root: str) -> DataFrame:
     """Video artists that match no group name, with their rows and views."""
-    return reports.unmatched_artists(video_facts(spark, root), group_dim(spark, root))
+    return reports.unmatched_artists(video_facts(spark, root), group_rows(spark, root))
 
 
 def groups_without_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def groups_without_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def idols_per_group(spark: SparkSession, root: str) -> DataFrame:
     """Listed idols per group, matching idol group names after normalisation."""
-    return reports.idols_per_group(group_dim(spark, root), idol_dim(spark, root))
+    return reports.idols_per_group(group_dim(spark, root), idol_rows(spark, root))
 
 
 def company_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -228,12 +228,12 @@ def approx_view_quantiles_by_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def view_trend_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of log10 views against publication year per genre."""
-    return reports.view_trend_regression(video_facts(spark, root), group_dim(spark, root))
+    return reports.view_trend_regression(video_facts(spark, root), group_rows(spark, root))
 
 
 def popularity_model(spark: SparkSession, root: str) -> DataFrame:
     """Factors of popularity: per-level mean log10 views, effects and explained variance."""
-    return reports.popularity_factors(video_facts(spark, root), group_dim(spark, root))
+    return reports.popularity_factors(video_facts(spark, root), group_rows(spark, root))
 
 
 # ---------------------------------------------------------------- profiling
@@ -359,7 +359,7 @@ def derive_table_names(spark: SparkSession, root: str) -> DataFrame:
 
 def group_family_components(spark: SparkSession, root: str) -> DataFrame:
     """Groups linked by idols who belong to several groups."""
-    return _families(spark, root, group_dim(spark, root))
+    return _families(spark, root, group_rows(spark, root))
 
 
 def group_family_views(spark: SparkSession, root: str) -> DataFrame:
@@ -386,7 +386,7 @@ def group_family_views(spark: SparkSession, root: str) -> DataFrame:
 
 def _families(spark: SparkSession, root: str, groups: DataFrame) -> DataFrame:
     nodes = groups.select(F.col("nom_du_groupe").alias("node")).where(F.col("node").isNotNull())
-    idols = idol_dim(spark, root)
+    idols = idol_rows(spark, root)
     other = F.explode(F.split(F.col("other_group"), ",", -1))
     edges = idols.where(F.col("group_name").isNotNull() & F.col("other_group").isNotNull()).select(
         normalise_key(F.col("group_name")).alias("src"), other.alias("o")).select(
