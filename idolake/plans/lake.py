@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -178,16 +179,41 @@ def publish_gold(spark: SparkSession, lake: Lake, parallelism: int = 4) -> DataF
 
 
 CONVERT_SCHEMA = ("layer string, object_name string, table_name string, columns bigint, "
-                  "rows bigint, status string")
+                  "rows bigint, status string, error string")
+
+
+def _is_typed_table(spark: SparkSession, path: str, fmt: str) -> bool:
+    """Whether a table with a column other than text is stored at ``path``."""
+    try:
+        return any(t != "string" for _, t in spark.read.format(fmt).load(path).dtypes)
+    except AnalysisException:
+        return False
+
+
+def _check_whole(spark: SparkSession, df: DataFrame, path: str, dialect: Dialect) -> None:
+    """Raise when a CSV dataset has no header or one of its files ends inside a
+    quoted field, which is where its number of quotes is odd."""
+    if not df.columns:
+        raise ValueError(f"{path} has no header")
+    quotes = F.length("value") - F.length(F.replace("value", F.lit(dialect.quote), F.lit("")))
+    open_files = spark.read.text(path).groupBy("_metadata.file_path").agg(
+        F.sum(quotes).alias("quotes")).where("quotes % 2 = 1")
+    broken = open_files.agg(F.min("file_path")).first()[0]
+    if broken:
+        raise ValueError(f"{broken} ends inside a quoted field")
 
 
 def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
-                  dialects: dict[str, Dialect] | None = None, parallelism: int = 4) -> DataFrame:
+                  dialects: dict[str, Dialect] | None = None, parallelism: int = 4,
+                  raise_errors: bool = False) -> DataFrame:
     """Turn every CSV dataset of each layer into an all-string table in the
     same layer, named by the text before the first dot of its name.
 
-    Two datasets of one layer with the same table name are reported as
-    'collision' and neither is written.  Returns one row per dataset."""
+    Returns one row per dataset.  Datasets of one layer with the same table
+    name, or with the name of a typed table, are a 'collision'; those without
+    a header or cut off inside a quoted field have 'failed'.  Neither writes
+    anything, ``error`` says why, and the others go on, unless
+    ``raise_errors`` is set."""
     dialects = {**LAYER_DIALECTS, **(dialects or {})}
     listed = []
     for layer in layers:
@@ -201,12 +227,24 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
     def one(item):
         layer, obj, path = item
         table = obj.split(".", 1)[0]
-        df = read_csv_raw(spark, path, dialects[layer])
-        if names[(layer, table)] > 1:
-            return (layer, obj, table, len(df.columns), df.count(), "collision")
-        write_table(df, lake.converted(layer, table), lake.fmt)
-        stored = spark.read.format(lake.fmt).load(lake.converted(layer, table))
-        return (layer, obj, table, len(stored.columns), stored.count(), "ok")
+        target = lake.converted(layer, table)
+        try:
+            df = read_csv_raw(spark, path, dialects[layer])
+            clash = ("another object" if names[(layer, table)] > 1 else
+                     "a typed table" if _is_typed_table(spark, target, lake.fmt) else None)
+            if clash:
+                message = f"{clash} of layer {layer} is also named {table}"
+                if raise_errors:
+                    raise ValueError(message)
+                return (layer, obj, table, len(df.columns), df.count(), "collision", message)
+            _check_whole(spark, df, path, dialects[layer])
+            write_table(df, target, lake.fmt)
+            stored = spark.read.format(lake.fmt).load(target)
+            return (layer, obj, table, len(stored.columns), stored.count(), "ok", None)
+        except Exception as exc:
+            if raise_errors:
+                raise
+            return (layer, obj, table, None, None, "failed", f"{type(exc).__name__}: {exc}")
 
     rows = run_concurrently(listed, one, parallelism)
     return spark.createDataFrame(rows, CONVERT_SCHEMA)

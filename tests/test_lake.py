@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from idolake.plans import lake as L
@@ -77,3 +78,22 @@ def test_merge_metrics_is_idempotent_and_ignores_older_fetches(spark, small_root
 def test_convert_layer_skips_missing_layers(spark):
     lake = _lake()
     assert L.convert_layer(spark, lake).count() == 0
+
+
+def test_convert_layer_carries_on_past_bad_objects(spark):
+    lake = _lake()
+    df = spark.createDataFrame([("1", 'say "hi"\nagain')], "x string, y string")
+    L.write_table(df.selectExpr("cast(x as bigint) x"), lake.table("silver", "idols"))
+    for name in ("idols_delta", "sub/b", "cut"):
+        write_csv(df, lake.csv("silver", name), COMMA)
+    with open(lake.csv("silver", "cut") + "/part-cut.csv", "w", encoding="utf-8") as file:
+        file.write('x,y\n2,"never closed')
+    open(lake.csv("silver", "empty"), "w").close()
+    rows = {r.object_name: r for r in L.convert_layer(spark, lake, layers=("silver",)).collect()}
+    assert {name: r.status for name, r in rows.items()} == {
+        "idols_delta.csv": "collision", "sub/b.csv": "ok", "cut.csv": "failed", "empty.csv": "failed"}
+    assert rows["sub/b.csv"].rows == 1 and rows["sub/b.csv"].error is None
+    assert "quoted" in rows["cut.csv"].error and "header" in rows["empty.csv"].error
+    assert lake.read(spark, "silver", "idols").dtypes == [("x", "bigint")]
+    with pytest.raises(ValueError):
+        L.convert_layer(spark, lake, layers=("silver",), raise_errors=True)
