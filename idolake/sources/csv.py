@@ -110,3 +110,20 @@ def read_csv_checked(spark: SparkSession, path: str, columns: list[str],
     return (spark.read.options(**dialect.read_options())
             .option("columnNameOfCorruptRecord", CORRUPT)
             .schema(schema).csv(path))
+
+
+def read_csv_reporting(spark: SparkSession, path: str, dialect: Dialect = COMMA,
+                       tokens=NULL_TOKENS, types: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Read like :func:`read_csv_typed`, losing no field of over-long records.
+
+    Such a record keeps its first fields in their columns, has ``overlong``
+    true and its whole raw text in ``_corrupt_record``; a short one has NULL
+    in the columns it lacks.  With ``types`` the file is read once."""
+    columns = read_csv_raw(spark, path, dialect).columns
+    parsed = map_null_tokens(read_csv_checked(spark, path, columns, dialect), tokens)
+    if types is None:
+        types = infer_types(parsed.drop(CORRUPT))
+    raw = F.col(CORRUPT)
+    overlong = F.coalesce(field_count(raw, dialect.sep, dialect.quote) > len(columns), F.lit(False))
+    return (cast_to(parsed, [*types, (CORRUPT, "string")]).withColumn("overlong", overlong)
+            .withColumn(CORRUPT, F.when(F.col("overlong"), raw)))

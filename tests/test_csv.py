@@ -6,7 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from idolake.sources.csv import COMMA, SEMICOLON, read_csv, read_csv_raw, read_csv_typed, write_csv
+from idolake.sources.csv import (COMMA, SEMICOLON, read_csv, read_csv_raw, read_csv_reporting,
+                                 read_csv_typed, write_csv)
 from idolake.sources.quarantine import quarantine_ragged
 
 # Awkward values, made up for the test.
@@ -74,3 +75,13 @@ def test_quarantine_sets_aside_ragged_records(spark):
     good = spark.read.parquet(base + "/good")
     assert sorted(r.k for r in good.collect()) == [1, 4, 5, 6]
     assert good.where(F.col("k") == 5).first().a == "multi\nline"
+
+
+def test_over_long_records_are_reported_and_keep_their_first_fields(spark):
+    src = _dir() + "/in.csv"
+    with open(src, "w", encoding="utf-8") as fh:
+        fh.write('k,a,b\n1,x,y\n2,x\n3,x,NA,z\n4,"q,uo\nted",y\n')
+    rows = {tuple(r) for r in read_csv_reporting(spark, src).select(
+        "k", "a", "b", "overlong", "_corrupt_record").collect()}
+    assert rows == {(1, "x", "y", False, None), (2, "x", None, False, None),
+                    (3, "x", None, True, "3,x,NA,z"), (4, "q,uo\nted", "y", False, None)}
