@@ -33,3 +33,8 @@ def year_of(col: Column) -> Column:
 def release_date(col: Column) -> Column:
     """A calendar date written YYYY-MM-DD or YYYY/MM/DD (outer space ignored)."""
     return _valid_date(strip_space(col), _RELEASE)
+
+
+def utc_day(at: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))

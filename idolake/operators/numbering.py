@@ -1,9 +1,9 @@
 """Positions in a global order without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition key pulls a whole table into one
-task.  Here the order key is cut into cells of a linear grid between its
-minimum and maximum (one small aggregate finds them per group), rows are
-shuffled by cell, and a window *within each cell* gives the running total
+task.  Here the order key is cut into cells of a linear grid between two
+bounds (one small aggregate finds them: outer quantiles, or each group's
+minimum and maximum), rows are shuffled by cell, and a window *within each cell* gives the running total
 inside the cell.  The total weight of each cell -- a table of at most
 ``cells`` rows per group, so its size is bounded by a parameter -- is
 turned into per-cell offsets by a running sum and broadcast back.
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 
 def _default_cells(df: DataFrame) -> int:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -34,28 +36,27 @@ def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None
 
     ``order_col`` must be numeric.  Weight defaults to 1 per row, which makes
     ``out_col + 1`` a dense row number.  ``bounds_from`` (ungrouped only) is a
-    cheaper DataFrame whose ``order_col`` spans at least the same range --
-    such as the raw table a cleaned one came from -- so the grid's bounds
-    come from a one-column scan instead of recomputing ``df``.
+    cheaper DataFrame whose ``order_col`` is spread alike -- such as the raw
+    table a cleaned one came from -- so the grid's bounds come from a
+    one-column scan instead of recomputing ``df``.
     """
     groups = list(group_cols or [])
     n_cells = cells or _default_cells(df)
     key = F.col(order_col).cast("double")
-    bounds = df.groupBy(*groups).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
     if groups:
+        bounds = df.groupBy(*groups).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
         # One row per group (a handful of groups), so broadcasting is bounded.
         framed = df.join(F.broadcast(bounds), groups)
         lo, hi = F.col("__lo"), F.col("__hi")
     else:
-        if bounds_from is not None:
-            bounds = bounds_from.agg(F.min(F.col(order_col).cast("double")).alias("__lo"),
-                                     F.max(F.col(order_col).cast("double")).alias("__hi"))
-        row = bounds.first()
-        lo = F.lit(row["__lo"] if row else 0.0).cast("double")
-        hi = F.lit(row["__hi"] if row else 0.0).cast("double")
+        # Nearly all keys lie between these two; the few outside go to the end cells.
+        ends = (df if bounds_from is None else bounds_from).agg(
+            F.percentile_approx(key, [0.001, 0.999], 10000)).first()[0] or [0.0, 0.0]
+        lo, hi = (F.lit(end).cast("double") for end in ends)
         framed = df
-    cell = F.when(hi > lo, F.least(F.lit(n_cells - 1),
-                                   F.floor((key - lo) / (hi - lo) * n_cells))).otherwise(0)
+    cell = F.when(hi > lo, F.greatest(F.lit(0), F.least(
+        F.lit(n_cells - 1), F.floor((key - lo) / (hi - lo) * n_cells)))).otherwise(
+        (key > hi).cast("int"))
     celled = framed.withColumn("__cell", cell.cast("bigint"))
     w = F.col(weight_col) if weight_col else F.lit(1)
     counts = celled.groupBy(*groups, "__cell").agg(F.sum(w).alias("__cw"))
@@ -105,7 +106,9 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str,
     """
     vals = long.where(F.col(value_col).isNotNull()).select(
         *group_cols, F.col(value_col).cast("double").alias("__v"))
-    vc = vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c"))
+    # Four branches below read these counts, so they are computed and stored once.
+    vc = stored(vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")),
+                "value-counts")
     pos = running_position(vc, "__v", group_cols, weight_col="__c", out_col="__start")
     sizes = vc.groupBy(*group_cols).agg(F.sum("__c").alias("n"))
     targets = []

@@ -16,6 +16,7 @@ from __future__ import annotations
 import traceback
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.errors import AnalysisException
@@ -28,6 +29,7 @@ from ..functions.nulls import map_null_tokens, q
 from ..operators import profiling, star
 from ..operators.cleaning import LINE, dedup_keep_first, surplus_copies
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
+from ..session import stored
 from ..sources.csv import COMMA, SEMICOLON, Dialect, read_csv_raw, read_csv_typed, write_csv
 from ..sources.inventory import list_layer
 from ..sources.sinks import write_table
@@ -178,6 +180,28 @@ def publish_gold(spark: SparkSession, lake: Lake, parallelism: int = 4) -> DataF
     return read_csv_raw(spark, lake.csv("gold", "table_faits"), SEMICOLON)
 
 
+def publish_dashboard(spark: SparkSession, lake: Lake, tables: dict[str, tuple[str, DataFrame]],
+                      parallelism: int = 4) -> DataFrame:
+    """Write each report to gold as one ';'-separated CSV file, ordered by its
+    key and formatted like the gold tables.  ``tables`` maps a report's name to
+    its key column and rows.  Returns the written numbers, read back: dataset,
+    label (the key's text), measure and value."""
+    def one(name: str) -> DataFrame:
+        key, df = tables[name]
+        rules = {c: {"bigint": "int", "double": "ratio"}[t] for c, t in df.dtypes
+                 if c != key and t in ("bigint", "double")}
+        ordered = df.repartition(1).sortWithinPartitions(key)
+        path = lake.csv("gold", name)
+        write_csv(format_for_export(ordered, rules), path, SEMICOLON, single_file=True)
+        numbers = F.array(*[F.struct(
+            F.lit(c).alias("measure"), F.translate(F.col(q(c)), ",", ".").cast("double").alias("value"))
+            for c in rules])
+        return read_csv_raw(spark, path, SEMICOLON).select(
+            F.lit(name).alias("dataset"), F.col(q(key)).alias("label"), F.inline(numbers))
+
+    return reduce(DataFrame.unionByName, run_concurrently(list(tables), one, parallelism))
+
+
 CONVERT_SCHEMA = ("layer string, object_name string, table_name string, columns bigint, "
                   "rows bigint, status string, error string")
 
@@ -308,3 +332,30 @@ def enriched_with_version(videos: DataFrame, responses: DataFrame) -> DataFrame:
     return keyed.join(latest, "video_id", "left").select(
         *[F.col(q(c)) for c in videos.columns], "views", "likes", "comments", "video_id",
         "metrics_fetched_at", "metrics_landed_at")
+
+
+BUCKET = "bucket"
+
+
+def write_bucketed(enriched: DataFrame, path: str, buckets: int = 64) -> None:
+    """Store an enriched table in folders by the hash of its video ids, for
+    :func:`upsert_metrics`."""
+    bucketed = enriched.withColumn(BUCKET, F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int"))
+    write_table(bucketed.hint("rebalance", BUCKET), path, partition_by=[BUCKET])
+
+
+def upsert_metrics(spark: SparkSession, path: str, new_responses: DataFrame) -> None:
+    """Merge new responses into a table of :func:`write_bucketed`.  Only the
+    buckets that hold a video with newer metrics are rewritten; the merged rows
+    are stored aside first, so a stopped run can be repeated."""
+    table = spark.read.parquet(path)
+    latest = latest_metrics(parse_responses(new_responses), keep_version=True)
+    newer = table.join(latest.select("video_id", F.struct("fetched_at", "landed_at", "views").alias("__new")),
+                       "video_id").where(
+        "metrics_fetched_at is null or __new > struct(metrics_fetched_at, metrics_landed_at, views)")
+    # At most one number per bucket.
+    touched = [r[BUCKET] for r in newer.select(BUCKET).distinct().collect()]
+    if touched:
+        merged = stored(merge_metrics(spark, table.where(F.col(BUCKET).isin(touched)), new_responses), "upsert")
+        (merged.hint("rebalance", BUCKET).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))

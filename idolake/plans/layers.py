@@ -14,6 +14,7 @@ from ..functions.nulls import map_null_tokens
 from ..operators import star
 from ..operators.cleaning import dedup_keep_first
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
+from ..operators.numbering import dense_number
 from ..sources.tables import RESPONSES, read_table
 
 
@@ -45,8 +46,11 @@ def silver_video_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def video_dim(spark: SparkSession, root: str) -> DataFrame:
-    return star.video_dimension(enriched_videos(spark, root),
-                                bounds_from=read_table(spark, root, "music_videos"))
+    """The video dimension.  Rows are numbered before the metrics join, so the
+    responses are read and parsed once."""
+    numbered = dense_number(silver(spark, root, "music_videos"), "line_no", "id_video",
+                            bounds_from=read_table(spark, root, "music_videos"))
+    return star.video_measures(attach_metrics(numbered, latest(spark, root)))
 
 
 def video_facts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ..operators import profiling, star
 from ..operators.cleaning import LINE, null_token_cells, surplus_copies
 from ..operators.cleaning import duplicate_count as count_duplicates
 from ..operators.graph import connected_components
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources import inventory
 from ..sources.csv import COMMA, read_csv, write_csv
 from ..sources.tables import INVENTORY, LISTING_TABLES, RESPONSES, read_table
@@ -464,10 +464,28 @@ def upsert_video_metrics(spark: SparkSession, root: str, cutoff: str = UPSERT_CU
     at = F.lit(cutoff).cast("timestamp")
     before = responses.where(F.col("landed_at") < at)
     after = responses.where(F.col("landed_at") >= at)
-    base_path = work_dir(spark, "enriched") + "/v0"
-    lake_jobs.write_table(lake_jobs.enriched_with_version(silver(spark, root, "music_videos"),
-                                                          before), base_path)
-    stored = spark.read.parquet(base_path)
-    merged_path = base_path[:-2] + "v1"
-    lake_jobs.write_table(lake_jobs.merge_metrics(spark, stored, after), merged_path)
-    return spark.read.parquet(merged_path).select(*ENRICHED_COLUMNS)
+    path = work_dir(spark, "enriched") + "/music_videos"
+    lake_jobs.write_bucketed(lake_jobs.enriched_with_version(
+        silver(spark, root, "music_videos"), before), path)
+    lake_jobs.upsert_metrics(spark, path, after)
+    return spark.read.parquet(path).select(*ENRICHED_COLUMNS)
+
+
+def popularity_holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Factors of popularity ranked by how well they predict held-out videos."""
+    return reports.holdout_accuracy(video_dim(spark, root), group_rows(spark, root))
+
+
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's six reports, each published as one CSV file."""
+    videos = stored(video_facts(spark, root).select(
+        "published", "artist", "vues", "likes", "ratio_engagement"), "dashboard-videos")
+    groups = stored(group_dim(spark, root), "dashboard-groups")
+    return lake_jobs.publish_dashboard(spark, lake_jobs.Lake(work_dir(spark, "lake")), {
+        "yearly_engagement": ("year", reports.yearly_engagement(videos)),
+        "videos_per_year": ("year", reports.videos_per_year(videos)),
+        "genre_performance": ("genre", reports.genre_performance(videos, groups)),
+        "top_groups": ("rank", reports.top_groups(videos, groups)),
+        "idols_by_country": ("country", reports.idols_by_country(idol_rows(spark, root))),
+        "group_survival": ("debut_year", reports.group_survival(groups)),
+    })

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import release_date, year_of
+from ..functions.links import video_id
 from ..functions.text import normalise_key, strip_space
+from ..operators.similar import one_error_apart
 from ..operators.star import complete_matches, match_videos_to_groups
+from ..session import stored
 
 GROUP_KEY = ["genre", "id_group"]
 
@@ -362,3 +365,58 @@ def idols_per_group(groups: DataFrame, idols: DataFrame) -> DataFrame:
     j = groups.join(per, groups["nom_du_groupe"] == per["__k"], "left")
     return j.select("genre", "id_group", "nom_du_groupe",
                     F.coalesce(F.col("__n"), F.lit(0)).cast("bigint").alias("idols"))
+
+
+def misspelled_artists(artists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Artist keys that match no group but are one typing error away from a
+    group's name, with their number of rows in ``artists``."""
+    names = groups.select("nom_du_groupe").where("nom_du_groupe is not null").distinct()
+    unmatched = artists.where("artist is not null").groupBy("artist").agg(
+        F.count(F.lit(1)).alias("videos")).join(
+        names.withColumnRenamed("nom_du_groupe", "artist"), "artist", "left_anti")
+    return one_error_apart(unmatched, "artist", names, "nom_du_groupe").select(
+        "artist", "nom_du_groupe", "videos")
+
+
+# ---------------------------------------------------------------- popularity, held out
+
+def holdout_accuracy(videos: DataFrame, groups: DataFrame, every: int = 5) -> DataFrame:
+    """How well each factor's level means predict log10 views of held-out videos.
+
+    All listings of a video are held out together, when its first ``id_video``
+    is divisible by ``every``.  Per factor: held-out rows, the error of the
+    level means learnt from the other rows (``rmse``), that of their overall
+    mean (``baseline_rmse``) and the factor's rank by ``rmse``.  Equal rows are
+    counted before the groups join them, so a hot artist stays small."""
+    v = stored(videos.where(_complete(videos)).select(
+        "id_video", "artist", "release", "video_type", "vues",
+        video_id(F.col("lien_video")).alias("video_id")), "measured-videos")
+    held = v.groupBy("video_id").agg((F.min("id_video") % every == 0).alias("held"))
+    counted = v.join(held, "video_id").groupBy(
+        "artist", "release", "video_type", "vues", "held").agg(F.count(F.lit(1)).alias("listings"))
+    alike = groups.groupBy("genre", "nom_du_groupe", "company", year_of(F.col("debut")).alias(
+        "debut_year")).agg(F.count(F.lit(1)).alias("groups"))
+    levels = F.array(*[F.struct(F.lit(name).alias("factor"), F.col(name).cast("string").alias("level"))
+                       for name in ("genre", "company", "debut_year", "video_type", "release")])
+    rows = stored(
+        counted.join(alike, F.col("artist").eqNullSafe(F.col("nom_du_groupe")))
+        .select("vues", "held", (F.col("listings") * F.col("groups")).alias("n"), F.explode(levels).alias("f"))
+        .groupBy("f.factor", "f.level", "held", F.log10(F.col("vues").cast("double")).alias("y"))
+        .agg(F.sum("n").alias("n")), "factor-levels")
+    mean = F.sum(F.col("n") * F.col("y")) / F.sum("n")
+    training = rows.where("not held")
+    overall = F.lit(training.where("factor = 'genre'").agg(mean).first()[0]).cast("double")
+    learnt = training.groupBy(F.col("factor").alias("of"), F.col("level").alias("at")).agg(mean.alias("mean"))
+    tested = rows.where("held").join(
+        learnt, (F.col("factor") == F.col("of")) & F.col("level").eqNullSafe(F.col("at")), "left")
+
+    def rmse(predicted: Column) -> Column:
+        return F.sqrt(F.sum(F.col("n") * F.pow(F.col("y") - predicted, 2)) / F.sum("n"))
+
+    errors = tested.groupBy("factor").agg(
+        F.sum("n").alias("rows"), rmse(F.coalesce("mean", overall)).alias("rmse"),
+        rmse(overall).alias("baseline_rmse"))
+    # One row per factor is left here.
+    others = F.collect_list("rmse").over(Window.partitionBy())
+    better = F.filter(others, lambda other: other < F.col("rmse") * (1 - 1e-9))
+    return errors.withColumn("rank", (F.size(better) + 1).cast("bigint"))

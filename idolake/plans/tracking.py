@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import year_of
+from ..functions.dates import utc_day, year_of
 from ..functions.links import link_problem
 from ..functions.text import normalise_key, strip_space
 from ..operators.numbering import dense_number
@@ -22,11 +22,6 @@ from .layers import (group_dim, group_rows, idol_rows, parsed_responses,
 METRICS = "struct(fetched_at, landed_at, views, likes, comments)"
 
 
-def _utc_day(at: Column) -> Column:
-    """The UTC date of an instant, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
-
-
 def _whole(total: Column) -> Column:
     return F.coalesce(total, F.lit(0)).cast("bigint")
 
@@ -78,7 +73,7 @@ def video_metric_history(spark: SparkSession, root: str) -> DataFrame:
     """A video's last usable metrics of each day, and the views gained since the
     day observed before; stored as a table."""
     daily = parsed_responses(spark, root).where("usable").groupBy(
-        "video_id", _utc_day(F.col("fetched_at")).alias("day")).agg(F.max(F.expr(METRICS)).alias("m"))
+        "video_id", utc_day(F.col("fetched_at")).alias("day")).agg(F.max(F.expr(METRICS)).alias("m"))
     # A video has at most one row a day here, however often it was polled.
     earlier = Window.partitionBy("video_id").orderBy("day")
     return stored(daily.select(
@@ -113,7 +108,7 @@ def group_view_growth(spark: SparkSession, root: str, before: str = "2026-11-01"
                       after: str = "2026-12-01") -> DataFrame:
     """Growth of each group's views between two months, named by their first
     days, over the videos measured in both."""
-    month = F.trunc(_utc_day(F.col("fetched_at")), "month")
+    month = F.trunc(utc_day(F.col("fetched_at")), "month")
     last = [F.max(F.when(month == F.lit(day).cast("date"), F.expr(METRICS))).alias(name)
             for name, day in (("before", before), ("after", after))]
     measured = parsed_responses(spark, root).where("usable").groupBy("video_id").agg(*last).where(

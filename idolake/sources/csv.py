@@ -56,11 +56,14 @@ SEMICOLON = Dialect(";")
 
 
 def write_csv(df: DataFrame, path: str, dialect: Dialect = COMMA,
-              mode: str = "overwrite") -> None:
+              mode: str = "overwrite", single_file: bool = False) -> None:
     """Write ``df`` as a folder of CSV part files with one header line each and
     no index column.  Overwrites the destination by default, but refuses to
-    overwrite an input of ``df``."""
+    overwrite an input of ``df``.  ``single_file`` writes exactly one part, for
+    results small enough for one task, such as reports."""
     check_not_overlapping(df, path)
+    if single_file:
+        df = df.coalesce(1)
     (df.write.mode(mode).options(**dialect.write_options()).csv(path))
 
 

@@ -12,11 +12,26 @@ def _norm(path: str) -> str:
     return p.rstrip("/") + "/"
 
 
+def input_roots(df: DataFrame) -> set[str]:
+    """The paths that the file scans of ``df`` were given, not their files."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = set()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() != "LogicalRelation":
+            continue
+        relation = leaf.relation()
+        if relation.getClass().getSimpleName() == "HadoopFsRelation":
+            paths = relation.location().rootPaths()
+            roots |= {paths.apply(j).toString() for j in range(paths.size())}
+    return roots
+
+
 def check_not_overlapping(df: DataFrame, path: str) -> None:
     """Refuse to overwrite a folder that holds (or sits inside) an input of
     ``df``: an overwrite deletes the input before it is read."""
     target = _norm(path)
-    for src in df.inputFiles():
+    for src in sorted(input_roots(df)):
         s = _norm(src)
         if s.startswith(target) or target.startswith(s):
             raise ValueError(f"destination {path!r} overlaps input {src!r}")

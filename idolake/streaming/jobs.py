@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import release_date, utc_day
 from ..functions.links import video_id
 from ..functions.nulls import map_null_tokens, q
 from ..functions.stats import with_statistics
 from ..operators.cleaning import LINE, content_columns
-from ..session import work_dir
+from ..session import stored, work_dir
 from ..sources.tables import RESPONSES, table_path
 from . import changelog
 
@@ -98,6 +99,36 @@ def hourly_outcomes(stream: DataFrame, sink: str, checkpoint: str, available_now
         lambda df, i: df.write.mode("overwrite").parquet(sink)), checkpoint, available_now)
 
 
+def outcomes_by_upload_age(stream: DataFrame, uploads: DataFrame, log: str, checkpoint: str,
+                           new_days: int = 30, available_now: bool = True):
+    """Daily counts by outcome, apart for new uploads, old ones and unknown
+    videos.  ``uploads`` has one row per video: video_id, uploaded.
+
+    Counts only add up, so each batch stores its own, overwritten when the
+    batch is repeated after a restart, and no state is kept.  Responses are
+    summed per video and day before the join, so a hot video is one row."""
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        per_video = with_statistics(batch, out="__s").groupBy(
+            "video_id", utc_day(F.col("fetched_at")).alias("day")).agg(
+            F.count(F.lit(1)).alias("responses"), F.count_if(F.col("__s.usable")).alias("usable"),
+            F.count_if(~F.col("__s.usable")).alias("failed"))
+        upload = F.when(F.col("uploaded").isNull(), "unknown").when(
+            F.datediff("day", "uploaded") <= new_days, "new").otherwise("old")
+        changelog.append_batch(_summed(per_video.join(uploads, "video_id", "left")
+                                       .withColumn("upload", upload)), batch_id, log)
+
+    return _run(stream.writeStream.foreachBatch(count_batch), checkpoint, available_now)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "upload").agg(
+        *[F.sum(c).alias(c) for c in ("responses", "usable", "failed")])
+
+
+def current_outcomes_by_upload_age(spark: SparkSession, log: str) -> DataFrame:
+    return _summed(spark.read.parquet(log))
+
+
 # ---------------------------------------------------------------- listings
 
 def silver_stream(stream: DataFrame, log: str, checkpoint: str, available_now: bool = True):
@@ -162,6 +193,17 @@ def stream_fetch_outcomes_hourly(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(base + "/hourly")
 
 
+def stream_fetch_outcomes_by_upload_age(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "stream-upload-age")
+    listed = map_null_tokens(spark.read.parquet(table_path(root, "music_videos"))).select(
+        video_id(F.col("video_url")).alias("video_id"), release_date(F.col("published")).alias("day"))
+    uploads = stored(listed.where("video_id is not null and day is not null").groupBy("video_id").agg(
+        F.min("day").alias("uploaded")), "upload-dates")
+    s = read_stream(spark, _source(root, RESPONSES), _schema(spark, root, RESPONSES))
+    outcomes_by_upload_age(s, uploads, base + "/log", base + "/_checkpoint")
+    return current_outcomes_by_upload_age(spark, base + "/log")
+
+
 def stream_silver_videos(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream-silver")
     schema = _schema(spark, root, "music_videos")
