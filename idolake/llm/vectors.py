@@ -1,14 +1,17 @@
-"""Near-duplicate embeddings by NN-descent.
-
-A first neighbour graph comes from sorting the vectors by the signs of random
-projections and comparing each with those near it in the order.  Then every
-vector introduces its neighbours to each other, again and again: neighbours of
-neighbours are likely neighbours.  A list that is full of links grows in the
-next round.  After each round a fixed sample of vectors is compared with all
-others to audit the recall of links, and refinement goes on until that is high
-or nothing improves.  Links join vectors into families; inside a family, in
-blocks of bounded size, all cosines are computed in double precision, which
-confirms links, counts them and completes lists that were still full.
+"""Near-duplicate embeddings by NN-descent between families.
+
+Vectors are sorted by the signs of random projections and compared with those
+near them in the order.  Links join vectors into families, and every vector
+keeps a list of the nearest vectors outside its family, so close copies never
+crowd out farther links.  Each turn, vectors introduce their neighbours to each
+other, and twice as many new orders are compared as in the turn before.
+
+After each turn a sample of vectors, linked ones first, is compared with all
+others.  Refinement goes on until nearly all links lie inside families; the
+links that do not are added.
+
+Inside a family, in blocks of bounded size, all cosines are computed in double
+precision, which confirms links and counts them.
 """
 
 from __future__ import annotations
@@ -61,18 +64,31 @@ def _rows(column, dtype=np.float64) -> np.ndarray:
     return np.frombuffer(b"".join(parts), dtype).reshape(len(parts), -1)
 
 
-def _best(ids: np.ndarray, rows: np.ndarray, worst: np.ndarray, most: int) -> Iterator[tuple]:
-    """For each row its nearest few others that beat its worst neighbour."""
+#: In place of a cosine: both are of one family.
+JOINED = 2.0
+
+
+def _best(ids: np.ndarray, rows: np.ndarray, family: np.ndarray, worst: np.ndarray, most: int,
+          cosine: float) -> Iterator[tuple]:
+    """For each row its nearest few of other families that beat its worst
+    neighbour, and what joins all rows that links lead to."""
     cosines = rows @ rows.T
-    cosines[ids[:, None] == ids] = -2
+    cosines[family[:, None] == family] = -2
     most = min(most, len(ids) - 1)
-    if most < 1:
-        return
-    near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
-    own = np.repeat(np.arange(len(ids)), most)
-    near = near.ravel()
-    better = cosines[own, near] > worst[own]
-    yield ids[own[better]], ids[near[better]], cosines[own[better], near[better]]
+    if most > 0:
+        near = np.argpartition(-cosines, most - 1, axis=1)[:, :most]
+        own = np.repeat(np.arange(len(ids)), most)
+        near = near.ravel()
+        better = cosines[own, near] > worst[own]
+        yield ids[own[better]], ids[near[better]], cosines[own[better], near[better]]
+    linked = cosines >= cosine
+    if linked.any():
+        np.fill_diagonal(linked, True)
+        first, before = np.arange(len(ids)), None
+        while before is None or (first != before).any():
+            before, first = first, np.where(linked, first, len(ids)).min(axis=1)
+        moved = first != np.arange(len(ids))
+        yield ids[moved], ids[first[moved]], np.full(moved.sum(), JOINED, np.float32)
 
 
 def _found(parts: list[tuple]) -> pa.RecordBatch:
@@ -84,49 +100,54 @@ def _found(parts: list[tuple]) -> pa.RecordBatch:
 _GRAPH = "id long, other long, cosine float"
 
 
-def first_graph(points: DataFrame, most: int = LIST) -> DataFrame:
-    """Neighbours near each other in some order of random projections."""
+def compare_in_orders(points: DataFrame, orders: range, most: int, cosine: float) -> DataFrame:
+    """Neighbours near each other in some order of random projections, and
+    what joins linked ones."""
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _rows(batch.column("point"), np.float32)
-            for turn in range(ORDERS):
+            for turn in orders:
                 planes = np.random.RandomState(turn).normal(size=(rows.shape[1], 32)).astype(np.float32)
                 sides = np.packbits(rows @ planes > 0, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), turn, np.int32)), pa.array([x.tobytes() for x in sides]),
-                     batch.column("id"), batch.column("point")], ["turn", "sides", "id", "point"])
+                     batch.column("id"), batch.column("family"), batch.column("point")],
+                    ["turn", "sides", "id", "family", "point"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("id").to_numpy(), _rows(batch.column("point"), np.float32)
+            family = batch.column("family").to_numpy()
             yield _found([x for a in range(0, len(ids), NEAR // 2) for x in _best(
-                ids[a:a + NEAR], rows[a:a + NEAR], np.full(NEAR, -1.0), most)])
+                ids[a:a + NEAR], rows[a:a + NEAR], family[a:a + NEAR], np.full(len(ids[a:a + NEAR]), -1.0), most, cosine)])
 
-    return (points.mapInArrow(order, "turn int, sides binary, id long, point binary")
+    return (points.mapInArrow(order, "turn int, sides binary, id long, family long, point binary")
             .repartitionByRange("turn", "sides", "id").sortWithinPartitions("turn", "sides", "id")
             .mapInArrow(compare, _GRAPH))
 
 
-def shortest_lists(graph: DataFrame, cosine: float, turn: int) -> DataFrame:
-    """The best neighbours of each vector.  Lists hold ``LIST`` of them, and twice
-    as many each turn as long as all are links."""
+def shortest_lists(graph: DataFrame, points: DataFrame) -> DataFrame:
+    """The nearest ``LIST`` known neighbours of each vector outside its family."""
     best = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    place = F.row_number().over(best)
-    return (graph.repartition("id").groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
-            .withColumn("place", place).where(F.col("place") <= LIST * 2**turn)
-            .where((F.col("place") <= LIST) | (F.col("cosine") >= cosine)))
-
-
-def introduce(graph: DataFrame, points: DataFrame, most: int = LIST) -> DataFrame:
-    """Pairs among the neighbours of each vector that improve either's list."""
-    worst = graph.groupBy("id").agg(F.min("cosine").alias("worst"))
+    family = points.select("id", "family")
+    return (graph.groupBy("id", "other").agg(F.max("cosine").alias("cosine"))
+            .join(family.withColumnsRenamed({"id": "other", "family": "theirs"}), "other")
+            .join(family, "id").where("family != theirs").select("id", "other", "cosine")
+            .withColumn("place", F.row_number().over(best)).where(F.col("place") <= LIST).drop("place"))
+
+
+def introduce(graph: DataFrame, points: DataFrame, cosine: float, most: int = LIST) -> DataFrame:
+    """Pairs among the neighbours of each vector that improve either's list,
+    and what joins linked ones."""
+    worst = graph.groupBy("id").agg(
+        F.when(F.count(F.lit(1)) >= LIST, F.min("cosine")).otherwise(F.lit(-1.0)).cast("float").alias("worst"))
     known = Window.partitionBy("other").orderBy(F.xxhash64("id", "other"))
     back = (graph.withColumn("nth", F.row_number().over(known)).where(F.col("nth") <= 2 * LIST)
             .select(F.col("other").alias("host"), F.col("id").alias("guest")))
-    guests = graph.where(F.col("place") <= 2 * LIST).select(
-        F.col("id").alias("host"), F.col("other").alias("guest")).unionByName(back).distinct()
-    met = (guests.join(points.join(worst, "id").withColumnRenamed("id", "guest"), "guest")
-           .select("host", "guest", "point", "worst"))
+    guests = graph.select(F.col("id").alias("host"), F.col("other").alias("guest")).unionByName(back).distinct()
+    known_points = points.join(worst, "id", "left").select(
+        F.col("id").alias("guest"), "point", "family", F.coalesce("worst", F.lit(-1.0).cast("float")).alias("worst"))
+    met = guests.join(known_points, "guest").select("host", "guest", "point", "family", "worst")
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -144,48 +165,64 @@ def introduce(graph: DataFrame, points: DataFrame, most: int = LIST) -> DataFram
     def gather(table: pa.Table) -> pa.RecordBatch:
         if not table.num_rows:
             return _found([])
-        host, ids = table.column("host").to_numpy(), table.column("guest").to_numpy()
+        host, ids, family = (table.column(c).to_numpy() for c in ("host", "guest", "family"))
         rows, low = _rows(table.column("point"), np.float32), table.column("worst").to_numpy()
         cuts = [0, *(np.flatnonzero(np.diff(host)) + 1).tolist(), len(host)]
-        return _found([x for a, b in zip(cuts, cuts[1:]) for x in _best(ids[a:b], rows[a:b], low[a:b], most)])
+        return _found([x for a, b in zip(cuts, cuts[1:]) for x in _best(
+            ids[a:b], rows[a:b], family[a:b], low[a:b], most, cosine)])
 
     return met.repartition("host").sortWithinPartitions("host").mapInArrow(meet, _GRAPH)
 
 
-def _true_links(points: DataFrame, cosine: float) -> dict[int, int]:
-    """How many vectors each vector of a fixed-size sample is really linked with."""
-    sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
-    ids = np.array([r.id for r in sample], np.int64)
+def audit_links(points: DataFrame, cosine: float, turn: int) -> tuple[float, DataFrame]:
+    """Compare a new sample of vectors, linked ones first, with all others: the
+    mean share of a vector's links inside its family, and links to other families."""
+    sample = points.orderBy(F.col("family") == F.col("id"), F.xxhash64(F.lit(turn), "id")).limit(SAMPLE).collect()
+    ids, own = (np.array([r[c] for r in sample], np.int64) for c in ("id", "family"))
     rows = np.array([np.frombuffer(r.point, np.float32) for r in sample])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = np.zeros(len(ids), np.int64)
         for batch in batches:
-            near = rows @ _rows(batch.column("point"), np.float32).T >= cosine
-            n += (near & (ids[:, None] != batch.column("id").to_numpy())).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], ["id", "n"])
+            if batch.num_rows:
+                others, family = batch.column("id").to_numpy(), batch.column("family").to_numpy()
+                near = rows @ _rows(batch.column("point"), np.float32).T >= cosine
+                i, j = np.nonzero(near & (ids[:, None] != others))
+                _, first, n = np.unique(np.stack([i, family[j]]), axis=1, return_index=True, return_counts=True)
+                i, j = i[first], j[first]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (ids[i], others[j], own[i] == family[j], family[j], n)],
+                    ["id", "other", "inside", "family", "n"])
 
-    found = points.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    return {r.id: r.n for r in found.where("n > 0").collect()}
+    found = stored(points.mapInArrow(count, "id long, other long, inside boolean, family long, n long")
+                   .groupBy("id", "family", "inside").agg(F.min("other").alias("other"), F.sum("n").alias("n")), "audit")
+    share = found.groupBy("id").agg((F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)) / F.sum("n")).alias("share"))
+    mean = share.agg(F.avg("share")).first()[0]
+    return 1.0 if mean is None else mean, found.where("not inside").select("id", "other")
 
 
-def neighbour_graph(points: DataFrame, cosine: float) -> DataFrame:
-    """``(id, other, cosine, place)`` refined until the audited recall is high
-    or a round improves nothing."""
-    truth = _true_links(points, cosine)
-    turn = 0
-    graph = stored(shortest_lists(first_graph(points), cosine, turn), "neighbours")
+def find_families(points: DataFrame, cosine: float) -> DataFrame:
+    """``(node, component)`` for vectors that links join to a smaller one,
+    refined until the audit finds nearly all links."""
+    placed, turn = points.withColumn("family", F.col("id")), 0
+    links = graph = None
     while True:
+        orders = range(ORDERS * (2**turn - 1), ORDERS * (2**(turn + 1) - 1))
+        found = compare_in_orders(placed, orders, 0 if turn else LIST, cosine)
+        if turn:
+            found = found.unionByName(introduce(graph, placed, cosine))
+        found = stored(found, "neighbours")
+        joined = found.where(F.col("cosine") == JOINED).select(F.col("id").alias("src"), F.col("other").alias("dst"))
+        families = component_links(joined if links is None else links.unionByName(joined))
+        links = families.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        placed = stored(points.join(families.withColumnRenamed("node", "id"), "id", "left")
+                        .select("id", "point", F.coalesce("component", "id").alias("family")), "placed")
+        share, missed = audit_links(placed, cosine, turn)
+        links = links.unionByName(missed.toDF("src", "dst"))
+        if share >= RECALL:
+            return families if missed.isEmpty() else component_links(links)
+        near = found.where(F.col("cosine") < JOINED)
+        graph = stored(shortest_lists(near if graph is None else graph.unionByName(near), placed), "lists")
         turn += 1
-        better = stored(introduce(graph, points), "introduced")
-        if better.isEmpty():
-            return graph
-        graph = stored(shortest_lists(graph.drop("place").unionByName(better), cosine, turn), "neighbours")
-        rows = (graph.where(F.col("cosine") >= cosine).where(F.col("id").isin(list(truth)))
-                .groupBy("id").count().collect()) if truth else []
-        most = {i: min(n, LIST) for i, n in truth.items()}
-        if sum(min(r["count"], most[r.id]) for r in rows) >= RECALL * sum(most.values()):
-            return graph
 
 
 def _confirm(cosine: float):
@@ -256,9 +293,7 @@ def _linked(first: DataFrame, cosine: float) -> tuple[DataFrame, DataFrame]:
 
     points = stored(first.select("id", "unit").mapInArrow(shorten, "id long, point binary"), "points")
     near = cosine - 1e-5  # single precision may fall just short
-    graph = neighbour_graph(points, near)
-    families = component_links(graph.where(F.col("cosine") >= near).select(
-        F.col("id").alias("src"), F.col("other").alias("dst")))
+    families = find_families(points, near)
     families = families.unionByName(families.select(F.col("component").alias("node"), "component").distinct())
     extent = families.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), "blocks")

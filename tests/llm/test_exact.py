@@ -129,6 +129,32 @@ def test_near_vectors(points):
     assert all(got[i] == (0, i) for i in rows if i not in good)
 
 
+def near_vectors_by_hand(x):
+    x = x / np.linalg.norm(x, axis=1)[:, None]
+    linked = x @ x.T >= 0.9
+    label = np.arange(len(x))
+    while (new := np.where(linked, label, len(x)).min(axis=1)).tolist() != label.tolist():
+        label = new
+    return {i: (int(linked[i].sum()) - 1, int(label[i])) for i in range(len(x))}
+
+
+def test_near_vectors_join_tight_groups(spark):
+    """Each of 50 pairs of groups has 20 close vectors a side and farther links across."""
+    rng = np.random.RandomState(5)
+    rows = []
+    for _ in range(50):
+        a, b = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        for centre in (a, 0.93 * a + np.sqrt(1 - 0.93**2) * b):
+            rows += [centre + rng.normal(scale=0.005, size=64) for _ in range(20)]
+    x = np.array(rows)
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    across = unit[:20] @ unit[20:40].T
+    assert 0.9 < across.min() and across.max() < 0.96
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(table).collect()}
+    assert got == near_vectors_by_hand(x)
+
+
 def test_top_k(points):
     vectors = points.selectExpr("vec_id AS id", "embedding AS vector", "unit")
     got = {(r.query_id, r.rank): (r.id, r.score) for r in top_k(vectors.where("id % 20 = 0"), vectors, 4, tile=50).collect()}
