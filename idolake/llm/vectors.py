@@ -6,9 +6,11 @@ keeps a list of the nearest vectors outside its family, so close copies never
 crowd out farther links.  Each turn, vectors introduce their neighbours to each
 other, and twice as many new orders are compared as in the turn before.
 
-After each turn a sample of vectors, linked ones first, is compared with all
-others.  Refinement goes on until nearly all links lie inside families; the
-links that do not are added.
+Two audits decide when to stop.  Probes, made at exactly the threshold from a
+sample of vectors, must nearly all meet the vector that they were made from: a
+table with few links needs as many orders as any other of its size.  Then a
+sample of vectors, linked ones first, is compared with all others, and nearly
+all links must lie inside families; the links that do not are added.
 
 Inside a family, in blocks of bounded size, all cosines are computed in double
 precision, which confirms links and counts them.
@@ -64,8 +66,8 @@ def _rows(column, dtype=np.float64) -> np.ndarray:
     return np.frombuffer(b"".join(parts), dtype).reshape(len(parts), -1)
 
 
-#: In place of a cosine: both are of one family.
-JOINED = 2.0
+#: In place of a cosine: both are of one family; a probe was found.
+JOINED, PROBED = 2.0, 3.0
 
 
 def _best(ids: np.ndarray, rows: np.ndarray, family: np.ndarray, worst: np.ndarray, most: int,
@@ -100,28 +102,48 @@ def _found(parts: list[tuple]) -> pa.RecordBatch:
 _GRAPH = "id long, other long, cosine float"
 
 
-def compare_in_orders(points: DataFrame, orders: range, most: int, cosine: float) -> DataFrame:
-    """Neighbours near each other in some order of random projections, and
-    what joins linked ones."""
+def _probe(vector: np.ndarray, seed: int, cosine: float) -> np.ndarray:
+    """A vector at the given cosine from another, in a random direction."""
+    aside = np.random.RandomState(seed % 2**32).normal(size=len(vector))
+    aside -= (aside @ vector) * vector
+    return cosine * vector + np.sqrt(max(0.0, 1 - cosine**2)) * aside / max(np.sqrt(aside @ aside), 1e-9)
+
+
+def compare_in_orders(points: DataFrame, orders: range, most: int, cosine: float, probed: list[int]) -> DataFrame:
+    """Neighbours near each other in some order of random projections, what
+    joins linked ones, and which probes of the vectors ``probed`` were found."""
     def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _rows(batch.column("point"), np.float32)
+            ids, rows = batch.column("id").to_numpy(), _rows(batch.column("point"), np.float32)
+            family = batch.column("family").to_numpy()
+            chosen = np.flatnonzero(np.isin(ids, probed))
+            probes = [_probe(rows[i].astype(float), int(ids[i]), cosine).astype(np.float32) for i in chosen]
+            rows = np.concatenate([rows, np.array(probes, np.float32).reshape(len(probes), rows.shape[1])])
+            ids, family = np.concatenate([ids, ids[chosen]]), np.concatenate([family, family[chosen]])
+            probe = pa.array(np.arange(len(ids)) >= batch.num_rows)
+            point = pa.array([x.tobytes() for x in rows], pa.binary())
             for turn in orders:
                 planes = np.random.RandomState(turn).normal(size=(rows.shape[1], 32)).astype(np.float32)
                 sides = np.packbits(rows @ planes > 0, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), turn, np.int32)), pa.array([x.tobytes() for x in sides]),
-                     batch.column("id"), batch.column("family"), batch.column("point")],
-                    ["turn", "sides", "id", "family", "point"])
+                     pa.array(ids), pa.array(family), probe, point],
+                    ["turn", "sides", "id", "family", "probe", "point"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, rows = batch.column("id").to_numpy(), _rows(batch.column("point"), np.float32)
-            family = batch.column("family").to_numpy()
-            yield _found([x for a in range(0, len(ids), NEAR // 2) for x in _best(
-                ids[a:a + NEAR], rows[a:a + NEAR], family[a:a + NEAR], np.full(len(ids[a:a + NEAR]), -1.0), most, cosine)])
-
-    return (points.mapInArrow(order, "turn int, sides binary, id long, family long, point binary")
+            family, out = batch.column("family").to_numpy(), []
+            probe = batch.column("probe").to_numpy(zero_copy_only=False)
+            for a in range(0, len(ids), NEAR // 2):
+                real = a + np.flatnonzero(~probe[a:a + NEAR])
+                for i in a + np.flatnonzero(probe[a:a + NEAR]):
+                    if (rows[real[family[real] == family[i]]] @ rows[i] >= cosine - 1e-5).any():
+                        out.append((ids[i:i + 1], ids[i:i + 1], np.full(1, PROBED, np.float32)))
+                out += _best(ids[real], rows[real], family[real], np.full(len(real), -1.0), most, cosine)
+            yield _found(out)
+
+    return (points.mapInArrow(order, "turn int, sides binary, id long, family long, probe boolean, point binary")
             .repartitionByRange("turn", "sides", "id").sortWithinPartitions("turn", "sides", "id")
             .mapInArrow(compare, _GRAPH))
 
@@ -202,24 +224,29 @@ def audit_links(points: DataFrame, cosine: float, turn: int) -> tuple[float, Dat
 
 def find_families(points: DataFrame, cosine: float) -> DataFrame:
     """``(node, component)`` for vectors that links join to a smaller one,
-    refined until the audit finds nearly all links."""
-    placed, turn = points.withColumn("family", F.col("id")), 0
+    refined until both audits find nearly all links."""
+    probed = [r.id for r in points.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE).collect()]
+    placed, met, turn = points.withColumn("family", F.col("id")), set(), 0
     links = graph = None
     while True:
         orders = range(ORDERS * (2**turn - 1), ORDERS * (2**(turn + 1) - 1))
-        found = compare_in_orders(placed, orders, 0 if turn else LIST, cosine)
+        found = compare_in_orders(placed, orders, 0 if turn else LIST, cosine, probed)
         if turn:
             found = found.unionByName(introduce(graph, placed, cosine))
         found = stored(found, "neighbours")
+        met |= {r.id for r in found.where(F.col("cosine") == PROBED).select("id").distinct().collect()}
         joined = found.where(F.col("cosine") == JOINED).select(F.col("id").alias("src"), F.col("other").alias("dst"))
         families = component_links(joined if links is None else links.unionByName(joined))
         links = families.select(F.col("node").alias("src"), F.col("component").alias("dst"))
         placed = stored(points.join(families.withColumnRenamed("node", "id"), "id", "left")
                         .select("id", "point", F.coalesce("component", "id").alias("family")), "placed")
-        share, missed = audit_links(placed, cosine, turn)
-        links = links.unionByName(missed.toDF("src", "dst"))
-        if share >= RECALL:
-            return families if missed.isEmpty() else component_links(links)
+        # A sample that holds the whole table leaves nothing to search for.
+        whole = len(probed) < SAMPLE
+        if whole or len(met) >= RECALL * len(probed):
+            share, missed = audit_links(placed, cosine, turn)
+            links = links.unionByName(missed.toDF("src", "dst"))
+            if whole or share >= RECALL:
+                return families if missed.isEmpty() else component_links(links)
         near = found.where(F.col("cosine") < JOINED)
         graph = stored(shortest_lists(near if graph is None else graph.unionByName(near), placed), "lists")
         turn += 1

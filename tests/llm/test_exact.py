@@ -155,6 +155,20 @@ def test_near_vectors_join_tight_groups(spark):
     assert got == near_vectors_by_hand(x)
 
 
+def test_near_vectors_find_rare_pairs(spark):
+    """200 pairs at a cosine of 0.91 among 20,000 vectors without other links."""
+    rng = np.random.RandomState(6)
+    x = rng.normal(size=(20_000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    aside = rng.normal(size=(200, 64))
+    aside -= (aside * x[:200]).sum(axis=1)[:, None] * x[:200]
+    x[-200:] = 0.91 * x[:200] + np.sqrt(1 - 0.91**2) * aside / np.linalg.norm(aside, axis=1)[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = near_vectors(table).where("n_links > 0 and not kept").collect()
+    assert {(r.component_id, r.vec_id) for r in found} <= {(i, 19_800 + i) for i in range(200)}
+    assert len(found) >= 196
+
+
 def test_top_k(points):
     vectors = points.selectExpr("vec_id AS id", "embedding AS vector", "unit")
     got = {(r.query_id, r.rank): (r.id, r.score) for r in top_k(vectors.where("id % 20 = 0"), vectors, 4, tile=50).collect()}
