@@ -35,8 +35,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, and one row of each id."""
-    others = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    """Keep one document of each group of near-duplicates, and one row of each id.
+
+    Training suffers from looser copies too, so texts count as near-duplicates
+    from a similarity of 0.8."""
+    others = near_duplicates(docs, percent=80).where(~F.col("kept")).select("doc_id").distinct()
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return (docs.join(others, "doc_id", "left_anti").withColumn("_nth", nth)
             .where("_nth = 1 or doc_id is null").select(*docs.columns))

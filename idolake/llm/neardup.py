@@ -28,7 +28,8 @@ from .words import Words, mix, powers, slices, words
 HASHES = 64
 TREES = 10
 NEIGHBOURS = 6
-AGREE = 0.65
+#: Signatures of linked texts agree by at most this much less than their sets.
+SLACK = 0.2
 BLOCK_SHINGLES = 1_000_000
 BLOCK_DOCUMENTS = 1024
 
@@ -95,7 +96,7 @@ class _Joined:
 
 
 def forest_candidates(signed: DataFrame, trees: int = TREES, neighbours: int = NEIGHBOURS,
-                      agree: float = AGREE) -> DataFrame:
+                      agree: float = 0.85 - SLACK) -> DataFrame:
     """``(src, dst)`` for neighbours in some tree whose signatures agree."""
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         orders = [np.random.RandomState(t).permutation(HASHES) for t in range(trees)]
@@ -204,7 +205,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     # One document, the smallest key, stands for all with the same set.
     first = some.groupBy("same").agg(F.min_by(F.struct("key", "n_shingles", "signature"), "key").alias("s"))
     first = stored(first.select("same", "s.*"), "distinct-sets")
-    candidates = forest_candidates(first)
+    candidates = forest_candidates(first, agree=percent / 100 - SLACK)
     near = component_links(candidates)
     near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
     families = near.join(first.select(F.col("key").alias("node"), "n_shingles"), "node")
