@@ -55,8 +55,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin out documents so that sources reach their target weights."""
-    pieces, _, _ = mix(docs)
-    return (mixed_documents(docs, pieces)
+    # Ids may be missing, so rows are told apart by a number of their own.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows-to-mix")
+    pieces, _, _ = mix(rows, key="_row")
+    return (mixed_documents(rows, pieces, key="_row")
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 

@@ -1,6 +1,8 @@
 """Stages from raw documents to training sequences, on small made-up rows."""
 
-from corpus_pipeline import keep_one_of_near_duplicates
+import random
+
+from corpus_pipeline import STAGES, keep_one_of_near_duplicates
 
 
 def test_near_duplicates_from_four_fifths(spark):
@@ -9,3 +11,15 @@ def test_near_duplicates_from_four_fifths(spark):
     texts = [words, words[:-19] + [f"x{i}" for i in range(19)], words[:-30] + [f"y{i}" for i in range(30)]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert sorted(r.doc_id for r in keep_one_of_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_rows_without_id_pass_all_stages(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    rows = [(None if i in (3, 7) else i, text(), "en", "web", 0) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in STAGES:
+        docs = stage(spark, docs, "")
+        if name == "mixing":
+            assert sorted(r.text for r in docs.where("doc_id is null").collect()) == sorted([rows[3][1], rows[7][1]])
+    assert docs.where("doc_id is null").count() >= 2
