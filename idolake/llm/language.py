@@ -21,6 +21,7 @@ from .words import carried, renamed, slices
 
 HIDDEN = 16
 LONGEST = 24
+PER_TEXT = 200
 KNOWN_WORDS = 250_000
 UNKNOWN = "und"
 LETTER = r"\p{L}"
@@ -136,7 +137,8 @@ def train_language(labelled: DataFrame, documents: int = 4000, words: int = 40_0
 
     At most about ``documents`` rows take part, spread evenly over the
     languages and chosen by a hash of the key, and at most ``words`` word
-    occurrences of each language."""
+    occurrences of each language, ``PER_TEXT`` from each text.  Runs without spaces
+    that are longer than ``LONGEST`` bytes count as several words."""
     rows = labelled.where("text is not null and lang is not null")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -146,12 +148,14 @@ def train_language(labelled: DataFrame, documents: int = 4000, words: int = 40_0
     for lang, n in counts.items():
         part = F.when(F.col("lang") == lang, F.lit(int(1e6 * min(1.0, documents / len(counts) / n)))).otherwise(part)
     # A few hundred words from anywhere in a text tell its language.
+    runs = F.regexp_extract_all("text", F.lit(rf"\S{{1,{LONGEST}}}"), F.lit(0))
     spread = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < part).select(
-        "lang", F.slice(F.shuffle(F.split("text", r"\s+"), 1), 1, 200).alias("words"))
+        "lang", F.slice(F.shuffle(runs, 1), 1, PER_TEXT).alias("words"))
     found: dict[str, list[bytes]] = {lang: [] for lang in languages}
     for row in spread.orderBy(F.xxhash64("words")).toLocalIterator():
         if len(found[row.lang]) < words:
-            found[row.lang] += [w.encode()[:LONGEST] for w in row.words if w]
+            found[row.lang] += [w[i:i + LONGEST] for w in map(str.encode, row.words)
+                                for i in range(0, len(w), LONGEST)][:PER_TEXT]
     network = ByteNetwork(languages)
     # Every language weighs the same: short lists repeat.
     every = [(w, i) for i, lang in enumerate(languages) for w in

@@ -74,3 +74,13 @@ def test_models_on_held_out_rows(spark, labelled):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 ... 7")], "doc_id long, text string")
     assert {r.lang_pred for r in identify_language(odd, train_language(train)).collect()} == {"und"}
     assert judge_toxicity(odd, train_toxicity(train.select("key", "text"), train.select("key", "toxic"))).where("score < 0.5").count() == 3
+
+
+def test_languages_without_spaces(spark):
+    """Invented texts that begin alike and differ only after their first 24 bytes."""
+    rng = random.Random(8)
+    rows = [(i, "m" * 24 + "".join(rng.choices(("abcde", "vwxyz")[i % 2], k=300)), ("one", "two")[i % 2])
+            for i in range(60)]
+    docs = spark.createDataFrame(rows, "key long, text string, lang string")
+    found = identify_language(docs, train_language(docs), key="key").collect()
+    assert {r.key: r.lang_pred for r in found} == {i: lang for i, _, lang in rows}
