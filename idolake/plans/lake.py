@@ -30,7 +30,8 @@ from ..operators import profiling, star
 from ..operators.cleaning import LINE, dedup_keep_first, surplus_copies
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
 from ..session import stored
-from ..sources.csv import COMMA, SEMICOLON, Dialect, read_csv_raw, read_csv_typed, write_csv
+from ..sources.csv import (COMMA, CORRUPT, SEMICOLON, Dialect, field_count, read_csv_checked, read_csv_raw,
+                           read_csv_typed, write_csv)
 from ..sources.inventory import list_layer
 from ..sources.sinks import write_table
 from ..sources.tables import LISTING_TABLES
@@ -227,6 +228,17 @@ def _check_whole(spark: SparkSession, df: DataFrame, path: str, dialect: Dialect
         raise ValueError(f"{broken} ends inside a quoted field")
 
 
+def _with_overlong(spark: SparkSession, df: DataFrame, path: str, dialect: Dialect) -> tuple[DataFrame, int]:
+    """``df`` and its number of records with more fields than the header; if
+    there are any, with their whole raw text in ``_corrupt_record``."""
+    if CORRUPT in df.columns:
+        raise ValueError(f"{path} has a column {CORRUPT}, which is kept for over-long records")
+    checked = stored(read_csv_checked(spark, path, df.columns, dialect), "checked")
+    overlong = field_count(F.col(CORRUPT), dialect.sep, dialect.quote) > len(df.columns)
+    n = checked.where(overlong).count()
+    return (checked.withColumn(CORRUPT, F.when(overlong, F.col(CORRUPT))) if n else df), n
+
+
 def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
                   dialects: dict[str, Dialect] | None = None, parallelism: int = 4,
                   raise_errors: bool = False) -> DataFrame:
@@ -237,7 +249,9 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
     name, or with the name of a typed table, are a 'collision'; those without
     a header or cut off inside a quoted field have 'failed'.  Neither writes
     anything, ``error`` says why, and the others go on, unless
-    ``raise_errors`` is set."""
+    ``raise_errors`` is set.  A dataset with records longer than its header is
+    'overlong': its table has their whole text in ``_corrupt_record``, and
+    ``error`` their number."""
     dialects = {**LAYER_DIALECTS, **(dialects or {})}
     listed = []
     for layer in layers:
@@ -262,9 +276,12 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
                     raise ValueError(message)
                 return (layer, obj, table, len(df.columns), df.count(), "collision", message)
             _check_whole(spark, df, path, dialects[layer])
+            df, overlong = _with_overlong(spark, df, path, dialects[layer])
             write_table(df, target, lake.fmt)
-            stored = spark.read.format(lake.fmt).load(target)
-            return (layer, obj, table, len(stored.columns), stored.count(), "ok", None)
+            written = spark.read.format(lake.fmt).load(target)
+            status, message = ("overlong", f"{overlong} records have more fields than the header; "
+                               f"{CORRUPT} holds their whole text") if overlong else ("ok", None)
+            return (layer, obj, table, len(written.columns), written.count(), status, message)
         except Exception as exc:
             if raise_errors:
                 raise

@@ -97,3 +97,15 @@ def test_convert_layer_carries_on_past_bad_objects(spark):
     assert lake.read(spark, "silver", "idols").dtypes == [("x", "bigint")]
     with pytest.raises(ValueError):
         L.convert_layer(spark, lake, layers=("silver",), raise_errors=True)
+
+
+def test_convert_layer_keeps_fields_beyond_the_header(spark):
+    lake = _lake()
+    write_csv(spark.createDataFrame([("1", "a")], "x string, y string"), lake.csv("bronze", "long"), COMMA)
+    # A made-up record with one field too many.
+    with open(lake.csv("bronze", "long") + "/part-long.csv", "w", encoding="utf-8") as file:
+        file.write("x,y\n2,b,extra\n")
+    row = L.convert_layer(spark, lake, layers=("bronze",)).first()
+    assert (row.status, row.rows) == ("overlong", 2) and row.error.startswith("1 records")
+    kept = {r.x: r._corrupt_record for r in spark.read.parquet(lake.converted("bronze", "long")).collect()}
+    assert kept["1"] is None and kept["2"].strip() == "2,b,extra"
