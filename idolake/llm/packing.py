@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -47,18 +46,21 @@ def combinations(steps: int, deepest: int = 3) -> np.ndarray:
 
 
 def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``x >= 0`` that minimises ``|a x - b|``, by an active-set search."""
+    """``x >= 0`` that minimises ``|a x - b|``, by an active-set search.
+
+    Products are summed by ``einsum``, which keeps a task to its own thread."""
     x, free = np.zeros(a.shape[1]), np.zeros(a.shape[1], bool)
-    gram, goal = a.T @ a, a.T @ b
-    tolerance = 1e-7 * max(1.0, np.abs(goal).max(initial=0.0))
+    slopes = lambda rest: np.einsum("ij,i->j", a, rest)
+    tolerance = 1e-7 * max(1.0, np.abs(slopes(b)).max(initial=0.0))
     for _ in range(3 * len(b)):
-        slope = np.where(free, -np.inf, goal - gram @ x)
+        at = np.flatnonzero(free)
+        slope = np.where(free, -np.inf, slopes(b - np.einsum("ij,j->i", a[:, at], x[at])))
         if slope.max(initial=-np.inf) <= tolerance:
             break
         free[np.argmax(slope)] = True
         while True:
             at = np.flatnonzero(free)
-            best = np.linalg.lstsq(gram[np.ix_(at, at)], goal[at], rcond=None)[0]
+            best = _least_squares(a[:, at], b)
             if best.min(initial=1.0) > 0:
                 x[:] = 0
                 x[at] = best
@@ -73,6 +75,14 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return x
 
 
+def _least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    gram = np.einsum("ij,ik->jk", a, a)
+    try:
+        return np.linalg.solve(gram + 1e-9 * np.eye(len(gram)), np.einsum("ij,i->j", a, b))
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(a, b, rcond=None)[0]
+
+
 def plan_windows(lengths: np.ndarray, window: int = WINDOW, step: int = 16) -> tuple[list[np.ndarray], np.ndarray]:
     """Pieces (by index) of each window that a combination fills, and the pieces left over."""
     size = -(-lengths // step)
@@ -176,14 +186,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
         content = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_tokenizer(content.value, end)
+        encoder = word_tokenizer(content.value)
         packer = _Packer(window, TaskContext.get().partitionId() << 40)
         held = 0
         for batch in slices(batches):
-            texts = pc.fill_null(batch.column("text"), "").cast(pa.binary()).to_pylist()
-            ids, lengths = encoder.encode(texts)
-            ends = np.cumsum(lengths)
-            for own, a, b in zip(batch.column("key").to_pylist(), ends - lengths, ends):
+            ids, lengths = encoder.encode(batch.column("text"))
+            ids = np.insert(ids, np.cumsum(lengths), end)
+            ends = np.cumsum(lengths + 1)
+            for own, a, b in zip(batch.column("key").to_pylist(), (ends - lengths - 1).tolist(), ends.tolist()):
                 packer.add(own, ids[a:b])
             held += len(ids)
             if held >= GROUP_TOKENS:
@@ -193,7 +203,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, key: str = "doc_id", te
                 yield packer.batch()
         packer.pack(last=True)
         yield packer.batch()
-        encoder.clear()
 
     rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"))
     return rows.mapInArrow(pack, "key long, start long, length long, ids binary, doc_tokens long, "

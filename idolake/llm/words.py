@@ -21,8 +21,8 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A"):ord("Z") + 1] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
 _RANDOM = np.random.RandomState(20).randint(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _RANDOM[_SPACE] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -114,7 +114,7 @@ def words(column: pa.Array, lower: bool = False) -> Words:
     """The words of each text in ``column``; ``lower`` maps A-Z to a-z first."""
     data, offsets = utf8(column)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     inside = ~_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
