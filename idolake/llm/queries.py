@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .bpe import decode_ids, encode_texts
 from .language import identify_language, train_language
 from .mixing import mix
 from .neardup import near_duplicates
@@ -113,3 +114,13 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *map(count, KINDS),
                         F.sha2(line(F.col("plain")).cast("binary"), 256).alias("base_sha256"),
                         line(F.col("spans")).alias("spans"))
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text that they decode to."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(_table(spark, root, "documents"), tokenizer), tokenizer)
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                          digest(F.col("text")).alias("decoded_sha256"))
