@@ -1,6 +1,6 @@
 """One function of ``(spark, root)`` for each job over the tables ``documents``,
-``embeddings`` and ``labels``: it applies the operator to the whole table and
-returns a digest with one row per document, vector, hit or piece.
+``embeddings``, ``labels`` and ``benchmark``: it applies the operator to the whole
+table and returns a digest with one row per document, vector, hit, piece or count.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
+from .audit import audit_filters
 from .bpe import decode_ids, encode_texts
 from .language import identify_language, train_language
 from .mixing import mix
@@ -18,6 +19,7 @@ from .neardup import near_duplicates
 from .packing import pack_documents
 from .passages import drop_repeats
 from .private import KINDS, find_private, labelled_examples, train_field
+from .resample import resample
 from .ring import shard_rows
 from .topk import top_k
 from .toxicity import judge_toxicity, train_toxicity
@@ -124,3 +126,13 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
                           digest(F.col("text")).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, alone and together."""
+    return audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def resample_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document towards the benchmark texts, and the tenth drawn by it."""
+    return resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
