@@ -70,6 +70,15 @@ def inference_checks(df: DataFrame) -> list[Column]:
     return exprs
 
 
+def deduced_type(values: int, not_integer: int, not_decimal: int, not_boolean: int) -> str:
+    """The type of a text column from its number of values and of those failing each test."""
+    if values and not not_integer:
+        return "bigint"
+    if not not_decimal:
+        return "double"
+    return "boolean" if not not_boolean else "string"
+
+
 def infer_types(df: DataFrame) -> list[tuple[str, str]]:
     """[(column, inferred type name)] for every column of ``df`` (after null
     tokens are mapped).  Runs one aggregate job when text columns exist."""
@@ -80,16 +89,7 @@ def infer_types(df: DataFrame) -> list[tuple[str, str]]:
         if not isinstance(f.dataType, T.StringType):
             out.append((f.name, spark_type_name(f.dataType)))
             continue
-        if row[f"n{i}"] == 0:
-            kind = "double"
-        elif row[f"i{i}"] == 0:
-            kind = "bigint"
-        elif row[f"d{i}"] == 0:
-            kind = "double"
-        elif row[f"b{i}"] == 0:
-            kind = "boolean"
-        else:
-            kind = "string"
+        kind = deduced_type(*(row[f"{test}{i}"] for test in "nidb"))
         out.append((f.name, kind))
     return out
 

@@ -7,11 +7,11 @@ when it is a JSON integer or a string of an optional sign and digits.  Any
 other present counter (such as "12.0" or "many") makes the whole response
 unusable, so zero and NULL never get confused.
 
-The body is parsed once, as the first of two array elements so that text after
-it shows, into a VARIANT, and the statistics object is fetched
-once; both are staged as their own columns so the optimizer keeps them
-computed once per row instead of inlining them into every use.  Reasons
-for failures are only worked out on rows that fail.
+The body is parsed once into a VARIANT, as the first of two array elements.  The
+second is a hash of the body, which no text after the object can stand in for.
+The statistics object is fetched once; both are staged as their own columns so
+the optimizer keeps them computed once per row instead of inlining them into
+every use.  Reasons for failures are only worked out on rows that fail.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
     per stage, whatever the number of expressions)."""
     b, code = q(body), q(status)
     digits, obj = sql_literal(_DIGITS), sql_literal(_OBJECT_START)
-    staged = df.selectExpr("*", f"try_parse_json(concat('[', {b}, ',0]')) AS __doc")
+    staged = df.selectExpr("*", f"sha2({b}, 256) AS __end").selectExpr(
+        "*", f"""try_parse_json(concat('[', {b}, ',"', __end, '"]')) AS __doc""")
     staged = staged.selectExpr(
         "*", "try_variant_get(__doc, '$[0].items[0].statistics', 'map<string,variant>') AS __st")
     staged = staged.selectExpr("*", *[f"element_at(__st, '{key}') AS __node_{name}"
@@ -52,7 +53,8 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
     staged = staged.selectExpr("*", f"""CASE
         WHEN {code} IS NULL OR {code} != 200
           THEN concat('http_', coalesce(CAST({code} AS STRING), 'null'))
-        WHEN __doc IS NULL OR try_variant_get(__doc, '$[2]', 'variant') IS NOT NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
+        WHEN __doc IS NULL OR NOT (try_variant_get(__doc, '$[1]', 'string') <=> __end)
+          OR try_variant_get(__doc, '$[2]', 'variant') IS NOT NULL OR NOT ({b} RLIKE {obj}) THEN 'malformed_json'
         WHEN __st IS NULL THEN CASE
             WHEN try_variant_get(__doc, '$[0].items', 'array<variant>') IS NULL
               OR size(try_variant_get(__doc, '$[0].items', 'array<variant>')) = 0 THEN 'no_items'
@@ -60,7 +62,7 @@ def with_statistics(df: DataFrame, status: str = "http_status", body: str = "bod
         WHEN __views IS NULL OR __likes IS NULL OR __comments IS NULL THEN 'bad_counter'
         END AS __reason""")
     fields = ", ".join(f"CASE WHEN __reason IS NULL THEN __{n} END AS {n}" for n, _ in COUNTERS)
-    temp = {"__doc", "__st", "__reason"} | {f"__{p}_{n}" for n, _ in COUNTERS
+    temp = {"__end", "__doc", "__st", "__reason"} | {f"__{p}_{n}" for n, _ in COUNTERS
                                             for p in ("node", "kind", "text")} \
         | {f"__{n}" for n, _ in COUNTERS}
     keep = [q(c) for c in staged.columns if c not in temp]

@@ -54,12 +54,13 @@ def copy_groups(df: DataFrame, key: str = LINE) -> DataFrame:
             .agg(F.min(q(key)).alias("__kept"), F.count(F.lit(1)).alias("__copies")))
 
 
-def dedup_keep_first(df: DataFrame, key: str = LINE) -> DataFrame:
+def dedup_keep_first(df: DataFrame, key: str = LINE, groups: DataFrame | None = None) -> DataFrame:
     """silver(T): one row per distinct content, keeping the smallest key.
 
-    Idempotent; column order is preserved.
+    Idempotent; column order is preserved.  ``groups`` are the stored
+    :func:`copy_groups` of ``df``, if there are any.
     """
-    groups = copy_groups(df, key)
+    groups = copy_groups(df, key) if groups is None else groups
     return groups.select(*[F.col("__kept").alias(key) if c == key else F.col(q(c)).alias(c)
                            for c in df.columns])
 
@@ -70,14 +71,14 @@ def duplicate_count(df: DataFrame, key: str = LINE) -> DataFrame:
         F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0)).cast("bigint").alias("duplicates"))
 
 
-def surplus_copies(df: DataFrame, key: str = LINE) -> DataFrame:
-    """Every surplus copy: (key, kept key of its group).
+def surplus_copies(df: DataFrame, key: str = LINE, groups: DataFrame | None = None) -> DataFrame:
+    """Every surplus copy: (key, kept key of its group); for ``groups`` see :func:`dedup_keep_first`.
 
     Only groups with copies are joined back (a small share of the table), on
     a NULL-safe equality over all content columns.
     """
     cols = content_columns(df, key)
-    dup = copy_groups(df, key).where(F.col("__copies") > 1)
+    dup = (copy_groups(df, key) if groups is None else groups).where(F.col("__copies") > 1)
     cond = reduce(lambda a, b: a & b,
                   [df[q(c)].eqNullSafe(dup[q(c)]) for c in cols])
     joined = df.join(dup, cond, "inner")

@@ -3,7 +3,7 @@
 ``Window.orderBy(...)`` with no partition key pulls a whole table into one
 task.  Here the order key is cut into cells of a linear grid between two
 bounds (one small aggregate finds them: outer quantiles, or each group's
-minimum and maximum), rows are shuffled by cell, and a window *within each cell* gives the running total
+minimum and maximum; quantiles use cells of equal row count), rows are shuffled by cell, and a window *within each cell* gives the running total
 inside the cell.  The total weight of each cell -- a table of at most
 ``cells`` rows per group, so its size is bounded by a parameter -- is
 turned into per-cell offsets by a running sum and broadcast back.
@@ -30,7 +30,7 @@ def _default_cells(df: DataFrame) -> int:
 def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None = None,
                      weight_col: str | None = None, tiebreak: list[str] | None = None,
                      out_col: str = "__before", cells: int | None = None,
-                     bounds_from: DataFrame | None = None) -> DataFrame:
+                     bounds_from: DataFrame | None = None, cell_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the total weight of the rows that come before this row
     in ``(order_col, *tiebreak)`` order within its group (0 for the first).
 
@@ -38,12 +38,16 @@ def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None
     ``out_col + 1`` a dense row number.  ``bounds_from`` (ungrouped only) is a
     cheaper DataFrame whose ``order_col`` is spread alike -- such as the raw
     table a cleaned one came from -- so the grid's bounds come from a
-    one-column scan instead of recomputing ``df``.
+    one-column scan instead of recomputing ``df``.  ``cell_col`` names a column
+    that already numbers cells in this order, which replaces the grid.
     """
     groups = list(group_cols or [])
     n_cells = cells or _default_cells(df)
     key = F.col(order_col).cast("double")
-    if groups:
+    lo = hi = F.lit(None).cast("double")
+    if cell_col:
+        framed = df
+    elif groups:
         bounds = df.groupBy(*groups).agg(F.min(key).alias("__lo"), F.max(key).alias("__hi"))
         # One row per group (a handful of groups), so broadcasting is bounded.
         framed = df.join(F.broadcast(bounds), groups)
@@ -57,7 +61,7 @@ def running_position(df: DataFrame, order_col: str, group_cols: list[str] | None
     cell = F.when(hi > lo, F.greatest(F.lit(0), F.least(
         F.lit(n_cells - 1), F.floor((key - lo) / (hi - lo) * n_cells)))).otherwise(
         (key > hi).cast("int"))
-    celled = framed.withColumn("__cell", cell.cast("bigint"))
+    celled = framed.withColumn("__cell", (F.col(cell_col) if cell_col else cell).cast("bigint"))
     w = F.col(weight_col) if weight_col else F.lit(1)
     counts = celled.groupBy(*groups, "__cell").agg(F.sum(w).alias("__cw"))
     offsets = counts.select(
@@ -106,10 +110,23 @@ def exact_quantiles(long: DataFrame, group_cols: list[str], value_col: str,
     """
     vals = long.where(F.col(value_col).isNotNull()).select(
         *group_cols, F.col(value_col).cast("double").alias("__v"))
+    return counted_quantiles(vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")),
+                             group_cols, probs)
+
+
+def value_cells(counts: DataFrame, group_cols: list[str], cells: int | None = None) -> DataFrame:
+    """Distinct values ``__v`` per group, stored in cells ``__cell`` of about
+    equal row counts that follow each other in value order.  Spark samples the
+    values to choose where to cut, so one far value does not empty the others."""
+    ranged = counts.repartitionByRange(cells or _default_cells(counts), *group_cols, "__v")
+    return stored(ranged.withColumn("__cell", F.spark_partition_id()), "value-counts")
+
+
+def counted_quantiles(counts: DataFrame, group_cols: list[str], probs: list[float]) -> DataFrame:
+    """:func:`exact_quantiles` from the number ``__c`` of each distinct value ``__v``."""
     # Four branches below read these counts, so they are computed and stored once.
-    vc = stored(vals.groupBy(*group_cols, "__v").agg(F.count(F.lit(1)).alias("__c")),
-                "value-counts")
-    pos = running_position(vc, "__v", group_cols, weight_col="__c", out_col="__start")
+    vc = value_cells(counts, group_cols)
+    pos = running_position(vc, "__v", group_cols, weight_col="__c", out_col="__start", cell_col="__cell")
     sizes = vc.groupBy(*group_cols).agg(F.sum("__c").alias("n"))
     targets = []
     for i, p in enumerate(probs):

@@ -27,11 +27,11 @@ from ..functions.formatting import decimal_comma, integer_text
 from ..functions.links import video_id
 from ..functions.nulls import map_null_tokens, q
 from ..operators import profiling, star
-from ..operators.cleaning import LINE, dedup_keep_first, surplus_copies
+from ..operators.cleaning import LINE, copy_groups, dedup_keep_first, surplus_copies
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
 from ..session import stored
-from ..sources.csv import (COMMA, CORRUPT, SEMICOLON, Dialect, field_count, read_csv_checked, read_csv_raw,
-                           read_csv_typed, write_csv)
+from ..sources.csv import (COMMA, CORRUPT, SEMICOLON, Dialect, extra_field, is_overlong, read_csv_checked,
+                           read_csv_raw, read_csv_reporting, write_csv)
 from ..sources.inventory import list_layer
 from ..sources.sinks import write_table
 from ..sources.tables import LISTING_TABLES
@@ -60,6 +60,9 @@ class Lake:
     def profile(self, name: str, kind: str) -> str:
         return f"{self.root.rstrip('/')}/silver/_profiles/{name}/{kind}"
 
+    def overlong(self, name: str) -> str:
+        return f"{self.root.rstrip('/')}/silver/_overlong/{name}"
+
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         return spark.read.format(self.fmt).load(self.table(layer, name))
 
@@ -75,14 +78,12 @@ def run_concurrently(items, fn, parallelism: int):
         return list(pool.map(fn, items))
 
 
-def profile_table(df: DataFrame, name: str, lake: Lake) -> None:
-    """Write the schema, numeric and text summaries and first surplus copies."""
-    typed, types = profiling.typed(df)
-    tables = [(name, typed, types)]
-    write_table(profiling.profile_schema(typed, name, types), lake.profile(name, "schema"))
-    write_table(profiling.describe_numeric(tables), lake.profile(name, "describe_numeric"))
-    write_table(profiling.describe_text(tables), lake.profile(name, "describe_text"))
-    copies = surplus_copies(map_null_tokens(df)).orderBy(LINE).limit(5)
+def profile_table(df: DataFrame, name: str, lake: Lake, groups: DataFrame) -> None:
+    """Write the schema, numeric and text summaries and first surplus copies;
+    ``groups`` are the stored copy groups of the cleaned table."""
+    for kind, profile in profiling.profile_in_one_pass(df, name).items():
+        write_table(profile, lake.profile(name, kind))
+    copies = surplus_copies(map_null_tokens(df), groups=groups).orderBy(LINE).limit(5)
     write_table(copies, lake.profile(name, "first_copies"))
 
 
@@ -93,20 +94,20 @@ def bronze_to_silver(spark: SparkSession, sources: dict[str, Callable[[], DataFr
     copy of repeated rows, write a typed table and a comma CSV, and profile.
 
     ``sources`` maps a table name to a function returning its raw DataFrame,
-    so a missing or unreadable table fails on its own.  Returns one status
+    so a missing or unreadable table fails on its own.  Each is read three times
+    at most: for its copies, its profile and its surplus rows.  Returns one status
     row per table: table_name, status, rows_in, duplicates, rows_out, error.
     """
     def one(name: str):
         try:
             raw = sources[name]()
-            rows_in = raw.count()
-            silver = dedup_keep_first(map_null_tokens(raw))
-            write_table(silver, lake.table("silver", name), lake.fmt)
-            stored = lake.read(spark, "silver", name)
-            write_csv(stored, lake.csv("silver", name), COMMA)
-            rows_out = stored.count()
+            cleaned = map_null_tokens(raw)
+            groups = stored(copy_groups(cleaned), "copy-groups")
+            write_table(dedup_keep_first(cleaned, groups=groups), lake.table("silver", name), lake.fmt)
+            write_csv(lake.read(spark, "silver", name), lake.csv("silver", name), COMMA)
+            rows_out, rows_in = groups.agg(F.count("*"), F.coalesce(F.sum("__copies"), F.lit(0))).first()
             if profile:
-                profile_table(raw, name, lake)
+                profile_table(raw, name, lake, groups)
             return (name, "ok", rows_in, rows_in - rows_out, rows_out, None)
         except Exception as exc:
             if raise_errors:
@@ -215,28 +216,17 @@ def _is_typed_table(spark: SparkSession, path: str, fmt: str) -> bool:
         return False
 
 
-def _check_whole(spark: SparkSession, df: DataFrame, path: str, dialect: Dialect) -> None:
-    """Raise when a CSV dataset has no header or one of its files ends inside a
-    quoted field, which is where its number of quotes is odd."""
-    if not df.columns:
+def _parsed_once(spark: SparkSession, path: str, columns: list[str], dialect: Dialect) -> tuple[DataFrame, int]:
+    """The records of a CSV dataset, stored, and how many have more fields than
+    the header; if any do, with their whole raw text in ``_corrupt_record``."""
+    if not columns:
         raise ValueError(f"{path} has no header")
-    quotes = F.length("value") - F.length(F.replace("value", F.lit(dialect.quote), F.lit("")))
-    open_files = spark.read.text(path).groupBy("_metadata.file_path").agg(
-        F.sum(quotes).alias("quotes")).where("quotes % 2 = 1")
-    broken = open_files.agg(F.min("file_path")).first()[0]
-    if broken:
-        raise ValueError(f"{broken} ends inside a quoted field")
-
-
-def _with_overlong(spark: SparkSession, df: DataFrame, path: str, dialect: Dialect) -> tuple[DataFrame, int]:
-    """``df`` and its number of records with more fields than the header; if
-    there are any, with their whole raw text in ``_corrupt_record``."""
-    if CORRUPT in df.columns:
+    if CORRUPT in columns:
         raise ValueError(f"{path} has a column {CORRUPT}, which is kept for over-long records")
-    checked = stored(read_csv_checked(spark, path, df.columns, dialect), "checked")
-    overlong = field_count(F.col(CORRUPT), dialect.sep, dialect.quote) > len(df.columns)
-    n = checked.where(overlong).count()
-    return (checked.withColumn(CORRUPT, F.when(overlong, F.col(CORRUPT))) if n else df), n
+    parsed = stored(read_csv_checked(spark, path, columns, dialect), "converted")
+    overlong = is_overlong(columns, dialect)
+    n = parsed.where(overlong).count()
+    return (parsed.withColumn(CORRUPT, F.when(overlong, F.col(CORRUPT))) if n else parsed.drop(CORRUPT)), n
 
 
 def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
@@ -275,8 +265,7 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
                 if raise_errors:
                     raise ValueError(message)
                 return (layer, obj, table, len(df.columns), df.count(), "collision", message)
-            _check_whole(spark, df, path, dialects[layer])
-            df, overlong = _with_overlong(spark, df, path, dialects[layer])
+            df, overlong = _parsed_once(spark, path, df.columns, dialects[layer])
             write_table(df, target, lake.fmt)
             written = spark.read.format(lake.fmt).load(target)
             status, message = ("overlong", f"{overlong} records have more fields than the header; "
@@ -291,16 +280,56 @@ def convert_layer(spark: SparkSession, lake: Lake, layers=LAYERS,
     return spark.createDataFrame(rows, CONVERT_SCHEMA)
 
 
+def read_bronze(spark: SparkSession, lake: Lake, name: str, strict: bool = False) -> DataFrame:
+    """A bronze CSV file with typed columns.
+
+    Its records with more fields than the header keep the fields that the header
+    names; what else they hold is written to the lake's report of the table, a
+    row each: ``line_no``, ``extra`` (the first field beyond the header) and
+    ``raw`` (the whole record).  ``strict`` raises an error instead."""
+    found = read_csv_reporting(spark, lake.csv("bronze", name), COMMA)
+    columns = [c for c in found.columns if c not in ("overlong", CORRUPT)]
+    report = found.where("overlong").select(
+        F.col(LINE).cast("bigint").alias(LINE), extra_field(columns, COMMA).alias("extra"), F.col(CORRUPT).alias("raw"))
+    write_table(report, lake.overlong(name))
+    if strict and (n := spark.read.parquet(lake.overlong(name)).count()):
+        raise ValueError(f"{n} records of {name} have more fields than the header")
+    return found.select(*map(q, columns))
+
+
+def overlong_records(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The over-long bronze records of the last refresh, with the gold row made
+    from each or, where it repeats an earlier record, from the kept copy.
+
+    Returns table_name, line_no, extra and gold_id."""
+    dimensions = {"boy_groups": ("dimension_groupes", "id_group", "genre", star.BOY),
+                  "girl_groups": ("dimension_groupes", "id_group", "genre", star.GIRL),
+                  "idols": ("dimension_idols", "id_idol", None, None),
+                  "music_videos": ("dimension_videos", "id_video", None, None)}
+
+    def one(name: str) -> DataFrame:
+        dataset, number, column, value = dimensions[name]
+        reported = spark.read.parquet(lake.overlong(name)).select(LINE, "extra")
+        raw = map_null_tokens(read_csv_reporting(spark, lake.csv("bronze", name), COMMA).drop("overlong", CORRUPT))
+        kept = surplus_copies(raw).withColumnRenamed(f"kept_{LINE}", "kept")
+        gold = lake.read(spark, "gold", dataset)
+        gold = (gold.where(F.col(column) == value) if column else gold).select(
+            F.col(LINE).alias("kept"), F.col(number).cast("bigint").alias("gold_id"))
+        return (reported.join(kept, LINE, "left").withColumn("kept", F.coalesce("kept", LINE)).join(gold, "kept", "left")
+                .select(F.lit(name).alias("table_name"), LINE, "extra", "gold_id"))
+
+    return reduce(DataFrame.unionByName, map(one, LISTING_TABLES))
+
+
 def lake_refresh(spark: SparkSession, lake: Lake, responses: DataFrame,
-                 sources: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
+                 sources: dict[str, Callable[[], DataFrame]] | None = None, strict: bool = False) -> DataFrame:
     """Run the whole lake in order -- clean, enrich, build the star, publish,
     convert layers -- each step reading what the previous one wrote.
 
-    ``sources`` default to the bronze CSV files read with the typed reader.
-    Returns the row count of each gold dataset."""
+    ``sources`` default to the bronze CSV files (see :func:`read_bronze`, which
+    also explains ``strict``).  Returns the row count of each gold dataset."""
     if sources is None:
-        sources = {t: (lambda t=t: read_csv_typed(spark, lake.csv("bronze", t), COMMA))
-                   for t in LISTING_TABLES}
+        sources = {t: (lambda t=t: read_bronze(spark, lake, t, strict)) for t in LISTING_TABLES}
     status = bronze_to_silver(spark, sources, lake, raise_errors=True)
     status.collect()
     enrich_videos(spark, responses, lake)

@@ -13,12 +13,13 @@ An empty string reads back as NULL (as with every CSV reader that treats
 an empty field as missing); the empty text is a null token of the lake, so
 cleaned tables never hold one.
 
-A multi-line CSV file cannot be split between tasks, so large inputs should
-arrive as many part files (which is what :func:`write_csv` produces).
+Spark's own reader gives a multi-line CSV file to one task.  The typed and the
+checked readers cut files at record borders first, so many tasks share one.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.inference import cast_to, infer_types
-from ..functions.nulls import NULL_TOKENS, map_null_tokens
+from ..functions.nulls import NULL_TOKENS, map_null_tokens, q
+from ..session import stored
+from .records import csv_records
 from .sinks import check_not_overlapping
 
 
@@ -80,22 +83,32 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
 
 
 def read_csv_typed(spark: SparkSession, path: str, dialect: Dialect = COMMA,
-                   tokens=NULL_TOKENS, types: list[tuple[str, str]] | None = None) -> DataFrame:
+                   tokens=NULL_TOKENS, types: list[tuple[str, str]] | None = None,
+                   strict: bool = False) -> DataFrame:
     """Read text columns, map null tokens to NULL, then cast each column to
-    the type inferred over the whole file (one aggregate job), unless
-    ``types`` gives them."""
-    raw = map_null_tokens(read_csv_raw(spark, path, dialect), tokens)
-    return cast_to(raw, types if types is not None else infer_types(raw))
+    the type inferred over the whole file, unless ``types`` gives them.
+
+    Over-long records keep the fields that the header names.  A warning tells
+    their number, or an error if ``strict``; :func:`read_csv_reporting` returns
+    what else they hold."""
+    found = read_csv_reporting(spark, path, dialect, tokens, types)
+    overlong = found.where("overlong").count()
+    if overlong:
+        message = f"{overlong} records of {path} have more fields than the header"
+        if strict:
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
+    return found.drop("overlong", CORRUPT)
 
 
 def field_count(text, sep: str = ",", quote: str = '"'):
     """Number of fields in one raw CSV record (separators outside quotes + 1)."""
-    qq = "\\" + quote if quote in ".^$|?*+()[]{}\\" else quote
-    s = "\\" + sep if sep in ".^$|?*+()[]{}\\" else sep
-    # A doubled quote ends one quoted part and begins the next; the possessive
-    # match neither backtracks nor recurses, however long the field.
-    unquoted = F.regexp_replace(text, f"{qq}[^{qq}]*+{qq}", "")
-    return F.length(unquoted) - F.length(F.regexp_replace(unquoted, s, "")) + 1
+    one, end = (("\\" + c if c in ".^$|?*+()[]{}\\" else c) for c in (quote, sep))
+    # Only a field's first character can open quotes, and doubled quotes do not close
+    # them.  Possessive matches do not backtrack, however long the field.
+    part = f"{one}[^{one}]*+{one}"
+    unquoted = F.regexp_replace(text, f"(?<![^{end}]){part}(?:{part})*+", "")
+    return F.length(unquoted) - F.length(F.replace(unquoted, F.lit(sep), F.lit(""))) + 1
 
 
 CORRUPT = "_corrupt_record"
@@ -103,30 +116,38 @@ CORRUPT = "_corrupt_record"
 
 def read_csv_checked(spark: SparkSession, path: str, columns: list[str],
                      dialect: Dialect = COMMA) -> DataFrame:
-    """Parse a CSV against its header's columns, keeping the raw text of every
-    record whose field count differs in ``_corrupt_record`` (the check runs
-    in the CSV parser, no Python per row).  Spark only allows a query that
-    looks at that column on stored parse results, so store this first (see
-    :func:`idolake.sources.quarantine.quarantine_ragged`)."""
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField(CORRUPT, T.StringType())])
-    return (spark.read.options(**dialect.read_options())
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .schema(schema).csv(path))
+    """Parse CSV files against their header's columns, keeping the raw text of
+    every record whose field count differs in ``_corrupt_record``.  A file is
+    cut at record borders first, so many tasks read it."""
+    schema = ", ".join(f"{q(c)} string" for c in [*columns, CORRUPT])
+    options = dialect.read_options() | {"columnNameOfCorruptRecord": CORRUPT}
+    parsed = csv_records(spark, path, dialect.sep, dialect.quote).select(
+        F.from_csv("value", schema, {k: v for k, v in options.items() if k not in ("header", "encoding")}).alias("r"))
+    return parsed.select("r.*")
+
+
+def is_overlong(columns: list[str], dialect: Dialect):
+    """Whether a record of :func:`read_csv_checked` has more fields than ``columns``."""
+    return F.coalesce(field_count(F.col(CORRUPT), dialect.sep, dialect.quote) > len(columns), F.lit(False))
 
 
 def read_csv_reporting(spark: SparkSession, path: str, dialect: Dialect = COMMA,
                        tokens=NULL_TOKENS, types: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Read like :func:`read_csv_typed`, losing no field of over-long records.
+    """Read like :func:`read_csv_typed`, returning over-long records with the rest.
 
     Such a record keeps its first fields in their columns, has ``overlong``
     true and its whole raw text in ``_corrupt_record``; a short one has NULL
-    in the columns it lacks.  With ``types`` the file is read once."""
+    in the columns it lacks.  The files are parsed once."""
     columns = read_csv_raw(spark, path, dialect).columns
-    parsed = map_null_tokens(read_csv_checked(spark, path, columns, dialect), tokens)
+    parsed = map_null_tokens(stored(read_csv_checked(spark, path, columns, dialect), "csv"), tokens)
     if types is None:
         types = infer_types(parsed.drop(CORRUPT))
-    raw = F.col(CORRUPT)
-    overlong = F.coalesce(field_count(raw, dialect.sep, dialect.quote) > len(columns), F.lit(False))
-    return (cast_to(parsed, [*types, (CORRUPT, "string")]).withColumn("overlong", overlong)
-            .withColumn(CORRUPT, F.when(F.col("overlong"), raw)))
+    return (cast_to(parsed, [*types, (CORRUPT, "string")]).withColumn("overlong", is_overlong(columns, dialect))
+            .withColumn(CORRUPT, F.when(F.col("overlong"), F.col(CORRUPT))))
+
+
+def extra_field(columns: list[str], dialect: Dialect = COMMA):
+    """The first field beyond ``columns`` of the record in ``_corrupt_record``, without its quoting."""
+    schema = ", ".join(f"f{i} string" for i in range(len(columns) + 1))
+    options = {k: v for k, v in dialect.read_options().items() if k not in ("header", "encoding")}
+    return F.from_csv(F.col(CORRUPT), schema, options)[f"f{len(columns)}"]

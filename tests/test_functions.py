@@ -106,6 +106,10 @@ BODIES = [
     (200, '{"items":[{"snippet":{}}]}'),
     (200, '[1,2]'),
     (200, '{"items":[{"statistics":{"viewCount":"1'),
+    (200, '{"items":[{"statistics":{}}]}]'),
+    (200, '{"items":[{"statistics":{}}]}] x'),
+    (200, '{"items":[{"statistics":{}}]},0] x'),
+    (200, '{"items":[{"statistics":{}}]}, 1'),
     (200, None),
     (404, '{"error":{"code":404}}'),
     (200, '{"items":[{"statistics":{"viewCount":"-3","commentCount":"+7"}}]}'),

@@ -109,3 +109,51 @@ def test_convert_layer_keeps_fields_beyond_the_header(spark):
     assert (row.status, row.rows) == ("overlong", 2) and row.error.startswith("1 records")
     kept = {r.x: r._corrupt_record for r in spark.read.parquet(lake.converted("bronze", "long")).collect()}
     assert kept["1"] is None and kept["2"].strip() == "2,b,extra"
+
+
+def test_quotes_inside_plain_fields_convert(spark):
+    lake = _lake()
+    write_csv(spark.createDataFrame([("1", "a")], "x string, y string"), lake.csv("bronze", "vinyl"), COMMA)
+    with open(lake.csv("bronze", "vinyl") + "/part-more.csv", "w", encoding="utf-8") as file:
+        file.write('x,y\n2,5" vinyl\n3,"7"" vinyl, ""blue""\n"\n')
+    row = L.convert_layer(spark, lake, layers=("bronze",)).first()
+    assert (row.status, row.rows, row.columns) == ("ok", 3, 2)
+    found = {r.x: r.y for r in spark.read.parquet(lake.converted("bronze", "vinyl")).collect()}
+    assert found == {"1": "a", "2": '5" vinyl', "3": '7" vinyl, "blue"\n'}
+
+
+def test_refresh_reports_over_long_bronze_records_every_time(spark, small_root):
+    """The first part of a group listing ends with made-up records of one field too many."""
+    lake = _lake()
+    for name in ("boy_groups", "girl_groups", "idols", "music_videos"):
+        write_csv(read_table(spark, small_root, name), lake.csv("bronze", name), COMMA)
+    names = read_csv_raw(spark, lake.csv("bronze", "boy_groups")).columns
+    record = lambda line: ",".join([str(line), "Made Up", *[""] * (len(names) - 2)])
+    with open(lake.csv("bronze", "boy_groups") + "/part-long.csv", "w", encoding="utf-8") as file:
+        file.write(",".join(names) + "\n" + "".join(record(900_000 + i) + f',"x, {i}"\n' for i in range(3)))
+    responses = read_table(spark, small_root, "video_responses")
+    found = []
+    for _ in range(2):
+        L.lake_refresh(spark, lake, responses)
+        gold = [sorted(map(str, lake.read(spark, "gold", name).collect())) for name in L.GOLD_TABLES]
+        found.append((sorted(L.overlong_records(spark, lake).collect()), gold))
+    assert found[0] == found[1]
+    groups = lake.read(spark, "gold", "dimension_groupes").where("nom_du_groupe = 'made up'").collect()
+    assert [r.line_no for r in groups] == [900_000]
+    assert found[0][0] == [("boy_groups", 900_000 + i, f"x, {i}", groups[0].id_group) for i in range(3)]
+    with pytest.raises(ValueError, match="3 records of boy_groups"):
+        L.read_bronze(spark, lake, "boy_groups", strict=True)
+
+
+def test_cleaning_reads_a_raw_table_three_times_at_most(spark, small_root):
+    raw = read_table(spark, small_root, "girl_groups")
+    total, read = raw.count(), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lake = _lake()
+    L.bronze_to_silver(spark, {"girl_groups": lambda: raw.mapInArrow(counted, raw.schema)}, lake, raise_errors=True)
+    assert 0 < read.value <= 3 * total

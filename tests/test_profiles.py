@@ -8,9 +8,15 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from idolake.functions.nulls import NULL_TOKENS
+from idolake.operators import profiling
+from idolake.operators.numbering import value_cells
 from idolake.plans import queries as Q
+from idolake.sources.tables import read_table
+
+from .compare import diff
 
 TABLES = ("boy_groups", "girl_groups", "idols", "music_videos")
 INT = re.compile(r"[+-]?[0-9]+")
@@ -223,3 +229,23 @@ def test_group_family_views_match_pandas(spark, odd_root):
     for f, r in got.items():
         assert r.groups == want_groups[f]
         assert r.rows == want_rows.get(f, 0) and r.views == want_views.get(f, 0)
+
+
+def test_profile_in_one_pass_equals_the_separate_profiles(spark, small_root):
+    df = read_table(spark, small_root, "girl_groups").withColumn("flag", F.expr("if(line_no % 2 = 0, 'True', 'false')"))
+    typed, types = profiling.typed(df)
+    once = profiling.profile_in_one_pass(df, "t")
+    tables = [("t", typed, types)]
+    for name, separate in (("schema", profiling.profile_schema(typed, "t", types)),
+                           ("describe_numeric", profiling.describe_numeric(tables)),
+                           ("describe_text", profiling.describe_text(tables))):
+        assert once[name].columns == separate.columns
+        assert diff(separate.collect(), once[name].collect()) == ([], [])
+    empty = profiling.profile_in_one_pass(df.where("false"), "t")
+    assert {r["count"] for k in ("describe_numeric", "describe_text") for r in empty[k].collect()} == {0}
+
+
+def test_an_outlier_leaves_quantile_cells_balanced(spark):
+    counts = spark.range(20_000).selectExpr("'c' AS name", "if(id = 7, 1e300, cast(id AS double)) AS __v", "id % 5 + 1 AS __c")
+    sizes = [r["count"] for r in value_cells(counts, ["name"], cells=16).groupBy("__cell").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 2 * 20_000 / 16
