@@ -60,3 +60,21 @@ def link_problem(url: Column, long_marker: str = LONG_MARKER,
             .when(~is_long & ~is_short, F.lit("unknown_host"))
             .when(raw == "", F.lit("empty_id"))
             .when(is_long & ~url.contains("v="), F.lit("no_v_param")))
+
+
+def spoilt_link_id(url: Column, long_host: str = LONG_MARKER, short_host: str = SHORT_MARKER) -> Column:
+    """The id that a link means, whatever text follows it.
+
+    Outer white space is ignored and the host must be one of the two, in any
+    case, or a subdomain.  A long link's id is its first query parameter ``v`` or,
+    without one, the path segment after ``/embed/``; a short link's is its first
+    path segment.  Other links and empty ids give NULL."""
+    parts = r"(?s)^.*?://([^/?#]*)(.*)\z"
+    host = F.lower(F.regexp_extract(strip_space(url), parts, 1))
+    rest = F.regexp_extract(strip_space(url), parts, 2)
+    on = lambda name: (host == name) | host.endswith("." + name)
+    query = r"^[^?#]*\?(?:[^#]*?&)?v=([^&#]*)"
+    found = (F.when(on(long_host), F.when(rest.rlike(query), F.regexp_extract(rest, query, 1))
+                    .otherwise(F.regexp_extract(rest, r"^/embed/([^/?#]*)", 1)))
+             .when(on(short_host), F.regexp_extract(rest, r"^/([^/?#]*)", 1)))
+    return F.when(found != "", found)

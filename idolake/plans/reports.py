@@ -337,6 +337,16 @@ def _active(col: Column) -> Column:
     return F.coalesce(strip_space(F.lower(col)) == "yes", F.lit(False))
 
 
+def is_active() -> Column:
+    """Whether a row of the group dimension is still active."""
+    return _active(F.col("active"))
+
+
+def debut_year() -> Column:
+    """The debut year of a row of the group dimension."""
+    return year_of(F.col("debut"))
+
+
 def group_survival(groups: DataFrame, by_genre: bool = False) -> DataFrame:
     """Per debut year (and genre): groups, active groups and their share."""
     keys = (["genre"] if by_genre else []) + [year_of(F.col("debut")).alias("debut_year")]

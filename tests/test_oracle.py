@@ -11,6 +11,7 @@ import duckdb
 import pytest
 
 from idolake.plans import queries as batch_queries
+from idolake.plans import tracing
 from idolake.plans.sql import oracle_queries
 from idolake.streaming import jobs as stream_queries
 
@@ -21,7 +22,7 @@ TABLES = ("boy_groups", "girl_groups", "idols", "music_videos", "video_responses
 
 
 def _query(name):
-    for module in (batch_queries, stream_queries):
+    for module in (batch_queries, tracing, stream_queries):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
