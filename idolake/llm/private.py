@@ -10,8 +10,9 @@ numbers without a country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import accumulate, groupby
 from zlib import crc32
 
 import numpy as np
@@ -258,7 +259,7 @@ def field_spans(field: Field, texts: list[str]) -> list[list[tuple[int, int, str
     places.sort(key=lambda p: len(p[1]))
     for a in range(0, len(places), 512):
         part = places[a:a + 512]
-        decoded = field.decode([_numbers([w[0][:200] for w in words]) for _, words in part])
+        decoded = field.decode([_numbers([w[0] for w in words]) for _, words in part])
         for (i, words), tags in zip(part, decoded):
             for tag, run in groupby(zip(tags, words), key=lambda x: x[0]):
                 run = [w for _, w in run]
@@ -271,14 +272,33 @@ def field_spans(field: Field, texts: list[str]) -> list[list[tuple[int, int, str
     return found
 
 
+def apart(found: list[tuple[int, int, str]], taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """The spans of ``found`` that touch none of ``taken``, which are sorted by start."""
+    starts = [s[0] for s in taken]
+    reach = list(accumulate((s[1] for s in taken), max))
+    before = lambda s: bisect_left(starts, s[1])
+    return [s for s in found if not (n := before(s)) or reach[n - 1] <= s[0]]
+
+
+def mask(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """``text`` with each span replaced by its kind in angle brackets; of overlapping
+    spans the first counts."""
+    parts, at = [], 0
+    for start, end, kind in spans:
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
 def find_private(documents: DataFrame, field: Field, key: str = "doc_id", text: str = "text",
-                 carry: Sequence[str] = ()) -> DataFrame:
+                 carry: Sequence[str] = (), masked: bool = False) -> DataFrame:
     """``(key, text, plain, spans)`` for every row of ``documents``, and its columns ``carry``.
 
     Both lists hold ``start``, ``end`` (in characters, end exclusive) and
     ``kind``, in order: ``plain`` what the patterns find, ``spans`` that and
-    whatever the field adds without touching it.  Null and empty texts have
-    no spans.  Keys may be null or repeat; extra columns are ignored.
+    whatever the field adds without touching it.  If ``masked``, ``text`` has all
+    ``spans`` replaced (see :func:`mask`).  Null and empty texts have no spans.  Keys may be null or repeat; extra columns are ignored.
     """
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
     listed = lambda rows: pa.array([[dict(zip(("start", "end", "kind"), s)) for s in r] for r in rows], kind)
@@ -289,11 +309,13 @@ def find_private(documents: DataFrame, field: Field, key: str = "doc_id", text:
                 part = batch.slice(a, 500)
                 texts = pc.fill_null(part.column("text"), "").to_pylist()
                 plain = [plain_spans(t) for t in texts]
-                every = [sorted(p + [s for s in more if all(s[1] <= q[0] or q[1] <= s[0] for q in p)],
-                                key=lambda s: (s[0], KINDS.index(s[2])))
+                every = [sorted(p + apart(more, p), key=lambda s: (s[0], KINDS.index(s[2])))
                          for p, more in zip(plain, field_spans(field, texts))]
+                shown = part.column("text")
+                if masked:
+                    shown = pa.array([None if t is None else mask(t, e) for t, e in zip(shown.to_pylist(), every)], pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), part.column("text"), listed(plain), listed(every), *part.columns[2:]],
+                    [part.column("key"), shown, listed(plain), listed(every), *part.columns[2:]],
                     ["key", "text", "plain", "spans", *part.schema.names[2:]])
 
     spans = "array<struct<start: int, end: int, kind: string>>"
@@ -301,12 +323,3 @@ def find_private(documents: DataFrame, field: Field, key: str = "doc_id", text:
     return (documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"), *more)
             .mapInArrow(find, f"key long, text string, plain {spans}, spans {spans}{schema}")
             .select(F.col("key").alias(key), "text", "plain", "spans", *renamed(carry)))
-
-
-def mask(text: F.Column, spans: F.Column) -> F.Column:
-    """The text with each span replaced by its kind in angle brackets."""
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    cut = F.aggregate(spans, start, lambda done, s: F.when(s["start"] < done["at"], done).otherwise(F.struct(
-        F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                 F.lit("<"), s["kind"], F.lit(">")).alias("out"), s["end"].alias("at"))))
-    return F.when(F.size(spans) > 0, F.concat(cut["out"], F.substring(text, cut["at"] + 1, F.length(text)))).otherwise(text)

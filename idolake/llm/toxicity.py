@@ -1,7 +1,7 @@
 """Toxicity by maximum-scoring passages.
 
-Labelled documents give every word, and every short beginning of words, log-odds of toxic
-against clean use, with a Dirichlet prior from its overall frequency.  A
+Labelled documents give every word, and short groups of characters anywhere in
+words, log-odds of toxic against clean use, with a Dirichlet prior from its overall frequency.  A
 linear scan over a text's word scores finds all its maximal-scoring passages.
 How likely chance alone gives a passage that score in a text of that length
 follows an extreme-value distribution, fitted on clean labelled texts; a
@@ -10,6 +10,7 @@ logistic curve turns a document's evidence into a probability.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,63 +18,70 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PRIOR = 100.0
 FEWEST = 4
 NEUTRAL = -0.1
-VOCABULARY = 50_000
 KNOWN_WORDS = 400_000
 STEMS = (4, 5, 6)
-MARKS = ".,;:!?\"'()[]{}*#%&$-_~<>|/\\"
+GROUP = 5
+SHORT_GROUP = 2
+MARKS = re.compile(r"""[.,;:!?"'()\[\]{}*#%&$\-_~<>|/\\]+""")
+#: Scripts from here on are written without spaces and with few characters a word.
+UNSPACED = "\u0e00"
 
 
 def units(word: bytes) -> set[str]:
-    """A word without its outer marks, in small letters, and its beginnings."""
-    plain = word.decode("utf-8", "replace").lower().strip(MARKS)
-    return {plain, *(plain[:n] for n in STEMS if len(plain) > n)} - {""}
-
-
-def log_odds(counts: dict[str, tuple[int, int]], totals: tuple[int, int]) -> dict[str, float]:
-    """Log-odds of the units that toxic texts surely use more, from the number
-    of toxic and clean documents with each unit and the sums of those numbers.
-
-    Sure means: of all units counted here, less than one would lean to toxic texts so
-    clearly if labels were dealt at random."""
-    names = list(counts)
-    both = np.array([counts[n] for n in names], float).reshape(-1, 2)
-    every, totals = both.sum(axis=1), np.array(totals, float)
-    seen = both + 0.5 + PRIOR * every[:, None] / max(1.0, totals.sum())
-    odds = np.log(seen) - np.log(totals + PRIOR + len(names) - seen)
-    share = totals[0] / max(1.0, totals.sum())
-    own = np.maximum(both, 1e-9) / np.maximum(every, 1)[:, None]
-    surprise = every * (own * np.log(own / np.maximum([share, 1 - share], 1e-9))).sum(axis=1)
-    keep = (both[:, 0] > share * every) & (surprise >= np.log(max(1, len(names))))
-    return {names[i]: float(odds[i, 0] - odds[i, 1]) for i in np.flatnonzero(keep)}
+    """The parts of a word between marks, in small letters, the beginnings of each,
+    and all its groups of five characters, or of two where words are not spaced."""
+    found = set()
+    for part in MARKS.split(word.decode("utf-8", "replace").lower()):
+        found.add(part)
+        if len(part) > STEMS[0]:
+            found.update([part[:n] for n in STEMS if len(part) > n])
+            n = SHORT_GROUP if max(part) >= UNSPACED else GROUP
+            found.update([part[i:i + n] for i in range(1, len(part) - n + 1)])
+    return found - {""}
+
+
+def log_odds(toxic: Column, clean: Column, totals: tuple[int, int], names: int) -> tuple[Column, Column]:
+    """Log-odds of units from the numbers of toxic and clean documents with each, and
+    whether toxic texts surely use a unit more.
+
+    ``totals`` are the sums of those numbers over all ``names`` units.  Sure means:
+    of all units, less than one would lean to toxic texts so clearly if labels
+    were dealt at random."""
+    every, share = toxic + clean, totals[0] / max(1, sum(totals))
+    prior = 0.5 + PRIOR * every / max(1, sum(totals))
+    side = lambda n, total: F.log(n + prior) - F.log(total + PRIOR + names - n - prior)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / every / max(expected, 1e-9))).otherwise(0.0)
+    surprise = part(toxic, share) + part(clean, 1 - share)
+    return (side(toxic, totals[0]) - side(clean, totals[1]),
+            (toxic > share * every) & (surprise >= float(np.log(max(1, names)))))
 
 
 def passages(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal-scoring ranges ``(first, end, score)`` in one pass.
 
-    Each keeps the running total before and after it; a new range joins back
-    to the last one that began lower, if it also ends higher."""
+    Each keeps the running total before and after it, and which range before it
+    is the last that began lower; a new range joins back to that one, if it also
+    ends higher.  Ranges passed over once are never looked at again, so time
+    grows with the text."""
     total = np.cumsum(scores)
-    kept: list[tuple[int, int, float, float]] = []
+    kept: list[tuple[int, int, float, float, int]] = []
     for i in np.flatnonzero(scores > 0).tolist():
         first, end, low, high = i, i + 1, float(total[i] - scores[i]), float(total[i])
         at = len(kept) - 1
-        while at >= 0:
-            if kept[at][2] >= low:
-                at -= 1
-            elif kept[at][3] >= high:
-                break
-            else:
-                first, low = kept[at][0], kept[at][2]
-                del kept[at:]
-                at = len(kept) - 1
-        kept.append((first, end, low, high))
-    return [(a, b, high - low) for a, b, low, high in kept]
+        while at >= 0 and kept[at][2] >= low:
+            at = kept[at][4]
+        while at >= 0 and kept[at][3] < high:
+            first, _, low, _, before = kept[at]
+            del kept[at:]
+            at = before
+        kept.append((first, end, low, high, at))
+    return [(a, b, high - low) for a, b, low, high, _ in kept]
 
 
 class _Scores(dict):
@@ -147,13 +155,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 20_000
 
     counts = rows.mapInArrow(count, "unit string, toxic long, clean long").groupBy("unit").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).persist()
-    totals = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    # Only units that toxic texts use more can matter; the most frequent come first.
-    used = (counts.where((F.col("unit") != "") & (F.col("toxic") + F.col("clean") >= FEWEST)).where(
-        F.col("toxic") * F.lit(totals[1] or 0) > F.col("clean") * F.lit(totals[0] or 0))
-        .orderBy(F.desc(F.col("toxic") - F.col("clean")), "unit").limit(VOCABULARY).collect())
+    totals = tuple(n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
+    used = counts.where((F.col("unit") != "") & (F.col("toxic") + F.col("clean") >= FEWEST))
+    odds, sure = log_odds(F.col("toxic"), F.col("clean"), totals, used.count())
+    model = ToxicityModel({r.unit: r.odds for r in used.where(sure).select("unit", odds.alias("odds")).collect()})
     counts.unpersist()
-    model = ToxicityModel(log_odds({r.unit: (r.toxic, r.clean) for r in used}, (totals[0] or 0, totals[1] or 0)))
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Scores(model.odds)

@@ -2,13 +2,15 @@
 
 import os
 import random
+import re
+import time
 
 import numpy as np
 import pytest
 
 from idolake.llm.language import identify_language, train_language
 from idolake.llm.packing import pack_documents
-from idolake.llm.private import find_private, labelled_examples, train_field
+from idolake.llm.private import apart, find_private, labelled_examples, mask, train_field
 from idolake.llm.toxicity import judge_toxicity, passages, train_toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -50,6 +52,48 @@ def test_passages_are_maximal():
     assert passages(np.array([4, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5.0])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def passages_by_hand(scores):
+    """Of all ranges the best and shortest, then the same on either side of it."""
+    best = max(((sum(scores[a:b]), a - b, -a, a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)),
+               default=(0,))
+    if best[0] <= 0:
+        return []
+    total, _, _, a, b = best
+    return [*passages_by_hand(scores[:a]), (a, b, total),
+            *((x + b, y + b, s) for x, y, s in passages_by_hand(scores[b:]))]
+
+
+def test_passages_equal_an_exhaustive_search():
+    rng = np.random.RandomState(3)
+    for _ in range(150):
+        scores = rng.permutation(2.0 ** np.arange(12)) * rng.choice([-1, 1], 12)
+        assert passages(scores) == passages_by_hand(scores.tolist())
+
+
+def test_a_million_words_take_seconds():
+    started = time.monotonic()
+    assert len(passages(np.where(np.arange(1_000_000) % 2, -2.0, 1.0))) == 500_000
+    text = " ".join(f"a{i}@mail.example.com" for i in range(100_000))
+    spans = [(m.start(), m.end(), "email") for m in re.finditer(r"\S+", text)]
+    assert apart(spans, spans) == [] and mask(text, spans) == " ".join(["<email>"] * 100_000)
+    assert time.monotonic() - started < 20
+
+
+def test_toxic_terms_inside_words_count(spark):
+    """The invented insult 'grunzel' stands in compounds, after slashes and in unspaced text, '毒虫' in Chinese."""
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices(["ka", "to", "mi", "ru"], k=3))
+    hide = [lambda: word() + "grunzel" + word(), lambda: f"{word()}/grunzel", lambda: "天地" + "毒虫" + "人山"]
+    rows = [(i, " ".join([word() for _ in range(30)] + ([rng.choice(hide)() for _ in range(3)] if i % 5 == 0 else ["天地人山"])),
+             int(i % 5 == 0)) for i in range(800)]
+    docs = spark.createDataFrame(rows, "key long, text string, toxic int")
+    model = train_toxicity(docs.select("key", "text"), docs.select("key", "toxic"))
+    unseen = [(0, "x" * 500 + "grunzel" + "y" * 500), (1, "水火" * 50 + "毒虫" + "木金" * 50), (2, "x" * 1000), (3, "水火木金" * 50)]
+    found = judge_toxicity(spark.createDataFrame(unseen, "doc_id long, text string"), model).collect()
+    assert {r.doc_id: r.score >= 0.5 for r in found} == {0: True, 1: True, 2: False, 3: False}
+    assert judge_toxicity(docs.where("false"), model, key="key").count() == 0
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     # Invented words stand for insults and for three languages.
