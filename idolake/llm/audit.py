@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 FIELD = 64
 OUTCOMES = ("kept", "removed", "redundant", "unique_fails")
 SPACE = " \t\n\x0b\f\r"
@@ -80,9 +82,10 @@ def audit_filters(documents: DataFrame, labels: DataFrame, key: str = "doc_id",
     filters = "ABCDE"
     failed = text_failures(documents[text])
     mask = sum((F.when(failed[f], 1 << i).otherwise(0) for i, f in enumerate("ABCD")), F.lit(0))
-    rows = documents.select(
+    # Texts are read once; what follows works on these few bytes of each.
+    rows = stored(documents.select(
         documents[key].alias("key"), F.coalesce(documents[part].cast("string"), F.lit("")).alias("part"),
-        F.sha2(F.coalesce(documents[text], F.lit("")).cast("binary"), 256).alias("digest"), mask.alias("mask"))
+        F.sha2(F.coalesce(documents[text], F.lit("")).cast("binary"), 256).alias("digest"), mask.alias("mask")), "filter-masks")
     # Rows without a key match no label; a second column spreads them over the join's tasks.
     spread = F.when(F.col("key").isNull(), F.pmod(F.xxhash64("digest"), F.lit(1 << 16))).otherwise(0)
     marks = labels.where(labels[key].isNotNull()).groupBy(labels[key].alias("key")).agg(
