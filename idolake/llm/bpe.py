@@ -120,10 +120,26 @@ def _lists(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(ids.astype(np.int32)))
 
 
+def _decoded(tokenizer: WordTokenizer, ids: pa.ListArray) -> pa.Array:
+    """The text of each list of ids, special tokens included (null: null)."""
+    rules = tokenizer.tokenizer
+    if rules.decoder is not None:
+        lists = ids.to_pylist()
+        texts = rules.decode_batch([i or [] for i in lists], skip_special_tokens=False)
+        return pa.array([None if i is None else t for i, t in zip(lists, texts)], pa.string())
+    # Without a decoder the names of the tokens stand side by side.
+    names = pc.take(tokenizer.names, ids.flatten())
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    return pc.if_else(ids.is_valid(), pc.binary_join(pa.ListArray.from_arrays(ends, names), " "), None)
+
+
 def encode_texts(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-                 piece: int = PIECE) -> DataFrame:
+                 piece: int = PIECE, decoded: bool = False) -> DataFrame:
     """``(key, ids)``: the token ids of every whole text, without special tokens added.
 
+    If ``decoded``, ``text`` follows: what the ids stand for (see :func:`decode_ids`).
+
     ``tokenizer`` is the path of a ``tokenizers`` file that drops white space
     and marks the ends of words.  Special tokens that a text spells out are
     read as such.  A null or empty text has no ids.  Repeated rows and null
@@ -135,8 +151,11 @@ def encode_texts(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(content.value)
         for batch in slices(batches):
-            ids = _lists(*words.encode(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "ids"])
+            found = [_lists(*words.encode(batch.column("text")))]
+            # Pieces are decoded once they are joined.
+            found += [_decoded(words, found[0])] if decoded and "part" not in batch.schema.names else []
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *found],
+                                             [*batch.schema.names[:-1], *("ids", "text")[:len(found)]])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(content.value)
@@ -151,16 +170,19 @@ def encode_texts(documents: DataFrame, tokenizer: str, key: str = "doc_id", text
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
         ids = joiner(content.value).tree(table.column("ids").to_pylist(), table.column("inside").to_pylist())
-        return pa.table({"key": table.column("key")[:1], "ids": pa.array([ids], pa.list_(pa.int32()))})
+        ids = pa.array([ids], pa.list_(pa.int32()))
+        text = {"text": _decoded(word_tokenizer(content.value), ids)} if decoded else {}
+        return pa.table({"key": table.column("key")[:1], "ids": ids} | text)
 
     rows = documents.select(documents[key].cast("long").alias("key"), documents[text].alias("text"))
     long = F.coalesce(F.length("text"), F.lit(0)) > piece
-    short = rows.where(~long).mapInArrow(encode, "key long, ids array<int>")
+    result = "key long, ids array<int>" + (", text string" if decoded else "")
+    short = rows.where(~long).mapInArrow(encode, result)
     parts = (rows.where(long).select("key", F.monotonically_increasing_id().alias("row"), "text")
              .mapInArrow(pieces, "key long, row long, part long, inside boolean, text string")
              .repartition("row", "part"))
     joined = (parts.mapInArrow(encode, "key long, row long, part long, inside boolean, ids array<int>")
-              .groupBy("row").applyInArrow(join, "key long, ids array<int>"))
+              .groupBy("row").applyInArrow(join, result))
     return short.unionByName(joined).withColumnRenamed("key", key)
 
 
@@ -173,16 +195,13 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids: str = "ids", text: str =
         content = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rules = word_tokenizer(content.value).tokenizer
+        words = word_tokenizer(content.value)
         for batch in batches:
             lengths = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy(zero_copy_only=False)
             part = np.cumsum(lengths.astype(np.int64)) // DECODED
             for some in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
                 own = batch.slice(some[0], len(some)) if len(some) else batch
-                lists = own.column(ids).to_pylist()
-                texts = rules.decode_batch([i or [] for i in lists], skip_special_tokens=False)
-                texts = [None if i is None else t for i, t in zip(lists, texts)]
-                yield pa.RecordBatch.from_arrays([*own.columns, pa.array(texts, pa.string())], names)
+                yield pa.RecordBatch.from_arrays([*own.columns, _decoded(words, own.column(ids))], names)
 
     rest = encoded.drop(text)
     names = [*rest.columns, text]

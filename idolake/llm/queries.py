@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 from .audit import audit_filters
-from .bpe import decode_ids, encode_texts
+from .bpe import encode_texts
 from .language import identify_language, train_language
 from .mixing import mix
 from .neardup import near_duplicates
@@ -121,7 +121,7 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     """Checksums of every document's token ids and of the text that they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    decoded = decode_ids(encode_texts(_table(spark, root, "documents"), tokenizer), tokenizer)
+    decoded = encode_texts(_table(spark, root, "documents"), tokenizer, decoded=True)
     digest = lambda text: F.sha2(text.cast("binary"), 256)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

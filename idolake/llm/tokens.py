@@ -122,6 +122,7 @@ class WordTokenizer:
         self.closes = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix:
             self.closes[[i for t, i in rules["model"]["vocab"].items() if t.endswith(suffix)]] = True
+        self.names = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(len(self.closes))])
         self.special = [t["content"].lower().encode() for t in rules["added_tokens"]]
         self.lowers = '"Lowercase"' in json.dumps(rules["normalizer"])
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids

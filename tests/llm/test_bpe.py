@@ -57,4 +57,15 @@ def test_texts_round_trip(spark):
     expected = [(r[0], plain_ids(r[1]), PLAIN.decode(plain_ids(r[1]), skip_special_tokens=False)) for r in rows]
     order = lambda row: (row[0] is None, row[0] or 0, row[1])
     assert sorted([(r.doc_id, r.ids, r.text) for r in got], key=order) == sorted(expected, key=order)
+    both = encode_texts(docs, TOKENIZER, piece=500, decoded=True).collect()
+    assert sorted([tuple(r) for r in both], key=order) == sorted(expected, key=order)
     assert encode_texts(docs.where("false"), TOKENIZER).count() == 0
+
+
+def test_decoding_with_a_decoder_and_missing_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    texts = ["Hello  there,\n wörld", "", "<|endoftext|>x"]
+    rows = [(i, plain.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)] + [(3, None)]
+    got = decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), path).collect()
+    assert {r.doc_id: r.text for r in got} == dict(enumerate(texts)) | {3: None}
