@@ -123,7 +123,7 @@ def yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_performance(spark: SparkSession, root: str) -> DataFrame:
     """Boy groups against girl groups: matched video rows, views and likes."""
-    return reports.genre_performance(video_facts(spark, root), group_dim(spark, root))
+    return reports.genre_performance(video_facts(spark, root), group_rows(spark, root))
 
 
 def top_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +138,7 @@ def top_groups_per_year(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_yearly_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Views, likes and mean engagement ratio per genre and publication year."""
-    return reports.genre_yearly_engagement(video_facts(spark, root), group_dim(spark, root))
+    return reports.genre_yearly_engagement(video_facts(spark, root), group_rows(spark, root))
 
 
 def top_videos(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def group_rank_in_debut_cohort(spark: SparkSession, root: str) -> DataFrame:
 
 def cumulative_views_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Running total of views by publication year per genre."""
-    return reports.cumulative_views_by_year(video_facts(spark, root), group_dim(spark, root))
+    return reports.cumulative_views_by_year(video_facts(spark, root), group_rows(spark, root))
 
 
 def group_activity_span(spark: SparkSession, root: str) -> DataFrame:
@@ -303,10 +303,8 @@ def approx_distinct_videos_per_artist(spark: SparkSession, root: str) -> DataFra
     """Distinct links per normalised artist, from a theta sketch; an artist
     whose rows carry no link has 0."""
     v = video_facts(spark, root).where(F.col("artist").isNotNull())
-    est = profiling.approx_distinct(v, ["artist"], "lien_video")
-    artists = v.select("artist").distinct()
-    return artists.join(est, "artist", "left").select(
-        "artist", F.coalesce(F.col("estimate"), F.lit(0.0)).alias("links"))
+    return v.groupBy("artist").agg(F.coalesce(F.theta_sketch_estimate(
+        F.theta_sketch_agg("lien_video", 14)).cast("double"), F.lit(0.0)).alias("links"))
 
 
 def duplicate_count(spark: SparkSession, root: str) -> DataFrame:

@@ -51,8 +51,9 @@ def artist_totals(videos: DataFrame, by_year: bool = False, complete: bool = Tru
 
 def group_totals(videos: DataFrame, groups: DataFrame, by_year: bool = False) -> DataFrame:
     """(genre, id_group, nom_du_groupe[, year], n, views, likes, ratio_sum)
-    over complete matched rows."""
-    return _join_groups(artist_totals(videos, by_year), groups)
+    over complete matched rows; without ``id_group`` if the groups are not numbered."""
+    columns = [c for c in ("genre", "id_group", "nom_du_groupe") if c in groups.columns]
+    return _join_groups(artist_totals(videos, by_year), groups, columns)
 
 
 # ---------------------------------------------------------------- by year
