@@ -15,26 +15,18 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-from .words import LOWER, mix, words
+from .words import FIRST_BYTES, LOWER, eight_bytes, mix, words
 
 KEPT_WORDS = 1_500_000
 LONGEST_KEPT = 64
 JOINED = 1000
 
-_MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
-
-
 def _grown(array: np.ndarray, size: int) -> np.ndarray:
     if size <= len(array):
         return array
     return np.concatenate([array, np.zeros(max(size, 3 * len(array) // 2) - len(array), array.dtype)])
 
 
-def _eights(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on as one number; ``data`` ends with eight spare bytes."""
-    return np.lib.stride_tricks.as_strided(data[:8].view(np.uint64), (len(data) - 7,), (1,), writeable=False)
-
-
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Every position of the ranges ``starts`` .. ``starts + lengths``, range by range."""
     ends = np.cumsum(lengths)
@@ -54,20 +46,20 @@ class WordTable:
         """Number of each word, or -1 where it is new; and the words' hashes.
 
         ``data`` ends with eight spare bytes."""
-        here = _eights(data)
+        here = eight_bytes(data)
         parts, at, hashes = [], np.arange(len(start)), mix(length.astype(np.uint64))
         for done in range(0, LONGEST_KEPT, 8):
             at = at[length[at] > done] if done else at
             if not len(at):
                 break
-            part = here[start[at] + done] & _MASKS[np.minimum(length[at] - done, 8)]
+            part = here[start[at] + done] & FIRST_BYTES[np.minimum(length[at] - done, 8)]
             hashes[at] = mix(hashes[at] ^ part) + np.uint64(done)
             parts.append((at, part))
         found = self.probe(hashes)
-        kept = _eights(self.data)
+        kept = eight_bytes(self.data)
         for done, (at, part) in enumerate(parts):
             known = found[at]
-            same = (kept[self.start[known] + 8 * done] & _MASKS[np.minimum(length[at] - 8 * done, 8)]) == part
+            same = (kept[self.start[known] + 8 * done] & FIRST_BYTES[np.minimum(length[at] - 8 * done, 8)]) == part
             same &= self.length[known] == length[at]
             found[at[~same]] = -1
         return found, hashes

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,9 @@ _RANDOM = np.random.RandomState(20).randint(1, 2**63, 256, dtype=np.uint64) | np
 _RANDOM[_SPACE] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _powers = np.ones(1, np.uint64)
+SHORT_WORD = 64
+#: Keeps the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], np.uint64)
 
 
 def powers(n: int, base: np.uint64 = _BASE) -> np.ndarray:
@@ -109,6 +113,25 @@ class Words:
         return mix(np.add.reduceat(_RANDOM[self.data] * _powers[place], self.start)
                    + (self.end - self.start).astype(np.uint64))
 
+    def checks(self) -> np.ndarray:
+        """A second 64-bit hash of each word, independent of the first."""
+        data, length = np.concatenate([self.data, np.zeros(8, np.uint8)]), self.end - self.start
+        out = mix(length.astype(np.uint64) + np.uint64(11))
+        eights = eight_bytes(data)
+        at = np.flatnonzero(length <= SHORT_WORD)
+        for done in range(0, SHORT_WORD, 8):
+            at = at[length[at] > done]
+            out[at] = mix(out[at] * _BASE ^ eights[self.start[at] + done] & FIRST_BYTES[np.minimum(length[at] - done, 8)])
+        for i in np.flatnonzero(length > SHORT_WORD):
+            digest = blake2b(self.data[self.start[i]:self.end[i]], digest_size=8).digest()
+            out[i] = int.from_bytes(digest, "little")
+        return out
+
+
+def eight_bytes(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on as one number; ``data`` ends with eight spare bytes."""
+    return np.lib.stride_tricks.as_strided(data[:8].view(np.uint64), (len(data) - 7,), (1,), writeable=False)
+
 
 def words(column: pa.Array, lower: bool = False) -> Words:
     """The words of each text in ``column``; ``lower`` maps A-Z to a-z first."""

@@ -62,7 +62,9 @@ def test_near_duplicates(documents):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
-def test_drop_repeats(documents):
+@pytest.mark.parametrize("bits", [64, 3])
+def test_drop_repeats(documents, bits):
+    """With three bits, most hashes of different words collide."""
     seen, expected = set(), {}
     for i, text in enumerate(TEXTS):
         words = (text or "").split()
@@ -72,7 +74,7 @@ def test_drop_repeats(documents):
             gone |= set(range(a, a + 20)) if window in seen else set()
             seen.add(window)
         expected[3 * i] = (len(words), len(gone), " ".join(w for a, w in enumerate(words) if a not in gone))
-    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in drop_repeats(documents).collect()} == expected
+    assert {r.doc_id: (r.n_words, r.n_removed, r.text) for r in drop_repeats(documents, bits=bits).collect()} == expected
 
 
 def test_mix_reaches_targets_and_cuts_texts_alike(documents):
