@@ -15,13 +15,14 @@ import inspect
 import sys
 
 from .plans import queries as batch_queries
+from .plans import tracing, tracking
 from .streaming import jobs as stream_queries
 
 
 def named_queries() -> dict:
     """Every public ``(spark, root)`` function of the query modules."""
     found = {}
-    for module in (batch_queries, stream_queries):
+    for module in (batch_queries, tracing, tracking, stream_queries):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
