@@ -19,7 +19,6 @@ from ..functions.dates import release_date, year_of
 from ..functions.links import video_id
 from ..functions.text import normalise_key, strip_space
 from ..operators.similar import one_error_apart
-from ..operators.star import complete_matches, match_videos_to_groups
 from ..session import stored
 
 GROUP_KEY = ["genre", "id_group"]
@@ -197,16 +196,19 @@ def video_release_gaps(videos: DataFrame, groups: DataFrame) -> DataFrame:
                     .alias("longest_gap_days"))
 
 
-def approx_view_quantiles_by_genre(videos: DataFrame, groups: DataFrame,
-                                   accuracy: int = 10000) -> DataFrame:
-    """Median and 90th percentile of views per genre over complete matched
-    rows, from a mergeable quantile summary (rank error about 1/accuracy)."""
-    m = complete_matches(match_videos_to_groups(
-        videos, groups, video_cols=("vues", "likes", "ratio_engagement")))
-    q = F.percentile_approx("vues", [0.5, 0.9], accuracy)
-    return m.groupBy("genre").agg(q.alias("__q")).select(
-        "genre", F.col("__q")[0].cast("double").alias("p50"),
-        F.col("__q")[1].cast("double").alias("p90"))
+def approx_view_quantiles_by_genre(videos: DataFrame, groups: DataFrame, k: int = 2048) -> DataFrame:
+    """Median and 90th percentile of views per genre over complete matched rows.
+
+    One quantile sketch per artist is joined to the groups and merged per genre, so
+    the hot artist crosses the join as one row.  The rank error is about 0.1 % at the
+    default size ``k``; with fewer than ``k`` rows the result is exact."""
+    per_artist = videos.where(_complete(videos)).groupBy("artist").agg(
+        F.kll_sketch_agg_bigint(F.col("vues").cast("bigint"), k).alias("__views"))
+    merged = _join_groups(per_artist, groups, ("genre", "nom_du_groupe")).groupBy("genre").agg(
+        F.kll_merge_agg_bigint("__views", k).alias("__views"))
+    return merged.select("genre", *[
+        F.kll_sketch_get_quantile_bigint("__views", F.lit(p)).cast("double").alias(name)
+        for name, p in (("p50", 0.5), ("p90", 0.9))])
 
 
 def view_trend_regression(videos: DataFrame, groups: DataFrame, center: int = 2000) -> DataFrame:
@@ -234,8 +236,7 @@ def view_trend_regression(videos: DataFrame, groups: DataFrame, center: int = 20
                     intercept.alias("intercept"))
 
 
-def popularity_factors(videos: DataFrame, groups: DataFrame,
-                       factors: dict[str, Column] | None = None) -> DataFrame:
+def popularity_factors(videos: DataFrame, groups: DataFrame) -> DataFrame:
     """Which attributes go with popular videos.
 
     Over complete matched rows with views > 0, per factor and level: video
@@ -243,22 +244,21 @@ def popularity_factors(videos: DataFrame, groups: DataFrame,
     mean) and the factor's eta squared (share of the variance of log10 views
     explained by the factor's levels).  Factors: genre, debut year and
     company of the group; release and video type of the video.
+
+    Videos are summed per artist, release and type before the join, so the hot
+    artist crosses it as a few rows.
     """
-    v = videos.where(_complete(videos) & (F.col("vues") > 0)).select(
-        "artist", "release", "video_type", F.log10(F.col("vues").cast("double")).alias("y"))
+    y = F.log10(F.col("vues").cast("double"))
+    sums = videos.where(_complete(videos) & (F.col("vues") > 0)).groupBy("artist", "release", "video_type").agg(
+        F.count(F.lit(1)).alias("videos"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
     g = groups.select("genre", "nom_du_groupe", "company",
                       year_of(F.col("debut")).cast("string").alias("debut_year"))
-    rows = v.join(g, v["artist"].eqNullSafe(g["nom_du_groupe"]), "inner")
-    factors = factors or {
-        "genre": F.col("genre"), "debut_year": F.col("debut_year"),
-        "company": F.col("company"), "release": F.col("release"),
-        "video_type": F.col("video_type")}
-    long = rows.select("y", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("factor"), col.cast("string").alias("level"))
-        for name, col in factors.items()])).alias("f")).select("f.factor", "f.level", "y")
-    levels = long.groupBy("factor", "level").agg(
-        F.count(F.lit(1)).alias("videos"), F.sum("y").alias("sy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"))
+    rows = sums.join(g, sums["artist"].eqNullSafe(g["nom_du_groupe"]), "inner")
+    factors = ("genre", "debut_year", "company", "release", "video_type")
+    levels = rows.select("videos", "sy", "syy", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("factor"), F.col(name).cast("string").alias("level"))
+        for name in factors])).alias("f")).groupBy("f.factor", "f.level").agg(
+        *[F.sum(c).alias(c) for c in ("videos", "sy", "syy")])
     wf = Window.partitionBy("factor")
     tot_n = F.sum("videos").over(wf)
     tot_y = F.sum("sy").over(wf)

@@ -14,6 +14,7 @@ from ..operators.cleaning import LINE, content_columns, dedup_keep_first
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
 from ..operators.numbering import dense_number
 from ..session import stored
+from ..sources.marks import read_marks, set_mark
 from ..sources.sinks import write_table
 from .lake import Lake
 
@@ -26,10 +27,8 @@ def _versions(lake: Lake) -> str:
 
 def published_versions(spark: SparkSession, lake: Lake) -> dict[int, str]:
     """The folder of each finished version, by its number."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{_versions(lake)}/published")
-    files = marks.getFileSystem(spark._jsc.hadoopConfiguration())
-    names = [f.getPath().getName() for f in files.listStatus(marks)] if files.exists(marks) else []
-    return {int(number): f"{_versions(lake)}/{folder}" for number, _, folder in sorted(n.partition("-") for n in names)}
+    marks = read_marks(spark, f"{_versions(lake)}/published")
+    return {number: f"{_versions(lake)}/{folder}" for number, folder in marks.items()}
 
 
 def publish_version(spark: SparkSession, lake: Lake, tables: dict[str, DataFrame]) -> int:
@@ -43,8 +42,7 @@ def publish_version(spark: SparkSession, lake: Lake, tables: dict[str, DataFrame
     for name, table in tables.items():
         write_table(table, f"{_versions(lake)}/{folder}/{name}", lake.fmt)
     number = max(published_versions(spark, lake), default=0) + 1
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{_versions(lake)}/published/{number}-{folder}")
-    mark.getFileSystem(spark._jsc.hadoopConfiguration()).create(mark, False).close()
+    set_mark(spark, f"{_versions(lake)}/published", number, folder)
     return number
 
 

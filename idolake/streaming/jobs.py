@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.dates import release_date, utc_day
 from ..functions.links import video_id
@@ -28,7 +29,8 @@ from ..sources.tables import RESPONSES, table_path
 from . import changelog
 
 RESPONSE_COLUMNS = ["video_id", "fetched_at", "landed_at", "http_status", "body", "error"]
-METRIC_COLUMNS = ["video_id", "fetched_at", "views", "likes", "comments", "responses"]
+BEST = (StructType().add("fetched_at", "timestamp").add("landed_at", "timestamp")
+        .add("views", "long").add("likes", "long").add("comments", "long"))
 
 
 def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int | None = None
@@ -39,15 +41,18 @@ def read_stream(spark: SparkSession, source: str, schema, files_per_trigger: int
     return reader.parquet(source)
 
 
+def _start(query_builder, checkpoint: str, available_now: bool):
+    writer = query_builder.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     """Start a query.  With ``available_now`` it processes what has arrived
     and returns when done; otherwise it keeps running and the caller holds
     the returned ``StreamingQuery``."""
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    if not available_now:
-        return writer.start()
-    running = writer.trigger(availableNow=True).start()
-    running.awaitTermination()
+    running = _start(query_builder, checkpoint, available_now)
+    if available_now:
+        running.awaitTermination()
     return running
 
 
@@ -67,14 +72,24 @@ def latest_metrics_stream(stream: DataFrame, log: str, checkpoint: str,
                           available_now: bool = True):
     """Keep the latest usable metrics per video id: a streaming aggregation
     (update mode) whose changed ids are appended to a changelog."""
-    parsed = with_statistics(stream, out="__s")
+    return _run(_best_metrics(stream).writeStream.outputMode("update").foreachBatch(
+        lambda df, i: changelog.append_batch(df, i, log)), checkpoint, available_now)
+
+
+def _best_metrics(responses: DataFrame) -> DataFrame:
+    """Per video id the latest usable metrics, as a struct that sorts by time, and
+    the number of responses."""
+    parsed = with_statistics(responses, out="__s")
     best = F.max(F.when(F.col("__s.usable"), F.struct(
         "fetched_at", "landed_at", F.col("__s.views").alias("views"),
         F.col("__s.likes").alias("likes"), F.col("__s.comments").alias("comments"))))
-    agg = parsed.groupBy("video_id").agg(best.alias("best"),
-                                         F.count(F.lit(1)).alias("responses"))
-    return _run(agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: changelog.append_batch(df, i, log)), checkpoint, available_now)
+    return parsed.groupBy("video_id").agg(best.alias("best"), F.count(F.lit(1)).alias("responses"))
+
+
+def compact_latest_metrics(spark: SparkSession, log: str) -> int | None:
+    """Fold the batches of :func:`latest_metrics_stream` into one row per video id,
+    beside the running stream; see :func:`.changelog.compact`."""
+    return changelog.compact(spark, log, lambda rows: changelog.latest_rows(rows, ["video_id"]))
 
 
 def current_latest_metrics(spark: SparkSession, log: str) -> DataFrame:
@@ -136,28 +151,80 @@ def silver_stream(stream: DataFrame, log: str, checkpoint: str, available_now: b
 
     A copy arriving after a later-numbered copy moves the kept line, so the
     result is a changelog folded by content rather than a plain append."""
-    cleaned = map_null_tokens(stream)
-    cols = content_columns(cleaned)
-    agg = cleaned.groupBy(*[F.col(q(c)) for c in cols]).agg(F.min(LINE).alias(LINE))
-    return _run(agg.writeStream.outputMode("update").foreachBatch(
+    return _run(_first_lines(map_null_tokens(stream)).writeStream.outputMode("update").foreachBatch(
         lambda df, i: changelog.append_batch(df, i, log)), checkpoint, available_now)
 
 
+def _first_lines(rows: DataFrame, *more) -> DataFrame:
+    """The smallest line per content, and ``more`` aggregates."""
+    cols = [c for c in content_columns(rows) if c not in ("best", changelog.BATCH)]
+    return rows.groupBy(*[F.col(q(c)) for c in cols]).agg(F.min(LINE).alias(LINE), *more)
+
+
 def current_silver(spark: SparkSession, log: str, columns: list[str]) -> DataFrame:
     """Fold the silver changelog: the smallest line per content (the kept
     line only ever decreases, so the minimum is the latest state)."""
-    rows = spark.read.parquet(log).drop(changelog.BATCH)
-    cols = [c for c in columns if c != LINE]
-    kept = rows.groupBy(*[F.col(q(c)) for c in cols]).agg(F.min(LINE).alias(LINE))
-    return kept.select(*[F.col(q(c)) for c in columns])
+    return _first_lines(changelog.read_log(spark, log)).select(*[F.col(q(c)) for c in columns])
+
+
+def enrich_stream(listings: DataFrame, responses: DataFrame, base: str, available_now: bool = True) -> list:
+    """Keep an enriched listing table under ``base`` while listings and responses
+    arrive as two streams; :func:`current_enriched` reads it.
+
+    New listings are upserted with the metrics known so far, and new metrics with
+    the listings known so far.  Either stream stores its own news before it reads
+    the other's, so of two batches that run at once at least one sees the other,
+    and no pair is missed.  Both may be stopped and started again.  Returns the
+    two streaming queries."""
+    spark = listings.sparkSession
+    lines, metrics = _first_lines(map_null_tokens(listings)), _best_metrics(responses)
+    line_log, metric_log = f"{base}/listings", f"{base}/metrics"
+    key, best = F.col("__vid"), F.max("best").alias("best")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.drop(changelog.BATCH).withColumn("__vid", video_id(F.col("video_url")))
+
+    def add_listings(batch: DataFrame, batch_id: int) -> None:
+        changelog.append_batch(batch, batch_id, line_log)
+        # Read back what was stored instead of running the stateful plan again.
+        new = keyed(changelog.read_log(batch.sparkSession, line_log, lines.schema)
+                    .where(F.col(changelog.BATCH) == batch_id))
+        known = changelog.read_log(batch.sparkSession, metric_log, metrics.schema).where(
+            "best is not null").select(F.col("video_id").alias("__vid"), "best")
+        known = known.join(new.select(key).distinct(), "__vid", "left_semi").groupBy(key).agg(best)
+        changelog.append_batch(new.join(known, "__vid", "left").drop("__vid"), batch_id, f"{base}/enriched/listings")
+
+    def add_metrics(batch: DataFrame, batch_id: int) -> None:
+        changelog.append_batch(batch, batch_id, metric_log)
+        new = (changelog.read_log(batch.sparkSession, metric_log, metrics.schema)
+               .where((F.col(changelog.BATCH) == batch_id) & F.col("best").isNotNull())
+               .select(F.col("video_id").alias("__vid"), "best"))
+        known = keyed(changelog.read_log(batch.sparkSession, line_log, lines.schema))
+        changelog.append_batch(known.join(new, "__vid").drop("__vid"), batch_id, f"{base}/enriched/metrics")
+
+    running = [_start(rows.writeStream.outputMode("update").foreachBatch(add), f"{base}/_checkpoint/{name}",
+                      available_now)
+               for rows, add, name in ((lines, add_listings, "listings"), (metrics, add_metrics, "metrics"))]
+    if available_now:
+        for query in running:
+            query.awaitTermination()
+    return running
+
+
+def current_enriched(spark: SparkSession, base: str, schema: StructType) -> DataFrame:
+    """The table kept by :func:`enrich_stream` for listings of ``schema``: one row
+    per distinct listing, at its first line, with the latest metrics."""
+    stored_schema = StructType([*schema.fields]).add("best", BEST)
+    rows = [changelog.read_log(spark, f"{base}/enriched/{name}", stored_schema) for name in ("listings", "metrics")]
+    return _first_lines(rows[0].unionByName(rows[1]), F.max("best").alias("best")).select(
+        *[F.col(q(c)) for c in schema.fieldNames()], "best.views", "best.likes", "best.comments")
 
 
-def enriched_view(silver: DataFrame, latest: DataFrame) -> DataFrame:
-    """Current enriched listings: current silver rows left-joined to current
-    metrics by extracted id (one row per line number)."""
-    keyed = silver.withColumn("__vid", video_id(F.col("video_url")))
-    m = latest.select(F.col("video_id").alias("__vid"), "views", "likes", "comments")
-    return keyed.join(m, "__vid", "left").drop("__vid")
+def compact_enriched(spark: SparkSession, base: str) -> None:
+    """Fold the upserts of :func:`enrich_stream` into one row per listing."""
+    for name in ("listings", "metrics"):
+        changelog.compact(spark, f"{base}/enriched/{name}", lambda rows: _first_lines(
+            rows, F.max("best").alias("best"), F.max(changelog.BATCH).alias(changelog.BATCH)))
 
 
 # ---------------------------------------------------------------- (spark, root) runs
@@ -217,7 +284,5 @@ def stream_enrich_videos(spark: SparkSession, root: str) -> DataFrame:
     vschema = _schema(spark, root, "music_videos")
     listings = read_stream(spark, _source(root, "music_videos"), vschema)
     responses = read_stream(spark, _source(root, RESPONSES), _schema(spark, root, RESPONSES))
-    silver_stream(listings, base + "/silver_log", base + "/_checkpoint_silver")
-    latest_metrics_stream(responses, base + "/metrics_log", base + "/_checkpoint_metrics")
-    return enriched_view(current_silver(spark, base + "/silver_log", vschema.fieldNames()),
-                         current_latest_metrics(spark, base + "/metrics_log"))
+    enrich_stream(listings, responses, base)
+    return current_enriched(spark, base, vschema)

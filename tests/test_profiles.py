@@ -14,6 +14,7 @@ from idolake.functions.nulls import NULL_TOKENS
 from idolake.operators import profiling
 from idolake.operators.numbering import value_cells
 from idolake.plans import queries as Q
+from idolake.plans import reports
 from idolake.sources.tables import read_table
 
 from .compare import diff
@@ -249,3 +250,20 @@ def test_an_outlier_leaves_quantile_cells_balanced(spark):
     counts = spark.range(20_000).selectExpr("'c' AS name", "if(id = 7, 1e300, cast(id AS double)) AS __v", "id % 5 + 1 AS __c")
     sizes = [r["count"] for r in value_cells(counts, ["name"], cells=16).groupBy("__cell").count().collect()]
     assert len(sizes) == 16 and max(sizes) < 2 * 20_000 / 16
+
+
+@pytest.mark.parametrize("rows", [7, 20000])
+def test_view_quantiles_merge_one_sketch_per_artist(spark, rows):
+    videos = spark.range(rows).select(
+        F.when(F.col("id") % 3 > 0, F.lit("hot")).alias("artist"), (F.col("id") * 7919 % 100003).alias("vues"),
+        F.lit(1).cast("bigint").alias("likes"), F.lit(0.5).alias("ratio_engagement"))
+    groups = spark.createDataFrame([("boy", 1, "hot"), ("boy", 2, None), ("boy", 3, None), ("girl", 1, "hot")],
+                                   "genre string, id_group bigint, nom_du_groupe string")
+    got = {r.genre: r for r in reports.approx_view_quantiles_by_genre(videos, groups).collect()}
+    named = [(r.artist, r.vues) for r in videos.collect()]
+    of = {"girl": sorted(v for a, v in named if a), "boy": sorted(v for a, v in named for _ in range(1 if a else 2))}
+    for genre, views in of.items():
+        for value, p in ((got[genre].p50, 0.5), (got[genre].p90, 0.9)):
+            first, last = np.searchsorted(views, value, "left"), np.searchsorted(views, value, "right")
+            assert first < last, "a value of the genre"
+            assert first <= p * len(views) + 0.005 * len(views) and last >= p * len(views) - 0.005 * len(views)

@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from idolake.operators.metrics import latest_metrics, parse_responses
+from idolake.streaming import changelog
 from idolake.streaming import jobs as S
 from idolake.sources.tables import read_table
 
@@ -99,3 +101,42 @@ def test_silver_stream_restart_keeps_first_copies(spark, odd_root):
     from idolake.plans.layers import silver
     want = [tuple(r) for r in silver(spark, odd_root, "music_videos").collect()]
     assert diff(want, got) == ([], [])
+
+
+def test_compaction_keeps_the_latest_metrics(spark, small_root):
+    base, schema = _arrivals(spark, small_root, "video_responses")
+    ckpt, log = base + "/ckpt", base + "/log"
+    S.latest_metrics_stream(S.read_stream(spark, base + "/src/0[1-2]", schema, files_per_trigger=1), log, ckpt)
+    last = S.compact_latest_metrics(spark, log)
+    assert last is not None and S.compact_latest_metrics(spark, log) is None
+    compacted = changelog.read_log(spark, log)
+    assert compacted.count() == compacted.select("video_id").distinct().count()
+    S.latest_metrics_stream(S.read_stream(spark, base + "/src/0[1-4]", schema, files_per_trigger=1), log, ckpt)
+    want = [tuple(r) for r in _latest_batch(spark, small_root).collect()]
+    for _ in range(2):
+        got = [tuple(r) for r in S.current_latest_metrics(spark, log).collect()]
+        assert diff(want, got) == ([], [])
+        S.compact_latest_metrics(spark, log)
+
+
+def _enriched_batch(spark, root):
+    from idolake.operators.metrics import attach_metrics
+    from idolake.plans.layers import silver
+    return [tuple(r) for r in attach_metrics(silver(spark, root, "music_videos"), _latest_batch(spark, root)).collect()]
+
+
+@pytest.mark.parametrize("first", ["listings", "responses"])
+def test_enriched_table_whichever_stream_comes_first(spark, odd_root, first):
+    base, listed = _arrivals(spark, odd_root, "music_videos", pieces=2)
+    answers, answered = _arrivals(spark, odd_root, "video_responses", pieces=2)
+
+    def run(listings, responses):
+        S.enrich_stream(S.read_stream(spark, f"{base}/src/{listings}", listed, files_per_trigger=1),
+                        S.read_stream(spark, f"{answers}/src/{responses}", answered, files_per_trigger=1),
+                        base + "/out")
+
+    run(*(("0[1-2]", "01") if first == "listings" else ("01", "0[1-2]")))
+    S.compact_enriched(spark, base + "/out")
+    run("0[1-2]", "0[1-2]")
+    got = [tuple(r) for r in S.current_enriched(spark, base + "/out", listed).collect()]
+    assert diff(_enriched_batch(spark, odd_root), got) == ([], [])
