@@ -5,11 +5,12 @@ import io
 import random
 import tempfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from idolake.sources.csv import COMMA, extra_field, field_count, read_csv_checked, read_csv_reporting, read_csv_typed
-from idolake.sources.records import csv_records, ends_inside
+from idolake.sources.records import _Lines, csv_records, ends_inside
 
 
 @pytest.fixture
@@ -76,3 +77,19 @@ def test_over_long_records_do_not_pass_in_silence(spark):
         read_csv_typed(spark, path, strict=True)
     report = read_csv_reporting(spark, path).where("overlong").select("k", extra_field(["k", "a"], COMMA)).collect()
     assert [tuple(r) for r in report] == [(2, 'z "2"')]
+
+
+def test_many_lines_at_once_end_like_one_by_one():
+    rng = random.Random(7)
+    for sep in ",;":
+        # Made-up lines of the characters that matter.
+        lines = ["".join(rng.choice(f'a"{sep}\r ') for _ in range(rng.randint(0, 9))) for _ in range(5000)]
+        block = _Lines(pa.array(lines), sep, '"')
+        assert list(block.opens) == [i for i, line in enumerate(lines) if ends_inside(line, False, sep)]
+
+
+def test_files_without_crossing_records_are_cut_in_one_pass(spark):
+    path = folder('k,a\n1,x\n2,"y\nz"\n')
+    cut = csv_records(spark, path)
+    assert sorted(r.value for r in cut.collect()) == ["1,x", '2,"y\nz"']
+    assert cut._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
