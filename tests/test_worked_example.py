@@ -155,6 +155,14 @@ def test_upsert_rewrites_only_buckets_with_newer_metrics(spark, root):
     assert files() == after
 
 
+def test_buckets_follow_the_join_that_fills_them(spark, root):
+    path = work_dir(spark, "bucket-test") + "/videos"
+    lake_jobs.write_bucketed(lake_jobs.enriched_with_version(
+        silver(spark, root, "music_videos"), responses(spark, COUNTS)), path)
+    dealt = spark.read.parquet(path).repartition(lake_jobs.BUCKETS, "video_id")
+    assert dealt.where(F.spark_partition_id() != F.col(lake_jobs.BUCKET)).count() == 0
+
+
 def test_outcomes_by_upload_age_survive_a_restart(spark):
     base = tempfile.mkdtemp(prefix="idolake-upload-age-")
     uploads = spark.createDataFrame([("a1", date(2026, 11, 1)), ("b2", date(2020, 1, 1))],
