@@ -37,3 +37,16 @@ def test_star_tables_are_cut_by_their_rows(spark, small_root, small_partitions):
     L.enrich_videos(spark, read_table(spark, small_root, "video_responses"), lake)
     L.build_star(spark, lake)
     assert _files(spark, lake, "gold", "dimension_videos") > small_partitions
+
+
+def test_copies_are_found_by_as_many_tasks_as_the_rows_need(spark, small_root, small_partitions, monkeypatch):
+    files = []
+
+    def stored(df, name):
+        found = session.stored(df, name)
+        files.append(len(found.inputFiles()))
+        return found
+
+    monkeypatch.setattr(L, "stored", stored)
+    _lake(spark, small_root)
+    assert max(files) > small_partitions
