@@ -39,6 +39,12 @@ def test_star_tables_are_cut_by_their_rows(spark, small_root, small_partitions):
     assert _files(spark, lake, "gold", "dimension_videos") > small_partitions
 
 
+def test_enriched_videos_are_cut_by_their_rows(spark, small_root, small_partitions):
+    lake = _lake(spark, small_root)
+    L.enrich_videos(spark, read_table(spark, small_root, "video_responses"), lake)
+    assert _files(spark, lake, "silver", L.ENRICHED) > small_partitions
+
+
 def test_copies_are_found_by_as_many_tasks_as_the_rows_need(spark, small_root, small_partitions, monkeypatch):
     files = []
 
