@@ -16,7 +16,7 @@ from ..operators import profiling, star
 from ..operators.cleaning import LINE, null_token_cells, surplus_copies
 from ..operators.cleaning import duplicate_count as count_duplicates
 from ..operators.graph import connected_components
-from ..session import stored, work_dir
+from ..session import shuffles_for, stored, work_dir
 from ..sources import inventory
 from ..sources.csv import COMMA, read_csv, write_csv
 from ..sources.tables import INVENTORY, LISTING_TABLES, RESPONSES, read_table
@@ -82,7 +82,8 @@ def fetch_missing_metrics(spark: SparkSession, root: str) -> DataFrame:
 def video_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Gold video dimension: silver videos numbered by line, with metrics, normalised artist and
     engagement ratio."""
-    return video_dim(spark, root)
+    with shuffles_for(read_table(spark, root, "music_videos"), read_table(spark, root, RESPONSES)):
+        return stored(video_dim(spark, root), "video-dimension")
 
 
 def group_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from idolake import session
 from idolake.plans import lake as L
+from idolake.plans import queries
 from idolake.sources.tables import LISTING_TABLES, read_table
 
 
@@ -56,3 +57,7 @@ def test_copies_are_found_by_as_many_tasks_as_the_rows_need(spark, small_root, s
     monkeypatch.setattr(L, "stored", stored)
     _lake(spark, small_root)
     assert max(files) > small_partitions
+
+
+def test_the_video_dimension_is_cut_by_its_rows(spark, small_root, small_partitions):
+    assert len(queries.video_dimension(spark, small_root).inputFiles()) > small_partitions
