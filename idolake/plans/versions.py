@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from ..functions.nulls import map_null_tokens, q
 from ..operators import star
-from ..operators.cleaning import LINE, content_columns, dedup_keep_first
+from ..operators.cleaning import LINE, content_columns
 from ..operators.metrics import attach_metrics, latest_metrics, parse_responses
 from ..operators.numbering import dense_number
-from ..session import stored
+from ..session import shuffles_for, stored
 from ..sources.marks import read_marks, set_mark
 from ..sources.sinks import write_table
 from .lake import Lake
@@ -80,27 +81,40 @@ def load_delivery(spark: SparkSession, lake: Lake, videos: DataFrame, delivery:
     the next numbers in line order; ids of withdrawn videos stay reserved.  The
     ids only depend on the delivery and on those before it, so a stopped load can
     be repeated.  Returns a row per id: ``id_video``, ``change`` ('kept', 'new' or
-    'withdrawn') and ``line_no``."""
-    cleaned = dedup_keep_first(map_null_tokens(videos))
-    content = F.sha2(F.to_json(F.struct(*(F.col(q(c)) for c in content_columns(cleaned)))), 256)
+    'withdrawn') and ``line_no``.
+
+    Ids and metrics are worked out on a digest and the link of each video, so whole
+    rows are shuffled once, to take them up."""
+    cleaned = map_null_tokens(videos)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*(F.col(q(c)) for c in content_columns(cleaned)))), 256))
     try:
-        before = spark.read.parquet(_numbers(lake, delivery - 1)).select("content", "id_video", LINE)
+        before = spark.read.parquet(_numbers(lake, delivery - 1)).select("content", "id_video", F.col(LINE).alias("last_line"))
+        if dict(before.dtypes)["content"] == "string":  # digests were once stored as hex digits
+            before = before.withColumn("content", F.unhex("content"))
     except AnalysisException:
         if delivery > 1:
             raise
-        before = spark.createDataFrame([], f"content string, id_video bigint, {LINE} bigint")
+        before = spark.createDataFrame([], "content binary, id_video bigint, last_line bigint")
     highest = before.agg(F.coalesce(F.max("id_video"), F.lit(0))).first()[0]
-    rows = stored(cleaned.withColumn("content", content).join(before.drop(LINE), "content", "left"), "delivery")
-    new = dense_number(rows.where("id_video is null").drop("id_video"), LINE, "place").withColumn(
-        "id_video", F.col("place") + highest).drop("place")
-    numbered = rows.where("id_video is not null").withColumn("change", F.lit("kept")).unionByName(
-        new.withColumn("change", F.lit("new")))
-    withdrawn = before.join(rows.select("content"), "content", "left_anti").withColumn("change", F.lit("withdrawn"))
-    write_table(numbered.select("content", "id_video", LINE, "change").unionByName(withdrawn.select(
-        "content", "id_video", LINE, "change")), _numbers(lake, delivery))
-
-    listed = numbered.select("id_video", *map(q, cleaned.columns))
-    dimension = star.video_measures(attach_metrics(listed, latest_metrics(parse_responses(responses))))
-    write_table(dimension, lake.table("gold", "dimension_videos"), lake.fmt)
-    write_table(star.facts(lake.read(spark, "gold", "dimension_videos"), groups), lake.table("gold", "table_faits"), lake.fmt)
+    with shuffles_for(videos, responses):
+        listed = cleaned.select(digest.alias("content"), LINE, "video_url").groupBy("content").agg(
+            F.min(LINE).alias(LINE), F.max("video_url").alias("video_url"), F.lit(True).alias("listed"))
+        rows = stored(listed.join(before, "content", "full"), "delivery")
+        new = dense_number(rows.where("id_video is null").drop("id_video"), LINE, "place").withColumn(
+            "id_video", F.col("place") + highest)
+        numbered = [rows.where("listed and id_video is not null").withColumn("change", F.lit("kept")),
+                    new.withColumn("change", F.lit("new")),
+                    rows.where("listed is null").withColumn(LINE, F.col("last_line")).withColumn("change", F.lit("withdrawn"))]
+        write_table(reduce(DataFrame.unionByName, (part.select("content", "id_video", LINE, "change", "video_url")
+                                                   for part in numbered)), _numbers(lake, delivery))
+
+        # The line and a short hash of the digest find a video's row; copies may share both.
+        place = lambda content: (F.coalesce(LINE, F.lit(-1)).alias("__line"), F.xxhash64(content).alias("__hash"))
+        ids = spark.read.parquet(_numbers(lake, delivery)).where("change != 'withdrawn'").select(
+            "id_video", "video_url", *place("content"))
+        measured = attach_metrics(ids, latest_metrics(parse_responses(responses))).drop("video_url")
+        found = cleaned.select("*", *place(digest)).join(measured, ["__line", "__hash"]).dropDuplicates(["__line", "__hash"])
+        dimension = star.video_measures(found.select("id_video", *map(q, cleaned.columns), "views", "likes", "comments"))
+        write_table(dimension, lake.table("gold", "dimension_videos"), lake.fmt)
+        write_table(star.facts(lake.read(spark, "gold", "dimension_videos"), groups), lake.table("gold", "table_faits"), lake.fmt)
     return spark.read.parquet(_numbers(lake, delivery)).select("id_video", "change", LINE)

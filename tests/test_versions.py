@@ -1,9 +1,11 @@
 """Published versions and ids that outlast deliveries, on made-up rows."""
 
+import hashlib
 import tempfile
 
 import pytest
 
+from idolake.plans import versions
 from idolake.plans.lake import Lake
 from idolake.plans.versions import describe_versions, load_delivery, publish_version, published_versions, read_version
 
@@ -49,3 +51,21 @@ def test_known_videos_keep_their_ids(spark):
     assert load(first[1:2], 4)[1] == (2, "kept", 7)
     with pytest.raises(Exception, match="_video_ids/8"):
         load(later, 9)
+
+
+def test_a_delivery_matches_videos_by_digest_alone(spark, monkeypatch):
+    lake = Lake(tempfile.mkdtemp(prefix="idolake-ids-"))
+    # An earlier load that stored its digests as hex digits.
+    known = hashlib.sha256(b'{"artist":"A","song_name":"S"}').hexdigest()
+    spark.createDataFrame([(known, 7, 5, "new")], "content string, id_video long, line_no long, change string").write.parquet(
+        f"{lake.root}/gold/_video_ids/1")
+    responses = spark.createDataFrame([], "video_id string, fetched_at timestamp, landed_at timestamp, http_status int, "
+                                          "body string, error string")
+    groups = spark.createDataFrame([], "genre string, id_group long, nom_du_groupe string")
+    videos = spark.createDataFrame([(2, "A", "S", None), (3, "B", "S", None)],
+                                   "line_no long, artist string, song_name string, video_url string")
+    columns, stored = set(), versions.stored
+    monkeypatch.setattr(versions, "stored", lambda df, name: columns.update(df.columns) or stored(df, name))
+    changes = load_delivery(spark, lake, videos, 2, responses, groups)
+    assert sorted(map(tuple, changes.collect())) == [(7, "kept", 2), (8, "new", 3)]
+    assert columns and not columns & {"artist", "song_name"}
