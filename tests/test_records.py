@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from idolake.sources.csv import COMMA, extra_field, field_count, read_csv_checked, read_csv_reporting, read_csv_typed
-from idolake.sources.records import _Lines, csv_records, ends_inside
+from idolake.sources.records import _Lines, csv_records, ends_inside, files_to_cut
 
 
 @pytest.fixture
@@ -93,3 +93,27 @@ def test_files_without_crossing_records_are_cut_in_one_pass(spark):
     cut = csv_records(spark, path)
     assert sorted(r.value for r in cut.collect()) == ["1,x", '2,"y\nz"']
     assert cut._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+
+
+def test_files_of_single_lines_need_no_cutting(spark, tiny_blocks):
+    rng = random.Random(9)
+    # Made-up records of the characters that matter, some with too few or too many fields.
+    plain = ["k,a,b\n" + "".join(f"{i}," + ",".join(rng.choices(["", "x ", '5" y', '"q,1"', '"a ""b"""', '""', "한"], k=rng.randint(1, 4)))
+                                 + "\n" for i in range(30)) for _ in range(2)]
+    path, columns = folder(*plain), ["k", "a", "b"]
+    parsed = read_csv_checked(spark, path, columns)
+    assert "MapInArrow" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+    mixed = folder(*plain, 'k,a,b\n1,"x\ny",z\n', "k,a,b\n \n7,w\r\n")
+    assert [file[-10:] for file in files_to_cut(spark, mixed)] == ["part-2.csv", "part-3.csv"]
+    schema = "k string, a string, b string, _corrupt_record string"
+    options = {"escape": '"', "multiLine": "true", "columnNameOfCorruptRecord": "_corrupt_record"}
+    for at in (path, mixed):
+        cut = csv_records(spark, at).select(F.from_csv("value", schema, options).alias("r")).select("r.*")
+        key = lambda row: tuple(map(repr, row))
+        assert sorted(read_csv_checked(spark, at, columns).collect(), key=key) == sorted(cut.collect(), key=key)
+
+
+def test_empty_file_has_no_columns_and_no_rows(spark):
+    read = read_csv_typed(spark, folder(""))
+    assert (read.columns, read.collect()) == ([], [])
