@@ -4,11 +4,13 @@ storage listings."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from idolake.sources.inventory import derive_table_names, discover_csv
-from idolake.sources.sinks import write_table
+from idolake.sources.sinks import CODEC, write_table
 
 
 def test_write_refuses_to_overwrite_its_input(spark):
@@ -50,6 +52,22 @@ def test_table_keeps_awkward_column_names(spark):
     assert [tuple(r) for r in back.collect()] == [(1, "x", "y")]
 
 
+def test_tables_are_compressed_with_zstandard_unless_the_session_says_otherwise(spark):
+    base = tempfile.mkdtemp(prefix="idolake-codec-")
+
+    def codecs(name):
+        write_table(spark.range(5), f"{base}/{name}")
+        return {pq.ParquetFile(part).metadata.row_group(0).column(0).compression
+                for part in Path(base, name).glob("*.parquet")}
+
+    assert codecs("default") == {"ZSTD"}
+    spark.conf.set(CODEC, "gzip")
+    try:
+        assert codecs("chosen") == {"GZIP"}
+    finally:
+        spark.conf.unset(CODEC)
+
+
 def test_command_line_lists_and_runs(capsys, spark, small_root):
     from idolake.__main__ import main, named_queries
     found = named_queries()
